@@ -1,0 +1,21 @@
+"""Join helpers.
+
+Broadcasting is only safe for a side whose size is known to be bounded. ``small`` checks
+the row count of a (projected) dimension before hinting a broadcast; above the bound the
+frame is returned as is and Spark plans a shuffle join, which AQE can still turn into a
+broadcast at run time or split when a key is skewed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on rows of a narrow dimension projection that may be broadcast.
+BROADCAST_ROWS = 2_000_000
+
+
+def small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast hint for ``df`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
