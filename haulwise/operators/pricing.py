@@ -111,7 +111,7 @@ def price(orders: DataFrame, accounts: DataFrame, rate_rules: DataFrame,
     pct = F.coalesce(discount if discount is not None else F.col("discount_pct"),
                      F.lit(Decimal("0.00")))
     o = (orders.join(types, "account_id", "left")
-         .withColumn("_at", at_col)
+         .withColumn("_price_at", at_col)
          .withColumn("_weight", F.coalesce(F.col("total_weight"), F.lit(Decimal("0.00"))))
          .withColumn("_miles", F.coalesce(F.col("estimated_miles"), F.lit(DEFAULT_MILES)))
          .withColumn("_pct", pct)
@@ -121,7 +121,7 @@ def price(orders: DataFrame, accounts: DataFrame, rate_rules: DataFrame,
         cells,
         (o["_rate_type"] == cells["rate_type"])
         & (o["_weight"] >= cells["w_lo"]) & (o["_weight"] < cells["w_hi"])
-        & (o["_at"] >= cells["t_lo"]) & (cells["t_hi"].isNull() | (o["_at"] < cells["t_hi"])),
+        & (o["_price_at"] >= cells["t_lo"]) & (cells["t_hi"].isNull() | (o["_price_at"] < cells["t_hi"])),
         "left")
 
     fallback = F.col("rule_id").isNull()
@@ -141,7 +141,7 @@ def price(orders: DataFrame, accounts: DataFrame, rate_rules: DataFrame,
             .withColumn("price", F.when(keep, F.col("total_cost")).otherwise(fresh).cast(MONEY_TYPE))
             .withColumn("used_fallback", F.when(keep, F.lit(False)).otherwise(fallback))
             .withColumn("rule_id", F.when(keep, F.lit(None).cast("bigint")).otherwise(F.col("rule_id")))
-            .drop("_acct_type", "_at", "_weight", "_miles", "_pct", "_rate_type", "rate_type",
+            .drop("_acct_type", "_price_at", "_weight", "_miles", "_pct", "_rate_type", "rate_type",
                   "w_lo", "w_hi", "t_lo", "t_hi", "base_rate", "per_mile_rate"))
 
 

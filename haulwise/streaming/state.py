@@ -1,0 +1,75 @@
+"""Keyed tables kept by streaming jobs on plain Parquet.
+
+A micro-batch writes its output under ``<root>/batch=<id>``, replacing whatever an earlier
+attempt of the same batch wrote, so a batch that is re-run after a restart leaves the same
+files. Readers take, per key, the row of the highest batch; a row with ``_deleted`` true
+removes the key. Event logs are read with repeats of an event id dropped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))
+
+
+class BatchLog:
+    """Rows written per micro-batch under one folder."""
+
+    def __init__(self, root: str, schema: T.StructType):
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        (df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+         .write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}"))
+
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        """Every row written so far, with its batch number in ``_batch``."""
+        if not _exists(spark, self.root):
+            return spark.createDataFrame([], T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())]))
+        with_batch = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
+        return (spark.read.schema(with_batch).parquet(self.root)
+                .withColumnRenamed("batch", "_batch"))
+
+
+class EventLog(BatchLog):
+    """Append-only events; an event id seen in several batches counts once."""
+
+    def __init__(self, root: str, schema: T.StructType, id_col: str):
+        super().__init__(root, schema)
+        self.id_col = id_col
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.read_all(spark).drop("_batch").dropDuplicates([self.id_col])
+
+
+class KeyedLog(BatchLog):
+    """Upserts by key; the latest batch's row wins and ``_deleted`` rows remove the key."""
+
+    def __init__(self, root: str, schema: T.StructType, keys: list[str]):
+        super().__init__(root, T.StructType([*schema.fields, T.StructField("_deleted", T.BooleanType())]))
+        self.keys = keys
+        self.value_cols = [f.name for f in schema.fields if f.name not in keys]
+
+    def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
+        out = rows.withColumn("_deleted", F.lit(False))
+        if deleted is not None:
+            gone = deleted.select(*self.keys)
+            for c in self.value_cols:
+                gone = gone.withColumn(c, F.lit(None))
+            out = out.unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+        self.write(out, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        all_rows = self.read_all(spark)
+        latest = (all_rows.groupBy(*self.keys)
+                  .agg(F.max_by(F.struct(*self.value_cols, "_deleted"), "_batch").alias("_v")))
+        return (latest.filter(~F.col("_v._deleted"))
+                .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in self.value_cols]))
