@@ -166,3 +166,36 @@ def cleanup_inconsistencies(lines: DataFrame, orders: DataFrame, drivers: DataFr
                     .withColumn("status", F.when(idle, F.lit("Available")).otherwise(F.col("status")))
                     .select(*vehicles.columns))
     return Outcome(row, {"order_lines": new_lines, "drivers": new_drivers, "vehicles": new_vehicles})
+
+
+# Reference formulations for tests (DuckDB dialect), with the default parameters.
+ARCHIVE_ORDERS_SQL = """
+SELECT order_id, account_id, status, order_date, total_cost, TIMESTAMP '2025-01-01 06:00:00' AS archived_date
+FROM freight_orders
+WHERE lower(trim(status)) IN ('delivered', 'cancelled')
+  AND order_date < TIMESTAMP '2025-01-01 06:00:00' - INTERVAL 365 DAY
+"""
+
+CLEANUP_INCONSISTENCIES_SQL = """
+SELECT
+  (SELECT count(*) FROM order_lines l WHERE NOT EXISTS (SELECT 1 FROM freight_orders o WHERE o.order_id = l.order_id))
+    AS orphan_lines,
+  (SELECT count(*) FROM drivers WHERE terminated_date IS NOT NULL AND status <> 'Terminated') AS drivers_terminated,
+  (SELECT count(*) FROM vehicles v WHERE v.status = 'InUse' AND NOT EXISTS (
+     SELECT 1 FROM shipments s WHERE s.vehicle_id = v.vehicle_id AND s.status IN ('Assigned', 'PickedUp', 'InTransit')))
+    AS vehicles_freed
+"""
+
+END_OF_DAY_SQL = """
+SELECT DATE '2025-01-01' AS run_date, false AS skipped, true AS dry_run,
+  (SELECT count(*) FROM freight_orders o WHERE o.status = 'Delivered' AND NOT o.is_billed
+     AND o.shipped_date >= TIMESTAMP '2024-12-25 00:00:00'
+     AND NOT EXISTS (SELECT 1 FROM invoices i WHERE i.order_id = o.order_id)) AS billed,
+  (SELECT count(*) FROM invoices WHERE status IN ('Draft', 'Sent', 'PartialPaid')
+     AND due_date < TIMESTAMP '2025-01-01 00:00:00' AND paid_amount < total_amount) AS overdue,
+  (SELECT count(*) FROM drivers d WHERE (d.status = 'OffDuty' AND d.terminated_date IS NULL)
+     OR (d.status = 'OnRoute' AND NOT EXISTS (SELECT 1 FROM shipments s WHERE s.driver_id = d.driver_id
+                                              AND s.status IN ('Assigned', 'PickedUp', 'InTransit')))) AS drivers_reset,
+  (SELECT count(*) FROM freight_orders WHERE status = 'Pending'
+     AND order_date < TIMESTAMP '2024-12-30 00:00:00') AS stale_orders
+"""

@@ -434,3 +434,94 @@ def repeated_payment_references(payments: DataFrame) -> DataFrame:
                  F.sort_array(F.collect_set("invoice_id")).alias("invoice_ids"),
                  total(F.col("amount")).alias("total_amount"))
             .filter(F.col("receipts") >= 2))
+
+
+# Reference formulations for tests (DuckDB dialect), with each query's default parameters.
+# DuckDB's decimal division returns a double, so money is only multiplied here.
+CUSTOMER_BALANCES_SQL = """
+SELECT a.account_id, a.current_balance AS stored_balance,
+       CAST(coalesce(b.bal, 0) AS DECIMAL(19,4)) AS balance,
+       CAST(coalesce(b.bal, 0) AS DECIMAL(19,4)) <> a.current_balance AS drifted
+FROM accounts a LEFT JOIN (
+  SELECT account_id, sum(total_amount - paid_amount) AS bal FROM invoices
+  WHERE lower(trim(status)) NOT IN ('paid', 'void') GROUP BY account_id) b ON b.account_id = a.account_id
+"""
+
+OUTSTANDING_INVOICES_SQL = """
+SELECT i.invoice_id, i.account_id, a.company_name, i.order_id, i.invoice_date, i.due_date, i.total_amount,
+       i.paid_amount, CAST(i.total_amount - i.paid_amount AS DECIMAL(19,4)) AS balance_due,
+       CAST(date_diff('day', CAST(i.due_date AS DATE), DATE '2025-01-01') AS INTEGER) AS days_overdue
+FROM invoices i JOIN accounts a ON a.account_id = i.account_id
+WHERE lower(trim(i.status)) NOT IN ('paid', 'void')
+"""
+
+REVENUE_REPORT_SQL = """
+SELECT CAST(year(invoice_date) AS INTEGER) AS year, CAST(month(invoice_date) AS INTEGER) AS period,
+       count(*) AS invoice_count, CAST(sum(total_amount) AS DECIMAL(29,4)) AS billed,
+       CAST(sum(paid_amount) AS DECIMAL(29,4)) AS collected,
+       CAST(sum(total_amount) - sum(paid_amount) AS DECIMAL(29,4)) AS outstanding,
+       count(DISTINCT account_id) AS accounts
+FROM invoices
+WHERE lower(trim(status)) <> 'void'
+  AND invoice_date BETWEEN TIMESTAMP '2024-07-01 00:00:00' AND TIMESTAMP '2025-01-01 06:00:00'
+GROUP BY 1, 2
+"""
+
+DUPLICATE_INVOICES_SQL = """
+SELECT order_id, arg_min(account_id, invoice_id) AS account_id, count(*) AS invoice_count,
+       list_sort(list(invoice_id)) AS invoice_ids, min(invoice_id) AS kept_invoice_id,
+       CAST(sum(total_amount) - arg_min(total_amount, invoice_id) AS DECIMAL(29,4)) AS excess_amount
+FROM invoices WHERE lower(trim(status)) <> 'void'
+GROUP BY order_id HAVING count(*) >= 2
+"""
+
+REPEATED_PAYMENT_REFERENCES_SQL = """
+WITH p AS (SELECT DISTINCT ON (payment_id) * FROM payments),
+r AS (SELECT upper(trim(reference_number)) AS reference, payment_id, invoice_id, amount FROM p
+      WHERE reference_number IS NOT NULL AND trim(reference_number) <> '')
+SELECT reference, count(*) AS receipts, list_sort(list(payment_id)) AS payment_ids,
+       list_sort(list(DISTINCT invoice_id)) AS invoice_ids, CAST(sum(amount) AS DECIMAL(29,4)) AS total_amount
+FROM r GROUP BY reference HAVING count(*) >= 2
+"""
+
+MONTHLY_STATEMENT_SQL = """
+WITH lines AS (
+  SELECT account_id, invoice_date AS line_date, 0 AS kind, invoice_id AS id, 'INV-' || invoice_id AS reference,
+         total_amount AS amount
+  FROM invoices WHERE year(invoice_date) = 2024 AND month(invoice_date) = 12
+  UNION ALL
+  SELECT i.account_id, p.payment_date, 1, p.payment_id, 'PMT-' || p.payment_id, -p.amount
+  FROM (SELECT DISTINCT ON (payment_id) * FROM payments) p JOIN invoices i ON i.invoice_id = p.invoice_id
+  WHERE year(p.payment_date) = 2024 AND month(p.payment_date) = 12),
+r AS (
+  SELECT *, row_number() OVER w AS line_no, sum(amount) OVER w AS running
+  FROM lines WINDOW w AS (PARTITION BY account_id ORDER BY line_date, kind, id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT account_id, CAST(line_no AS INTEGER) AS line_no, line_date, reference, CAST(amount AS DECIMAL(19,4)) AS amount,
+       CAST(running AS DECIMAL(19,4)) AS running_balance,
+       CAST(max(running) OVER (PARTITION BY account_id) AS DECIMAL(19,4)) AS closing_balance,
+       CAST(sum(amount) OVER (PARTITION BY account_id) AS DECIMAL(19,4)) AS final_balance
+FROM r
+"""
+
+APPLY_PAYMENTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (payment_id) * FROM payments),
+j AS (SELECT p.*, i.total_amount, i.paid_amount AS paid0, i.status AS status0, i.invoice_id IS NOT NULL AS known
+      FROM p LEFT JOIN invoices i ON i.invoice_id = p.invoice_id),
+acc AS (
+  SELECT *, paid0 + sum(amount) OVER w AS paid_after FROM j
+  WHERE known AND lower(trim(status0)) <> 'void'
+  WINDOW w AS (PARTITION BY invoice_id ORDER BY payment_date, payment_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+st AS (
+  SELECT *, CASE WHEN paid_after >= total_amount THEN 'Paid' WHEN paid_after > 0 THEN 'PartialPaid' END AS step
+  FROM acc)
+SELECT payment_id, invoice_id, true AS accepted, NULL AS reason, CAST(paid_after AS DECIMAL(19,4)) AS paid_after,
+       coalesce(last_value(step IGNORE NULLS) OVER (PARTITION BY invoice_id ORDER BY payment_date, payment_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), status0) AS status_after
+FROM st
+UNION ALL
+SELECT payment_id, invoice_id, false, CASE WHEN NOT known THEN 'unknown_invoice' ELSE 'void_invoice' END,
+       CAST(paid0 AS DECIMAL(19,4)), status0
+FROM j WHERE NOT known OR lower(trim(status0)) = 'void'
+"""

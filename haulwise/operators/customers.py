@@ -164,3 +164,31 @@ def delete_customers(accounts: DataFrame, orders: DataFrame, requests: DataFrame
                       F.when(F.col("_has"), F.lit("has_orders")).alias("reason")))
     gone = judged.filter("deleted").select("account_id")
     return Outcome(judged, {"accounts": accounts.join(gone, "account_id", "left_anti")})
+
+
+# Reference formulations for tests (DuckDB dialect), with the default parameters.
+CUSTOMER_LOOKUP_SQL = "SELECT * FROM accounts"
+
+SEARCH_CUSTOMERS_SQL = """
+SELECT account_id, account_num, company_name, contact_name, city, state, phone, email, customer_type,
+       current_balance, is_active
+FROM accounts
+"""
+
+ACTIVE_CUSTOMER_LIST_SQL = """
+SELECT account_id, company_name || ' (' || upper(trim(customer_type)) || ')' AS label
+FROM accounts WHERE is_active
+"""
+
+CUSTOMER_ORDER_HISTORY_SQL = """
+WITH items AS (SELECT order_id, count(*) AS n FROM order_lines GROUP BY order_id),
+last_ship AS (SELECT order_id, max(shipment_id) AS shipment_id FROM shipments GROUP BY order_id)
+SELECT o.order_id, o.account_id, o.order_date, o.status, o.total_cost, coalesce(i.n, 0) AS item_count,
+       ls.shipment_id, s.status AS shipment_status, d.first_name || ' ' || d.last_name AS driver_name
+FROM freight_orders o
+LEFT JOIN items i ON i.order_id = o.order_id
+LEFT JOIN last_ship ls ON ls.order_id = o.order_id
+LEFT JOIN shipments s ON s.shipment_id = ls.shipment_id
+LEFT JOIN drivers d ON d.driver_id = s.driver_id
+WHERE o.order_date >= TIMESTAMP '2025-01-01 06:00:00' - INTERVAL 365 DAY AND o.status <> 'Cancelled'
+"""

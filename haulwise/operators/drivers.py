@@ -205,3 +205,46 @@ def assign_drivers(drivers: DataFrame, vehicles: DataFrame, requests: DataFrame)
                     .withColumn("assigned_driver_id", F.coalesce(F.col("_driver"), F.col("assigned_driver_id")))
                     .select(*vehicles.columns))
     return Outcome(result, {"drivers": new_drivers, "vehicles": new_vehicles})
+
+
+# Reference formulations for tests (DuckDB dialect), with the default parameters.
+AVAILABLE_DRIVERS_SQL = """
+SELECT d.driver_id, d.first_name, d.last_name, d.home_base, d.license_expiry_date,
+       coalesce(d.license_expiry_date < TIMESTAMP '2025-01-01 06:00:00' + INTERVAL 1 MONTH, false) AS license_expiring,
+       (SELECT count(*) FROM vehicles WHERE status = 'Available') AS available_vehicles,
+       (SELECT count(*) FROM shipments s WHERE s.driver_id = d.driver_id AND s.status = 'Delivered'
+          AND s.actual_delivery_time >= TIMESTAMP '2025-01-01 06:00:00' - INTERVAL 7 DAY) AS deliveries_7d
+FROM drivers d WHERE d.status = 'Available' AND d.terminated_date IS NULL
+"""
+
+DRIVER_SCHEDULE_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2024-12-18', DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+s AS (SELECT driver_id, CAST(assigned_date AS DATE) AS day, count(*) FILTER (WHERE status <> 'Cancelled') AS n,
+             string_agg(CAST(shipment_id AS VARCHAR), ',' ORDER BY shipment_id) AS ids
+      FROM shipments GROUP BY 1, 2)
+SELECT d.driver_id, days.day, strftime(days.day, '%A') AS weekday,
+       CASE WHEN dayofweek(days.day) IN (0, 6) THEN 'Weekend' WHEN coalesce(s.n, 0) > 0 THEN 'Scheduled'
+            ELSE 'Available' END AS day_status,
+       coalesce(s.n, 0) AS shipments, s.ids AS shipment_ids
+FROM drivers d CROSS JOIN days LEFT JOIN s ON s.driver_id = d.driver_id AND s.day = days.day
+"""
+
+REPEATED_LICENSE_NUMBERS_SQL = """
+SELECT upper(trim(license_number)) AS license_number, count(*) AS drivers, list_sort(list(driver_id)) AS driver_ids
+FROM drivers WHERE license_number IS NOT NULL AND trim(license_number) <> ''
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+UPDATE_DRIVER_LOCATIONS_SQL = """
+WITH p AS (SELECT DISTINCT ON (ping_id) * FROM gps_pings),
+k AS (SELECT *, latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0) AS ok FROM p),
+best AS (SELECT driver_id, arg_max(latitude, (ping_time, ping_id)) AS lat, arg_max(longitude, (ping_time, ping_id)) AS lng,
+                max(ping_time) AS t FROM k WHERE ok GROUP BY driver_id),
+rej AS (SELECT driver_id, count(*) AS n FROM k WHERE NOT ok GROUP BY driver_id)
+SELECT d.driver_id,
+       CASE WHEN b.t IS NOT NULL AND (d.last_location_update IS NULL OR b.t > d.last_location_update) THEN b.lat ELSE d.last_known_lat END AS latitude,
+       CASE WHEN b.t IS NOT NULL AND (d.last_location_update IS NULL OR b.t > d.last_location_update) THEN b.lng ELSE d.last_known_lng END AS longitude,
+       CASE WHEN b.t IS NOT NULL AND (d.last_location_update IS NULL OR b.t > d.last_location_update) THEN b.t ELSE d.last_location_update END AS location_time,
+       coalesce(r.n, 0) AS rejected_pings
+FROM drivers d LEFT JOIN best b ON b.driver_id = d.driver_id LEFT JOIN rej r ON r.driver_id = d.driver_id
+"""

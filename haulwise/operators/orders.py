@@ -152,3 +152,43 @@ def order_actions(orders: DataFrame, shipments: DataFrame) -> DataFrame:
             .select("order_id", "status", st.isin("Pending", "Assigned").alias("can_cancel"),
                     st.isin("PickedUp", "InTransit").alias("can_fail"),
                     (st == "InTransit").alias("can_deliver"), "moving_shipment_id"))
+
+
+# Reference formulations for tests (DuckDB dialect), with the default parameters.
+PENDING_ORDERS_SQL = """
+SELECT o.order_id, o.account_id, a.company_name, o.order_date, o.priority,
+       date_diff('hour', o.order_date, TIMESTAMP '2025-01-01 06:00:00') AS hours_pending,
+       date_diff('hour', o.order_date, TIMESTAMP '2025-01-01 06:00:00') > 48 AS is_overdue
+FROM freight_orders o JOIN accounts a ON a.account_id = o.account_id
+WHERE o.status = 'Pending'
+"""
+
+ORDER_ACTIONS_SQL = """
+SELECT o.order_id, o.status, o.status IN ('Pending', 'Assigned') AS can_cancel,
+       o.status IN ('PickedUp', 'InTransit') AS can_fail, o.status = 'InTransit' AS can_deliver,
+       (SELECT max(s.shipment_id) FROM shipments s
+         WHERE s.order_id = o.order_id AND s.status IN ('PickedUp', 'InTransit')) AS moving_shipment_id
+FROM freight_orders o
+"""
+
+CUSTOMER_ORDERS_PAGE_SQL = """
+WITH r AS (
+  SELECT account_id, order_id, order_date, status, total_cost,
+         row_number() OVER (PARTITION BY account_id ORDER BY order_date DESC, order_id DESC) AS row_no,
+         count(*) OVER (PARTITION BY account_id) AS total_rows
+  FROM freight_orders),
+li AS (SELECT order_id, max(invoice_id) AS invoice_id FROM invoices GROUP BY order_id)
+SELECT r.account_id, r.row_no, r.order_id, r.order_date, r.status, r.total_cost, li.invoice_id,
+       i.status AS invoice_status, r.total_rows
+FROM r LEFT JOIN li ON li.order_id = r.order_id LEFT JOIN invoices i ON i.invoice_id = li.invoice_id
+WHERE r.row_no BETWEEN 1 AND 50
+"""
+
+SEARCH_ORDERS_SQL = """
+SELECT o.order_id, o.account_id, a.company_name, o.order_date, o.status, o.total_cost, s.shipment_id,
+       s.status AS shipment_status, d.first_name || ' ' || d.last_name AS driver_name
+FROM freight_orders o JOIN accounts a ON a.account_id = o.account_id
+LEFT JOIN shipments s ON s.order_id = o.order_id LEFT JOIN drivers d ON d.driver_id = s.driver_id
+ORDER BY o.order_date DESC, o.order_id, s.shipment_id NULLS FIRST
+LIMIT 500
+"""

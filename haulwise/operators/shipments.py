@@ -290,3 +290,50 @@ def apply_shipment_events(events: DataFrame, shipments: DataFrame, orders: DataF
         F.col("notes").alias("new_values"), F.coalesce(F.col("reported_by"), F.lit("system")).alias("changed_by"),
         F.col("event_time").alias("changed_at"))
     return Outcome(result, tables, rejects=quarantined, audit=audit)
+
+
+# Reference formulations for tests (DuckDB dialect), with the default parameters.
+ACTIVE_SHIPMENTS_SQL = """
+SELECT s.shipment_id, s.order_id, a.company_name, d.first_name || ' ' || d.last_name AS driver_name,
+       v.license_plate, s.status, o.priority, o.required_date,
+       date_diff('minute', s.assigned_date, TIMESTAMP '2025-01-01 06:00:00') AS minutes_since_assigned,
+       coalesce(o.required_date < TIMESTAMP '2025-01-01 06:00:00', false) AS is_overdue
+FROM shipments s JOIN freight_orders o ON o.order_id = s.order_id JOIN accounts a ON a.account_id = o.account_id
+JOIN drivers d ON d.driver_id = s.driver_id JOIN vehicles v ON v.vehicle_id = s.vehicle_id
+WHERE s.status IN ('Assigned', 'PickedUp', 'InTransit')
+"""
+
+OVERWEIGHT_ASSIGNMENTS_SQL = """
+SELECT s.shipment_id, s.order_id, s.vehicle_id, o.total_weight, v.max_weight_lbs
+FROM shipments s JOIN freight_orders o ON o.order_id = s.order_id JOIN vehicles v ON v.vehicle_id = s.vehicle_id
+WHERE s.status IN ('Assigned', 'PickedUp', 'InTransit')
+  AND coalesce(o.total_weight, 0) > coalesce(v.max_weight_lbs, 99999)
+"""
+
+SHIPMENT_TRACKING_SQL = """
+SELECT s.shipment_id, s.order_id, s.status, s.assigned_date, s.start_time, o.status AS order_status,
+       d.first_name || ' ' || left(d.last_name, 1) || '.' AS driver, v.vehicle_type,
+       CASE WHEN s.status = 'Delivered' THEN s.actual_delivery_time
+            WHEN s.status IN ('PickedUp', 'InTransit')
+            THEN s.start_time + to_hours(CAST(coalesce(o.estimated_miles // 50, 2) AS BIGINT)) END AS eta
+FROM shipments s JOIN freight_orders o ON o.order_id = s.order_id
+JOIN drivers d ON d.driver_id = s.driver_id JOIN vehicles v ON v.vehicle_id = s.vehicle_id
+"""
+
+CASCADE_SHIPMENT_STATUS_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (event_id) * FROM shipment_events),
+k AS (
+  SELECT e.event_id, e.shipment_id, e.event_time, s.order_id, s.status AS stored,
+         CASE WHEN lower(trim(e.kind)) = 'complete' THEN 'Delivered' WHEN lower(trim(e.kind)) = 'fail' THEN 'Failed'
+              ELSE coalesce((SELECT v FROM (VALUES ('Assigned'), ('PickedUp'), ('InTransit'), ('Delivered'),
+                                                   ('Failed'), ('Cancelled')) t(v)
+                             WHERE lower(v) = lower(replace(e.new_status, ' ', ''))), e.new_status) END AS st
+  FROM e JOIN shipments s ON s.shipment_id = e.shipment_id),
+c AS (
+  SELECT *, coalesce(lag(st) OVER (PARTITION BY shipment_id ORDER BY event_time, event_id), stored) AS prev FROM k),
+ch AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_time DESC, event_id DESC) AS rn
+  FROM c WHERE st IS DISTINCT FROM prev AND st IN ('PickedUp', 'InTransit', 'Delivered', 'Failed', 'Cancelled'))
+SELECT order_id, st AS status, event_id AS last_event_id, event_time AS last_event_time FROM ch WHERE rn = 1
+"""
