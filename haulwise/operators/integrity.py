@@ -114,27 +114,35 @@ def load_tables(spark: SparkSession, data_dir: str, snapshot_dir: str | None = N
     return reduce(DataFrame.unionByName, [load_counts(raws[n], clean[n], n) for n in names])
 
 
+def _row_rules(name: str, df: DataFrame) -> DataFrame:
+    """not_null and too_long violations of one table in a single scan: each row yields an
+    array of the (rule, column) pairs it breaks, which is exploded."""
+    checks = []
+    for c in REQUIRED.get(name, ()):
+        checks.append(F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"))))
+    for c in df.columns:
+        limit = MAX_LENGTH_BY_TABLE.get((name, c), MAX_LENGTH.get(c))
+        if limit is not None:
+            checks.append(F.when(F.length(F.col(c)) > limit,
+                                 F.struct(F.lit("too_long").alias("rule"), F.lit(c).alias("column_name"))))
+    key = F.col(df.columns[0]).cast("string").alias("key_value")
+    broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return (df.select(key, F.explode(broken).alias("_v"))
+            .select(F.lit(name).alias("table_name"), "_v.rule", "_v.column_name", "key_value"))
+
+
 def check_constraints(tables: Tables) -> DataFrame:
     """Violations of key, reference, not-null and length rules, one row per (table, rule,
-    column, key)."""
+    column, key). Each table is scanned once for the row rules, once for its key and once per
+    reference it holds."""
     out = []
     for name in CHECKED_TABLES:
         df = tables[name]
         pk = df.columns[0]
-        key = F.col(pk).cast("string").alias("key_value")
-        rows = (df.groupBy(pk).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-                .select(F.lit(name).alias("table_name"), F.lit("pk_repeat").alias("rule"),
-                        F.lit(pk).alias("column_name"), key))
-        out.append(rows)
-        for c in REQUIRED.get(name, ()):
-            out.append(df.filter(F.col(c).isNull()).select(
-                F.lit(name).alias("table_name"), F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"), key))
-        for c in df.columns:
-            limit = MAX_LENGTH_BY_TABLE.get((name, c), MAX_LENGTH.get(c))
-            if limit is None:
-                continue
-            out.append(df.filter(F.length(F.col(c)) > limit).select(
-                F.lit(name).alias("table_name"), F.lit("too_long").alias("rule"), F.lit(c).alias("column_name"), key))
+        out.append(df.groupBy(pk).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+                   .select(F.lit(name).alias("table_name"), F.lit("pk_repeat").alias("rule"),
+                           F.lit(pk).alias("column_name"), F.col(pk).cast("string").alias("key_value")))
+        out.append(_row_rules(name, df))
     for child, col, parent, pkey in FOREIGN_KEYS:
         c = tables[child]
         p = tables[parent].select(F.col(pkey).alias(col))

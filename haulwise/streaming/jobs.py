@@ -93,7 +93,7 @@ def _touched_order_events(spark: SparkSession, log: EventLog, batch: DataFrame,
     orders_of = shipments.select("shipment_id", "order_id")
     touched_orders = batch.select("shipment_id").distinct().join(orders_of, "shipment_id").select("order_id").distinct()
     ships = orders_of.join(touched_orders, "order_id", "left_semi").select("shipment_id")
-    return log.read(spark).join(ships, "shipment_id", "left_semi")
+    return log.read(spark, ships)
 
 
 # ----------------------------------------------------------------------------- order status
@@ -175,7 +175,7 @@ def stream_customer_balances(spark: SparkSession, tables: Tables, cfg: StreamCon
         accounts = (invoices.join(batch.select("invoice_id").distinct(), "invoice_id", "left_semi")
                     .select("account_id").distinct())
         inv = invoices.join(accounts, "account_id", "left_semi")
-        rec = receipts.read(spark).join(inv.select("invoice_id"), "invoice_id", "left_semi")
+        rec = receipts.read(spark, inv.select("invoice_id"))
         applied = billing.apply_payments(rec, inv).tables["invoices"]
         bal = billing.account_balances(applied)
         rows = (accounts.join(bal, "account_id", "left")
@@ -259,7 +259,7 @@ def _shipment_stream(spark: SparkSession, tables: Tables, cfg: StreamConfig, nam
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
         touched = batch.select("shipment_id").distinct()
-        ev = log.read(spark).join(touched, "shipment_id", "left_semi")
+        ev = log.read(spark, touched)
         res = shp.apply_shipment_events(ev, shipments, orders).result
         ship_log.upsert(res.select("shipment_id", *SHIPMENT_STATE_COLS), batch_id)
         current = current_shipments(spark, shipments, ship_log)

@@ -46,8 +46,13 @@ class EventLog(BatchLog):
         super().__init__(root, schema)
         self.id_col = id_col
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.read_all(spark).drop("_batch").dropDuplicates([self.id_col])
+    def read(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
+        """Logged events once per id; with ``keys``, only events matching them (the
+        semi-join runs before the de-duplication, so only those events are shuffled)."""
+        rows = self.read_all(spark).drop("_batch")
+        if keys is not None:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+        return rows.dropDuplicates([self.id_col])
 
 
 class KeyedLog(BatchLog):
