@@ -129,3 +129,23 @@ def test_invoice_takes_discount_again_and_rerun_creates_nothing(spark):
     again = billing.create_invoices(out.tables["freight_orders"], out.tables["invoices"], accounts, rules)
     assert again.result.count() == 0
     assert {a.current_balance for a in out.tables["accounts"].collect()} == {Decimal("126.44")}
+
+
+def test_bucketed_fold_equals_one_at_a_time(spark):
+    """Many requests on one order, cut into tiny buckets, decide as a plain sequential loop."""
+    import random
+    from haulwise.functions.codes import ORDER_STATUSES, ORDER_TRANSITIONS
+    rng = random.Random(7)
+    targets = [rng.choice(ORDER_STATUSES + ("Bogus",)) for _ in range(300)]
+    orders = _orders(spark, [dict(order_id=1, status="Pending"), dict(order_id=2, status="OnHold")])
+    reqs = frame(spark, "order_requests", [
+        dict(request_id=i, requested_at=T0, action="SetStatus", order_id=1 + i % 2, new_status=t)
+        for i, t in enumerate(targets)])
+    got = {r.request_id: r for r in order_desk.fold_status_requests(reqs, orders, bucket_size=7).collect()}
+    state = {1: "Pending", 2: "OnHold"}
+    for i, t in enumerate(targets):
+        o = 1 + i % 2
+        ok = t in ORDER_TRANSITIONS.get(state[o], ())
+        assert (got[i].from_status, got[i].accepted) == (state[o], ok), i
+        if ok:
+            state[o] = t
