@@ -40,3 +40,23 @@ def running_sum(df: DataFrame, group_cols: list[str], bucket_col: str, order_col
         out = out.withColumn(rank_col, (F.col("_off_cnt") + F.col("_local_rank")).cast("bigint"))
         out = out.drop("_local_rank")
     return out.drop("_local_sum", "_off_sum", "_off_cnt")
+
+
+def running_last(df: DataFrame, group_cols: list[str], bucket_col: str, order_cols: list[str],
+                 value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = the last non-NULL ``value_col`` of the group up to this row, in
+    (bucket, *order_cols) order, split like ``running_sum``: within (group, bucket) by a
+    window, across buckets by the last non-NULL value each earlier bucket ends with."""
+    keys = [*group_cols, bucket_col]
+    local_w = (Window.partitionBy(*keys).orderBy(*order_cols)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = df.withColumn("_local_last", F.last(value_col, ignorenulls=True).over(local_w))
+    order = F.struct(*order_cols)
+    ends = df.groupBy(*keys).agg(
+        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), order)).alias("_bucket_last"))
+    before = (Window.partitionBy(*group_cols).orderBy(bucket_col)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = ends.withColumn("_carry", F.last("_bucket_last", ignorenulls=True).over(before)).drop("_bucket_last")
+    return (local.join(carry, keys)
+            .withColumn(out_col, F.coalesce(F.col("_local_last"), F.col("_carry")))
+            .drop("_local_last", "_carry"))

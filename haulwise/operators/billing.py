@@ -17,7 +17,7 @@ from haulwise.functions import codes
 from haulwise.functions.ids import assign_ids, max_id
 from haulwise.functions.joins import small
 from haulwise.functions.money import MONEY_TYPE, SUM_TYPE, cents, total
-from haulwise.functions.scan import running_sum
+from haulwise.functions.scan import running_last, running_sum
 from haulwise.functions.timecalc import add_days, ts, week_of_year
 from haulwise.operators.pricing import price
 
@@ -162,16 +162,18 @@ def apply_payments(payments: DataFrame, invoices: DataFrame,
               .when(codes.is_void(F.col("_status0")), F.lit("void_invoice")))
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
-    acc = r.filter("accepted")
-    upto = (Window.partitionBy("invoice_id").orderBy("payment_date", "payment_id")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    paid = (F.col("_paid0") + F.sum("amount").over(upto)).cast(MONEY_TYPE)
+    # Running paid amount and last status step per invoice, split into hour buckets of the
+    # payment date so an invoice with very many receipts is spread over several tasks.
+    acc = (r.filter("accepted")
+           .withColumn("_bucket", F.datediff(F.to_date("payment_date"), F.lit("1970-01-01").cast("date")) * 24
+                       + F.hour("payment_date")))
+    order = ["payment_date", "payment_id"]
+    acc = running_sum(acc, ["invoice_id"], "_bucket", order, "amount", "_paid_sum")
+    acc = acc.withColumn("paid_after", (F.col("_paid0") + F.col("_paid_sum")).cast(MONEY_TYPE))
     step = (F.when(F.col("paid_after") >= F.col("total_amount"), F.lit("Paid"))
             .when(F.col("paid_after") > 0, F.lit("PartialPaid")))
-    acc = (acc.withColumn("paid_after", paid)
-           .withColumn("_step", step)
-           .withColumn("status_after",
-                       F.coalesce(F.last("_step", ignorenulls=True).over(upto), F.col("_status0"))))
+    acc = running_last(acc.withColumn("_step", step), ["invoice_id"], "_bucket", order, "_step", "_last_step")
+    acc = acc.withColumn("status_after", F.coalesce(F.col("_last_step"), F.col("_status0")))
     rej = (r.filter(~F.col("accepted"))
            .withColumn("paid_after", F.col("_paid0").cast(MONEY_TYPE))
            .withColumn("status_after", F.col("_status0")))

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from haulwise.operators import billing, drivers as drv, reports, shipments as shp
+from haulwise.functions import codes
+from haulwise.operators import billing, reports, shipments as shp
 from haulwise.sources.schemas import GPS_PINGS, PAYMENTS, SHIPMENT_EVENTS
 from haulwise.sources.tables import Tables
 from haulwise.streaming.state import EventLog, KeyedLog
@@ -180,7 +181,8 @@ def stream_customer_balances(spark: SparkSession, tables: Tables, cfg: StreamCon
         bal = billing.account_balances(applied)
         rows = (accounts.join(bal, "account_id", "left")
                 .select("account_id", F.coalesce(F.col("_open"), F.lit(0)).cast("decimal(19,4)").alias("balance")))
-        touched = (applied.join(billing.receipts(batch).select("invoice_id"), "invoice_id", "left_semi")
+        accepted_on = inv.filter(~codes.is_void(F.col("status"))).select("invoice_id", "account_id")
+        touched = (accepted_on.join(billing.receipts(batch).select("invoice_id"), "invoice_id", "left_semi")
                    .select("account_id").distinct())
         out.upsert(rows.join(touched, "account_id", "left_semi"), batch_id)
 

@@ -39,3 +39,16 @@ def test_running_sum_equals_plain_window(spark):
         for i in range(200):
             acc += i % 5 - 2
             assert got[(g, i)] == (acc, i + 1)
+
+
+def test_running_last_equals_plain_scan(spark):
+    from haulwise.functions.scan import running_last
+    rows = [(g, i // 17, i, None if (i * 7 + g) % 5 else f"v{i}") for g in (1, 2) for i in range(150)]
+    df = spark.createDataFrame(rows, "g int, b int, i int, v string")
+    got = {(r.g, r.i): r.last for r in running_last(df, ["g"], "b", ["i"], "v", "last").collect()}
+    for g in (1, 2):
+        last = None
+        for i in range(150):
+            v = None if (i * 7 + g) % 5 else f"v{i}"
+            last = v if v is not None else last
+            assert got[(g, i)] == last
