@@ -149,3 +149,39 @@ def test_bucketed_fold_equals_one_at_a_time(spark):
         assert (got[i].from_status, got[i].accepted) == (state[o], ok), i
         if ok:
             state[o] = t
+
+
+def test_status_side_effects(spark):
+    """Moves carry the shipment along, free its driver and vehicle, bill the delivery."""
+    orders = _orders(spark, [dict(order_id=1, status="Assigned", total_cost="100.00"),
+                             dict(order_id=2, status="Assigned", special_instructions="fragile")])
+    shipments = frame(spark, "shipments", [
+        dict(shipment_id=1, order_id=1, driver_id=1, vehicle_id=1, assigned_date=T0, status="Assigned"),
+        dict(shipment_id=2, order_id=2, driver_id=2, vehicle_id=2, assigned_date=T0, status="Assigned")])
+    drivers = frame(spark, "drivers", [dict(driver_id=d, first_name="A", last_name="B", status="OnRoute",
+                                            total_miles_driven=0) for d in (1, 2, 3)])
+    vehicles = frame(spark, "vehicles", [dict(vehicle_id=v, license_plate=f"P{v}", status="InUse",
+                                              current_mileage=0) for v in (1, 2, 3)])
+    accounts = frame(spark, "accounts", [dict(account_id=1, customer_type="R", current_balance=0)])
+    invoices = frame(spark, "invoices", [])
+    rules = frame(spark, "rate_rules", [])
+    reqs = frame(spark, "order_requests", [
+        dict(request_id=1, requested_at="2025-01-02 08:00:00", action="SetStatus", order_id=1, new_status="PickedUp"),
+        dict(request_id=2, requested_at="2025-01-02 09:00:00", action="SetStatus", order_id=1, new_status="InTransit"),
+        dict(request_id=3, requested_at="2025-01-02 10:00:00", action="SetStatus", order_id=1,
+             new_status="Delivered", notes="left at dock", requested_by="kim"),
+        dict(request_id=4, requested_at="2025-01-02 11:00:00", action="Cancel", order_id=2, notes="customer"),
+    ])
+    out = order_desk.apply_order_status(reqs, orders, shipments, drivers, vehicles, invoices, accounts, rules)
+    s = {r.shipment_id: r for r in out.tables["shipments"].collect()}
+    assert s[1].status == "Delivered" and str(s[1].actual_pickup_time) == "2025-01-02 08:00:00"
+    assert str(s[1].start_time) == "2025-01-02 09:00:00" and str(s[1].end_time) == "2025-01-02 10:00:00"
+    assert s[2].status == "Cancelled" and s[2].end_time is None
+    o = {r.order_id: r for r in out.tables["freight_orders"].collect()}
+    assert o[1].status == "Delivered" and str(o[1].shipped_date) == "2025-01-02 10:00:00"
+    assert o[1].special_instructions == " | 2025-01-02 10:00:00: left at dock"
+    assert o[1].last_modified_by == "kim" and o[1].is_billed
+    assert o[2].special_instructions == "fragile | 2025-01-02 11:00:00: customer"
+    assert {r.driver_id: r.status for r in out.tables["drivers"].collect()} == {1: "Available", 2: "Available", 3: "OnRoute"}
+    inv = out.tables["invoices"].collect()
+    assert [(r.order_id, r.total_amount) for r in inv] == [(1, Decimal("100.00"))]
