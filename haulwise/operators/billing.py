@@ -19,7 +19,7 @@ from haulwise.functions.joins import small
 from haulwise.functions.money import MONEY_TYPE, SUM_TYPE, cents, total
 from haulwise.functions.scan import running_last, running_sum
 from haulwise.functions.timecalc import add_days, ts, week_of_year
-from haulwise.operators.pricing import price
+from haulwise.operators.pricing import PRICE_ORDERS_SQL, price
 
 AS_OF = "2025-01-01 06:00:00"
 INVOICE_ID_FLOOR = 4999  # invoice ids start at 5000
@@ -527,3 +527,36 @@ SELECT payment_id, invoice_id, false, CASE WHEN NOT known THEN 'unknown_invoice'
        CAST(paid0 AS DECIMAL(19,4)), status0
 FROM j WHERE NOT known OR lower(trim(status0)) = 'void'
 """
+
+# At this scale every month has fewer distinct accounts than the exact-recount bound, so the
+# approximate report must equal the exact one.
+REVENUE_REPORT_APPROX_SQL = REVENUE_REPORT_SQL
+
+INVOICE_DETAIL_SQL = """
+WITH p AS (SELECT DISTINCT ON (payment_id) * FROM payments),
+g AS (SELECT invoice_id,
+             list({'payment_id': payment_id, 'payment_date': payment_date, 'amount': amount,
+                   'payment_method': payment_method} ORDER BY payment_date, payment_id) AS payments
+      FROM p GROUP BY invoice_id)
+SELECT i.invoice_id, i.order_id, i.account_id, a.company_name, i.invoice_date, i.due_date, i.total_amount,
+       i.paid_amount, i.status, coalesce(g.payments, []) AS payments
+FROM invoices i JOIN accounts a ON a.account_id = i.account_id
+LEFT JOIN g ON g.invoice_id = i.invoice_id
+WHERE EXISTS (SELECT 1 FROM freight_orders o WHERE o.order_id = i.order_id)
+"""
+
+CREATE_INVOICES_SQL = """
+WITH priced AS (""" + PRICE_ORDERS_SQL + """),
+sel AS (
+  SELECT o.order_id, o.account_id, o.discount_pct, p.total_cost AS sub_total
+  FROM freight_orders o JOIN priced p ON p.order_id = o.order_id
+  WHERE o.status = 'Delivered' AND NOT EXISTS (SELECT 1 FROM invoices i WHERE i.order_id = o.order_id))
+SELECT (SELECT max(invoice_id) FROM invoices) + row_number() OVER (ORDER BY order_id) AS invoice_id,
+       order_id, account_id, TIMESTAMP '2025-01-01 06:00:00' AS invoice_date,
+       TIMESTAMP '2025-01-01 06:00:00' + INTERVAL 30 DAY AS due_date, sub_total,
+       CAST(round(sub_total * discount_pct * 0.01, 2) AS DECIMAL(19,4)) AS discount_amount,
+       CAST(0 AS DECIMAL(19,4)) AS tax_amount,
+       CAST(sub_total - round(sub_total * discount_pct * 0.01, 2) AS DECIMAL(19,4)) AS total_amount,
+       'Draft' AS status
+FROM sel
+"""

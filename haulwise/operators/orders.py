@@ -192,3 +192,19 @@ LEFT JOIN shipments s ON s.order_id = o.order_id LEFT JOIN drivers d ON d.driver
 ORDER BY o.order_date DESC, o.order_id, s.shipment_id NULLS FIRST
 LIMIT 500
 """
+
+ORDER_DETAIL_SQL = """
+WITH l AS (SELECT order_id, list({'line_id': line_id, 'description': description, 'quantity': quantity,
+                                  'weight_lbs': weight_lbs} ORDER BY line_id) AS lines
+           FROM order_lines GROUP BY order_id),
+s AS (SELECT s.order_id,
+             list({'shipment_id': s.shipment_id, 'status': s.status, 'assigned_date': s.assigned_date,
+                   'driver_name': d.first_name || ' ' || d.last_name, 'license_plate': v.license_plate}
+                  ORDER BY s.assigned_date DESC, s.shipment_id DESC) AS shipments
+      FROM shipments s JOIN drivers d ON d.driver_id = s.driver_id JOIN vehicles v ON v.vehicle_id = s.vehicle_id
+      GROUP BY s.order_id)
+SELECT o.order_id, o.account_id, a.company_name, o.status, o.order_date, o.total_cost,
+       coalesce(l.lines, []) AS lines, coalesce(s.shipments, []) AS shipments
+FROM freight_orders o JOIN accounts a ON a.account_id = o.account_id
+LEFT JOIN l ON l.order_id = o.order_id LEFT JOIN s ON s.order_id = o.order_id
+"""
