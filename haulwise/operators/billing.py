@@ -276,6 +276,33 @@ def outstanding_invoices(invoices: DataFrame, accounts: DataFrame, as_of: str =
                      F.col("invoice_id")))
 
 
+def invoice_aging(invoices: DataFrame, accounts: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Open receivables per account by days past due: not yet due, 1-30, 31-60, 61-90, over 90.
+
+    Days past due are calendar days from the due date to ``as_of`` (as in the outstanding
+    invoice list); an open invoice without a due date counts as not yet due. One partial
+    aggregate per account, so a very large account is summed on every task before the shuffle.
+    """
+    inv = invoices.filter(codes.is_open_invoice(F.col("status")))
+    days = F.datediff(F.to_date(ts(as_of)), F.to_date("due_date"))
+    bal = F.col("total_amount") - F.col("paid_amount")
+
+    def bucket(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, bal)), F.lit(0)).cast(SUM_TYPE)
+
+    agg = inv.groupBy("account_id").agg(
+        bucket(days.isNull() | (days <= 0)).alias("not_due"),
+        bucket((days >= 1) & (days <= 30)).alias("days_1_30"),
+        bucket((days >= 31) & (days <= 60)).alias("days_31_60"),
+        bucket((days >= 61) & (days <= 90)).alias("days_61_90"),
+        bucket(days > 90).alias("over_90"),
+        F.sum(bal).cast(SUM_TYPE).alias("total_open"),
+        F.count(F.lit(1)).alias("open_invoices"))
+    return (agg.join(small(accounts.select("account_id", "company_name")), "account_id")
+            .select("account_id", "company_name", "open_invoices", "not_due", "days_1_30", "days_31_60",
+                    "days_61_90", "over_90", "total_open"))
+
+
 def monthly_statement(accounts: DataFrame, invoices: DataFrame, payments: DataFrame,
                       year: int = 2024, month: int = 12, account_id: int | None = None) -> DataFrame:
     """Statement lines per account for one month with running, closing and final balances.
@@ -560,3 +587,18 @@ SELECT (SELECT max(invoice_id) FROM invoices) + row_number() OVER (ORDER BY orde
        'Draft' AS status
 FROM sel
 """
+
+INVOICE_AGING_SQL = """
+WITH i AS (SELECT account_id, total_amount - paid_amount AS bal,
+                  date_diff('day', CAST(due_date AS DATE), DATE '2025-01-01') AS d
+           FROM invoices WHERE lower(trim(status)) NOT IN ('paid', 'void'))
+SELECT i.account_id, a.company_name, count(*) AS open_invoices,
+       CAST(coalesce(sum(bal) FILTER (WHERE d IS NULL OR d <= 0), 0) AS DECIMAL(29,4)) AS not_due,
+       CAST(coalesce(sum(bal) FILTER (WHERE d BETWEEN 1 AND 30), 0) AS DECIMAL(29,4)) AS days_1_30,
+       CAST(coalesce(sum(bal) FILTER (WHERE d BETWEEN 31 AND 60), 0) AS DECIMAL(29,4)) AS days_31_60,
+       CAST(coalesce(sum(bal) FILTER (WHERE d BETWEEN 61 AND 90), 0) AS DECIMAL(29,4)) AS days_61_90,
+       CAST(coalesce(sum(bal) FILTER (WHERE d > 90), 0) AS DECIMAL(29,4)) AS over_90,
+       CAST(sum(bal) AS DECIMAL(29,4)) AS total_open
+FROM i JOIN accounts a ON a.account_id = i.account_id
+GROUP BY i.account_id, a.company_name
+"""

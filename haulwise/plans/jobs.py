@@ -58,6 +58,12 @@ def outstanding_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.outstanding_invoices(t["invoices"], t["accounts"])
 
 
+def invoice_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open receivables per account by days past due at the snapshot time."""
+    t = load(spark, data_dir)
+    return billing.invoice_aging(t["invoices"], t["accounts"])
+
+
 def monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """December 2024 statement lines of every account."""
     t = load(spark, data_dir)
