@@ -87,6 +87,15 @@ def normalise(name: str, df: DataFrame) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
+# Time column each fact snapshot is clustered on within its files, so that date filters in
+# the reports skip Parquet row groups by their min/max statistics.
+CLUSTER_BY = {
+    "freight_orders": "order_date", "shipments": "assigned_date", "invoices": "invoice_date",
+    "payments": "payment_date", "order_requests": "requested_at", "shipment_events": "event_time",
+    "gps_pings": "ping_time",
+}
+
+
 def load_counts(raw: DataFrame, clean: DataFrame, name: str) -> DataFrame:
     read = raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(name))
     written = clean.agg(F.count(F.lit(1)).alias("rows_written")).withColumn("table_name", F.lit(name))
@@ -109,7 +118,9 @@ def load_tables(spark: SparkSession, data_dir: str, snapshot_dir: str | None = N
     raws = {n: read_table(spark, data_dir, n) for n in names}
     clean = {n: normalise(n, df).distinct() for n, df in raws.items()}
     if snapshot_dir is not None:
-        write_snapshot(clean, snapshot_dir, names)
+        ordered = {n: df.sortWithinPartitions(CLUSTER_BY[n]) if n in CLUSTER_BY else df
+                   for n, df in clean.items()}
+        write_snapshot(ordered, snapshot_dir, names)
         clean = {n: read_table(spark, snapshot_dir, n) for n in names}
     return reduce(DataFrame.unionByName, [load_counts(raws[n], clean[n], n) for n in names])
 

@@ -28,18 +28,22 @@ def _path(data_dir: str, name: str) -> str:
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    # A zone-less Parquet timestamp reads as timestamp or timestamp_ntz depending on the
+    # session's inference setting; both are the same stored type here.
+    return [(f.name, f.dataType.simpleString().replace("timestamp_ntz", "timestamp"))
+            for f in schema.fields]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema; raise SchemaMismatch if the file differs."""
     declared = SCHEMAS[name]
-    df = spark.read.parquet(_path(data_dir, name))
-    if _shape(df.schema) != _shape(declared):
+    path = _path(data_dir, name)
+    stored = spark.read.parquet(path).schema
+    if _shape(stored) != _shape(declared):
         raise SchemaMismatch(
-            f"{name}: stored {_shape(df.schema)} differs from declared {_shape(declared)}"
+            f"{name}: stored {_shape(stored)} differs from declared {_shape(declared)}"
         )
-    return df
+    return spark.read.schema(declared).parquet(path)
 
 
 class Tables(Mapping):

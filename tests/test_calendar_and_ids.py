@@ -52,3 +52,13 @@ def test_running_last_equals_plain_scan(spark):
             v = None if (i * 7 + g) % 5 else f"v{i}"
             last = v if v is not None else last
             assert got[(g, i)] == last
+
+
+def test_schema_mismatch_fails(spark, tmp_path):
+    import pytest
+    from haulwise.sources.tables import SchemaMismatch, read_table
+    # Made-up table with the wrong type for one column.
+    spark.createDataFrame([(1, "x")], "rule_id string, customer_type string") \
+        .write.parquet(str(tmp_path / "rate_rules.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "rate_rules")
