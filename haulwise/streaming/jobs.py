@@ -245,8 +245,10 @@ def shipment_log(cfg: StreamConfig) -> KeyedLog:
 
 
 def current_shipments(spark: SparkSession, shipments: DataFrame, log: KeyedLog) -> DataFrame:
-    """Stored shipments with the fields the stream has updated so far."""
-    upd = log.read(spark).select("shipment_id", *[F.col(c).alias(f"_u_{c}") for c in SHIPMENT_STATE_COLS])
+    """The given stored shipments with the fields the stream has updated so far (only their
+    keys are read from the log)."""
+    upd = (log.read(spark, shipments.select("shipment_id"))
+           .select("shipment_id", *[F.col(c).alias(f"_u_{c}") for c in SHIPMENT_STATE_COLS]))
     j = shipments.join(upd, "shipment_id", "left")
     has = F.col("_u_status").isNotNull()
     return j.withColumns({c: F.when(has, F.col(f"_u_{c}")).otherwise(F.col(c)) for c in SHIPMENT_STATE_COLS}) \
@@ -254,7 +256,12 @@ def current_shipments(spark: SparkSession, shipments: DataFrame, log: KeyedLog)
 
 
 def _shipment_stream(spark: SparkSession, tables: Tables, cfg: StreamConfig, name: str, after) -> StreamingQuery:
-    """Apply events to shipments per batch, then let ``after`` refresh a derived table."""
+    """Apply events to shipments per batch, then let ``after`` refresh a derived table.
+
+    ``after(current, touched, batch_id)`` gets ``current(subset)``, which returns a subset of
+    the stored shipments with their streamed updates, and the stored rows of the shipments
+    this batch touched; it narrows to the rows it needs before asking for current values.
+    """
     log, ship_log = _event_log(cfg), shipment_log(cfg)
     shipments, orders = tables["shipments"], tables["freight_orders"]
 
@@ -264,8 +271,8 @@ def _shipment_stream(spark: SparkSession, tables: Tables, cfg: StreamConfig, nam
         ev = log.read(spark, touched)
         res = shp.apply_shipment_events(ev, shipments, orders).result
         ship_log.upsert(res.select("shipment_id", *SHIPMENT_STATE_COLS), batch_id)
-        current = current_shipments(spark, shipments, ship_log)
-        after(current, current.join(res.select("shipment_id"), "shipment_id", "left_semi"), batch_id)
+        touched_rows = shipments.join(touched, "shipment_id", "left_semi")
+        after(lambda subset: current_shipments(spark, subset, ship_log), touched_rows, batch_id)
 
     return _start(read_feed(spark, cfg, SHIPMENT_EVENTS), cfg, handle, name)
 
@@ -287,10 +294,11 @@ def stream_daily_shipment_report(spark: SparkSession, tables: Tables, cfg: Strea
     out = daily_report_log(cfg)
     orders = tables["freight_orders"].select("order_id", "required_date", "total_cost")
 
-    def after(current: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        days = touched.select(F.to_date("assigned_date").alias("_d")).distinct()
-        rows = current.join(days, F.to_date(current["assigned_date"]) == days["_d"], "left_semi")
-        out.upsert(reports.daily_counts(rows.join(orders, "order_id")), batch_id)
+    def after(current, touched: DataFrame, batch_id: int) -> None:
+        days = touched.select(F.to_date("assigned_date").alias("_day")).distinct()
+        stored = tables["shipments"].withColumn("_day", F.to_date("assigned_date"))
+        subset = stored.join(F.broadcast(days), "_day", "left_semi").drop("_day")
+        out.upsert(reports.daily_counts(current(subset).join(orders, "order_id")), batch_id)
 
     return _shipment_stream(spark, tables, cfg, "daily_shipment_report", after)
 
@@ -318,10 +326,11 @@ def stream_driver_performance(spark: SparkSession, tables: Tables, cfg: StreamCo
     """Refresh the drivers whose shipments each batch touches."""
     out = performance_log(cfg)
 
-    def after(current: DataFrame, touched: DataFrame, batch_id: int) -> None:
+    def after(current, touched: DataFrame, batch_id: int) -> None:
         ids = touched.select("driver_id").distinct()
         d = tables["drivers"].join(ids, "driver_id", "left_semi")
-        perf = reports.driver_performance(d, current.join(ids, "driver_id", "left_semi"), tables["freight_orders"])
+        subset = tables["shipments"].join(ids, "driver_id", "left_semi")
+        perf = reports.driver_performance(d, current(subset), tables["freight_orders"])
         out.upsert(perf, batch_id)
 
     return _shipment_stream(spark, tables, cfg, "driver_performance", after)
@@ -351,8 +360,9 @@ def stream_active_shipments(spark: SparkSession, tables: Tables, cfg: StreamConf
     """Upsert and remove dispatch-board rows for the shipments each batch touches."""
     out = board_log(cfg)
 
-    def after(current: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        board = shp.active_shipments(touched, tables["freight_orders"], tables["accounts"], tables["drivers"],
+    def after(current, touched: DataFrame, batch_id: int) -> None:
+        now = current(touched)
+        board = shp.active_shipments(now, tables["freight_orders"], tables["accounts"], tables["drivers"],
                                      tables["vehicles"], as_of=as_of)
         gone = touched.select("shipment_id").join(board.select("shipment_id"), "shipment_id", "left_anti")
         out.upsert(board, batch_id, deleted=gone)

@@ -72,8 +72,11 @@ class KeyedLog(BatchLog):
             out = out.unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
         self.write(out, batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
+        """Current row per key; with ``keys``, only those keys (filtered before merging)."""
         all_rows = self.read_all(spark)
+        if keys is not None:
+            all_rows = all_rows.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
         latest = (all_rows.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*self.value_cols, "_deleted"), "_batch").alias("_v")))
         return (latest.filter(~F.col("_v._deleted"))
