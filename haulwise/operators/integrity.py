@@ -194,3 +194,28 @@ def settings_lookup(settings: DataFrame | None) -> DataFrame:
                     "default_value",
                     F.coalesce(typed, F.col("default_value")).alias("effective_value"),
                     F.when(typed.isNotNull(), F.lit("setting")).otherwise(F.lit("default")).alias("source"))
+
+
+def _constraints_sql() -> str:
+    parts = []
+    for name in CHECKED_TABLES:
+        pk = SCHEMAS[name].fields[0].name
+        key = f"CAST({pk} AS VARCHAR)"
+        parts.append(f"SELECT '{name}', 'pk_repeat', '{pk}', {key} FROM {name} GROUP BY {pk} HAVING count(*) > 1")
+        for c in REQUIRED.get(name, ()):
+            parts.append(f"SELECT '{name}', 'not_null', '{c}', {key} FROM {name} WHERE {c} IS NULL")
+        for f in SCHEMAS[name].fields:
+            limit = MAX_LENGTH_BY_TABLE.get((name, f.name), MAX_LENGTH.get(f.name))
+            if limit is not None:
+                parts.append(f"SELECT '{name}', 'too_long', '{f.name}', {key} FROM {name} "
+                             f"WHERE length({f.name}) > {limit}")
+    for child, col, parent, pkey in FOREIGN_KEYS:
+        key = f"CAST(c.{SCHEMAS[child].fields[0].name} AS VARCHAR)"
+        parts.append(f"SELECT '{child}', 'fk_missing', '{col}', {key} FROM {child} c WHERE c.{col} IS NOT NULL "
+                     f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pkey} = c.{col})")
+    return ("SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) +
+            "\n) v(table_name, rule, column_name, key_value)")
+
+
+# Reference formulation for tests (DuckDB dialect), one SELECT per rule.
+CHECK_CONSTRAINTS_SQL = _constraints_sql()

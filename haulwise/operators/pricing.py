@@ -155,22 +155,27 @@ def price_orders(orders: DataFrame, accounts: DataFrame, rate_rules: DataFrame,
                          F.col("price").alias("total_cost"))
 
 
-# Reference formulation for tests: the same price in plain SQL (DuckDB dialect), one probe of
-# the rate card per order, with the defaults as_of = 2025-01-01 06:00:00, recalculate = false.
-PRICE_ORDERS_SQL = """
+def price_sql(source: str, at: str) -> str:
+    """Reference formulation of a fresh price (DuckDB dialect) for tests.
+
+    ``source`` is a query with order_id, account_id, total_weight, estimated_miles,
+    discount_pct, is_hazmat and priority; ``at`` is the pricing time as an expression over
+    those columns (alias ``o``). Yields order_id, rule_id, fallback, price; one probe of the
+    rate card per order.
+    """
+    return f"""
 WITH o AS (
-  SELECT o.order_id, o.total_cost, coalesce(o.total_weight, 0) AS w, coalesce(o.estimated_miles, 50) AS miles,
+  SELECT o.order_id, {at} AS at, coalesce(o.total_weight, 0) AS w, coalesce(o.estimated_miles, 50) AS miles,
          coalesce(o.discount_pct, 0) AS pct, coalesce(o.is_hazmat, false) AS hazmat,
          upper(trim(o.priority)) AS prio,
          CASE WHEN upper(trim(a.customer_type)) = 'G' THEN 'R' ELSE upper(trim(a.customer_type)) END AS t
-  FROM freight_orders o LEFT JOIN accounts a ON a.account_id = o.account_id),
+  FROM ({source}) o LEFT JOIN accounts a ON a.account_id = o.account_id),
 r AS (
   SELECT o.order_id, r.rule_id, r.base_rate, r.per_mile_rate,
          row_number() OVER (PARTITION BY o.order_id ORDER BY r.effective_date DESC, r.rule_id DESC) AS rn
   FROM o JOIN rate_rules r
     ON upper(trim(r.customer_type)) = o.t AND r.weight_from <= o.w AND o.w < r.weight_to AND r.is_active
-   AND r.effective_date <= TIMESTAMP '2025-01-01 06:00:00'
-   AND (r.expiry_date IS NULL OR r.expiry_date > TIMESTAMP '2025-01-01 06:00:00')),
+   AND r.effective_date <= o.at AND (r.expiry_date IS NULL OR r.expiry_date > o.at)),
 p AS (
   SELECT o.*, r.rule_id, coalesce(r.base_rate, 500.00) AS base, coalesce(r.per_mile_rate, 0.90) AS rate
   FROM o LEFT JOIN (SELECT * FROM r WHERE rn = 1) r ON r.order_id = o.order_id),
@@ -179,9 +184,17 @@ c2 AS (SELECT *, CASE WHEN hazmat THEN c + 75 ELSE c END AS c2 FROM c1),
 c3 AS (SELECT *, CASE WHEN prio = 'H' THEN round(c2 * 1.10, 4) WHEN prio = 'U' THEN round(c2 * 1.25, 4)
                       ELSE c2 END AS c3 FROM c2),
 c4 AS (SELECT *, CASE WHEN pct > 0 THEN round(c3 * (100 - pct) * 0.01, 4) ELSE c3 END AS c4 FROM c3)
-SELECT order_id,
-       CASE WHEN total_cost > 0 THEN NULL ELSE rule_id END AS rule_id,
-       CASE WHEN total_cost > 0 THEN false ELSE rule_id IS NULL END AS used_fallback,
-       CAST(CASE WHEN total_cost > 0 THEN total_cost ELSE round(c4, 2) END AS DECIMAL(19,4)) AS total_cost
-FROM c4
+SELECT order_id, rule_id, rule_id IS NULL AS fallback, CAST(round(c4, 2) AS DECIMAL(19,4)) AS price FROM c4
+"""
+
+
+# Reference formulation for tests, with the defaults as_of = 2025-01-01 06:00:00 and
+# recalculate = false: an existing cost above 0 is kept.
+PRICE_ORDERS_SQL = """
+WITH f AS (""" + price_sql("SELECT * FROM freight_orders", "TIMESTAMP '2025-01-01 06:00:00'") + """)
+SELECT o.order_id,
+       CASE WHEN o.total_cost > 0 THEN NULL ELSE f.rule_id END AS rule_id,
+       CASE WHEN o.total_cost > 0 THEN false ELSE f.fallback END AS used_fallback,
+       CAST(CASE WHEN o.total_cost > 0 THEN o.total_cost ELSE f.price END AS DECIMAL(19,4)) AS total_cost
+FROM freight_orders o JOIN f ON f.order_id = o.order_id
 """

@@ -337,3 +337,39 @@ ch AS (
   FROM c WHERE st IS DISTINCT FROM prev AND st IN ('PickedUp', 'InTransit', 'Delivered', 'Failed', 'Cancelled'))
 SELECT order_id, st AS status, event_id AS last_event_id, event_time AS last_event_time FROM ch WHERE rn = 1
 """
+
+APPLY_SHIPMENT_EVENTS_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM shipment_events),
+k AS (
+  SELECT e.*, s.order_id, s.status AS stored, lower(regexp_replace(e.kind, '\s+', '', 'g')) = 'fail' AS is_fail,
+         CASE WHEN lower(regexp_replace(e.kind, '\s+', '', 'g')) = 'complete' THEN 'Delivered'
+              WHEN lower(regexp_replace(e.kind, '\s+', '', 'g')) = 'fail' THEN 'Failed'
+              ELSE coalesce((SELECT v FROM (VALUES ('Assigned'), ('PickedUp'), ('InTransit'), ('Delivered'),
+                                                   ('Failed'), ('Cancelled')) t(v)
+                             WHERE lower(v) = lower(regexp_replace(e.new_status, '\s+', '', 'g'))), e.new_status)
+         END AS st
+  FROM e JOIN shipments s ON s.shipment_id = e.shipment_id),
+agg AS (
+  SELECT shipment_id, arg_max(st, (event_time, event_id)) AS status,
+         max(event_time) FILTER (WHERE st = 'PickedUp') AS pickup,
+         min(event_time) FILTER (WHERE st = 'InTransit') AS transit,
+         max(event_time) FILTER (WHERE st = 'Delivered') AS delivered,
+         max(event_time) FILTER (WHERE st IN ('Delivered', 'Failed')) AS end_t,
+         arg_max(miles_logged, (event_time, event_id)) FILTER (WHERE miles_logged IS NOT NULL) AS miles
+  FROM k GROUP BY shipment_id),
+ch AS (SELECT *, coalesce(lag(st) OVER (PARTITION BY shipment_id ORDER BY event_time, event_id), stored) AS prev
+       FROM k),
+cand AS (
+  SELECT order_id, st, event_time, event_id FROM ch
+  WHERE st IS DISTINCT FROM prev AND st IN ('PickedUp', 'InTransit', 'Delivered', 'Failed', 'Cancelled')
+  UNION ALL
+  SELECT order_id, 'Failed', event_time, event_id FROM k WHERE is_fail),
+os AS (SELECT order_id, arg_max(st, (event_time, event_id)) AS order_status FROM cand GROUP BY order_id)
+SELECT s.shipment_id, s.order_id, a.status, coalesce(s.start_time, a.transit) AS start_time,
+       coalesce(a.pickup, s.actual_pickup_time) AS actual_pickup_time,
+       coalesce(a.delivered, s.actual_delivery_time) AS actual_delivery_time,
+       coalesce(a.end_t, s.end_time) AS end_time, coalesce(a.miles, s.miles_logged) AS miles_logged,
+       coalesce(os.order_status, o.status) AS order_status
+FROM agg a JOIN shipments s ON s.shipment_id = a.shipment_id
+LEFT JOIN os ON os.order_id = s.order_id LEFT JOIN freight_orders o ON o.order_id = s.order_id
+"""
