@@ -19,7 +19,7 @@ from haulwise.functions.joins import small
 from haulwise.functions.money import MONEY_TYPE, SUM_TYPE, cents, total
 from haulwise.functions.scan import running_last, running_sum
 from haulwise.functions.timecalc import add_days, ts, week_of_year
-from haulwise.operators.pricing import PRICE_ORDERS_SQL, price
+from haulwise.operators.pricing import PRICE_ORDERS_SQL, price, price_sql
 
 AS_OF = "2025-01-01 06:00:00"
 INVOICE_ID_FLOOR = 4999  # invoice ids start at 5000
@@ -602,3 +602,25 @@ SELECT i.account_id, a.company_name, count(*) AS open_invoices,
 FROM i JOIN accounts a ON a.account_id = i.account_id
 GROUP BY i.account_id, a.company_name
 """
+
+APPLY_DISCOUNTS_SQL = r"""
+WITH r AS (
+  SELECT q.* FROM order_requests q
+  WHERE lower(regexp_replace(q.action, '\s+', '', 'g')) = 'discount' AND q.discount_pct BETWEEN 0 AND 100
+    AND EXISTS (SELECT 1 FROM freight_orders o WHERE o.order_id = q.order_id)),
+w AS (SELECT order_id, arg_max(request_id, request_id) AS request_id FROM r GROUP BY order_id),
+src AS (
+  SELECT o.order_id, o.account_id, o.total_weight, o.estimated_miles, r.discount_pct, o.is_hazmat, o.priority,
+         r.requested_at, r.request_id
+  FROM w JOIN r ON r.request_id = w.request_id JOIN freight_orders o ON o.order_id = w.order_id),
+pr AS (""" + price_sql("SELECT * FROM src", "o.requested_at") + r"""),
+inv AS (SELECT order_id, max(invoice_id) AS invoice_id FROM invoices
+        WHERE lower(trim(status)) NOT IN ('paid', 'void') GROUP BY order_id)
+SELECT src.order_id, src.request_id, src.discount_pct, pr.price AS total_cost, inv.invoice_id,
+       CASE WHEN inv.invoice_id IS NOT NULL THEN pr.price END AS sub_total,
+       CASE WHEN inv.invoice_id IS NOT NULL THEN CAST(round(pr.price * src.discount_pct * 0.01, 2) AS DECIMAL(19,4)) END
+         AS discount_amount,
+       CASE WHEN inv.invoice_id IS NOT NULL
+            THEN CAST(pr.price - round(pr.price * src.discount_pct * 0.01, 2) AS DECIMAL(19,4)) END AS total_amount
+FROM src JOIN pr ON pr.order_id = src.order_id LEFT JOIN inv ON inv.order_id = src.order_id
+"""
