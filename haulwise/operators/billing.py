@@ -70,11 +70,13 @@ def refresh_balances(accounts: DataFrame, invoices: DataFrame,
 # --------------------------------------------------------------------------- invoices
 
 def invoice_rows(selected: DataFrame, accounts: DataFrame, rate_rules: DataFrame,
-                 at: Column, payment_terms: int | Column = 30) -> DataFrame:
+                 at: Column, payment_terms: int | Column = 30, double_discount: bool = True) -> DataFrame:
     """Invoice amounts for orders: price if unpriced, discount taken on the invoice.
 
     ``selected`` carries the order columns; returns order_id, account_id, invoice_date,
-    due_date, sub_total, discount_amount, tax_amount, total_amount, status.
+    due_date, sub_total, discount_amount, tax_amount, total_amount, status. The price already
+    includes the order's discount, and the application takes it a second time on the
+    invoice; ``double_discount=False`` leaves the invoice discount at 0 instead.
     """
     priced = price(selected, accounts, rate_rules, at=at, recalculate=True)
     unpriced = F.col("total_cost").isNull() | (F.col("total_cost") == 0)
@@ -84,7 +86,8 @@ def invoice_rows(selected: DataFrame, accounts: DataFrame, rate_rules: DataFrame
             .withColumn("invoice_date", at)
             .withColumn("sub_total", sub)
             .withColumn("discount_amount",
-                        cents(F.col("sub_total") * F.col("discount_pct") / 100))
+                        cents(F.col("sub_total") * F.col("discount_pct") / 100) if double_discount
+                        else F.lit(0).cast(MONEY_TYPE))
             .withColumn("tax_amount", F.lit(0).cast(MONEY_TYPE))
             .withColumn("total_amount",
                         (F.col("sub_total") - F.col("discount_amount")).cast(MONEY_TYPE))
@@ -104,9 +107,10 @@ def _invoice_table_rows(new: DataFrame, created_by: str) -> DataFrame:
 
 def bill_orders(selected: DataFrame, orders: DataFrame, invoices: DataFrame,
                 accounts: DataFrame, rate_rules: DataFrame, at: Column,
-                payment_terms: int = 30, created_by: str = "system") -> Outcome:
+                payment_terms: int = 30, created_by: str = "system",
+                double_discount: bool = True) -> Outcome:
     """Invoice the selected orders and derive the changed orders, invoices and accounts."""
-    rows = invoice_rows(selected, accounts, rate_rules, at, payment_terms)
+    rows = invoice_rows(selected, accounts, rate_rules, at, payment_terms, double_discount)
     start = max_id(invoices, "invoice_id", INVOICE_ID_FLOOR)
     new = assign_ids(rows, "order_id", "invoice_id", start).cache()
     result = new.select("invoice_id", "order_id", "account_id", "invoice_date", "due_date",
@@ -132,11 +136,11 @@ def uninvoiced_delivered(orders: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def create_invoices(orders: DataFrame, invoices: DataFrame, accounts: DataFrame,
                     rate_rules: DataFrame, as_of: str = AS_OF, payment_terms: int = 30,
-                    created_by: str = "system") -> Outcome:
+                    created_by: str = "system", double_discount: bool = True) -> Outcome:
     """Invoice every Delivered order that has no invoice yet (a re-run creates nothing)."""
     selected = uninvoiced_delivered(orders, invoices)
     return bill_orders(selected, orders, invoices, accounts, rate_rules, ts(as_of),
-                       payment_terms, created_by)
+                       payment_terms, created_by, double_discount)
 
 
 # --------------------------------------------------------------------------- payments
@@ -147,10 +151,13 @@ def receipts(payments: DataFrame) -> DataFrame:
 
 
 def apply_payments(payments: DataFrame, invoices: DataFrame,
-                   accounts: DataFrame | None = None) -> Outcome:
+                   accounts: DataFrame | None = None, dedupe_references: bool = False) -> Outcome:
     """Apply receipts per invoice in (payment_date, payment_id) order.
 
-    Unknown or Void invoices reject the receipt. Accepted amounts accumulate on the stored
+    Unknown or Void invoices reject the receipt. With ``dedupe_references``, a receipt whose
+    reference number (trimmed, case-insensitive) was used by an earlier receipt is rejected
+    as repeated_reference; by default repeated references are accepted, as the application
+    does. Accepted amounts accumulate on the stored
     paid amount; after each receipt the status is Paid when paid >= total, PartialPaid when
     paid > 0, and otherwise stays what it was.
     """
@@ -160,6 +167,13 @@ def apply_payments(payments: DataFrame, invoices: DataFrame,
     r = receipts(payments).join(inv, "invoice_id", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_invoice"))
               .when(codes.is_void(F.col("_status0")), F.lit("void_invoice")))
+    if dedupe_references:
+        ref = codes.upper_trim(F.col("reference_number"))
+        first = (receipts(payments).filter(ref.isNotNull() & (ref != "")).groupBy(ref.alias("_ref"))
+                 .agg(F.min_by("payment_id", F.struct("payment_date", "payment_id")).alias("_first_pid")))
+        r = r.withColumn("_ref", ref).join(first, "_ref", "left")
+        reason = reason.when(F.col("_first_pid").isNotNull() & (F.col("_first_pid") != F.col("payment_id")),
+                             F.lit("repeated_reference"))
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
     # Running paid amount and last status step per invoice, split into hour buckets of the
@@ -371,6 +385,9 @@ def invoice_detail(invoices: DataFrame, accounts: DataFrame, orders: DataFrame,
 
 
 def _period(grain: str, d: Column) -> Column:
+    """Period number within the year. Day is the day of the month, so the 5th of every month
+    falls in one group (the application's grouping); Date is the day of the year, one group
+    per calendar date."""
     grain = grain.capitalize()
     if grain == "Month":
         return F.month(d)
@@ -378,7 +395,9 @@ def _period(grain: str, d: Column) -> Column:
         return week_of_year(d)
     if grain == "Day":
         return F.dayofmonth(d)
-    raise ValueError(f"grain must be Month, Week or Day, not {grain!r}")
+    if grain == "Date":
+        return F.dayofyear(d)
+    raise ValueError(f"grain must be Month, Week, Day or Date, not {grain!r}")
 
 
 def _revenue_base(invoices: DataFrame, date_from: str, date_to: str, grain: str,

@@ -12,8 +12,9 @@ Steps, each over the whole batch of its requests or events:
 8. the nightly close.
 
 After each step the changed tables are written as a committed snapshot in the shared
-checkpoint folder and read back, so every step starts from stored data (short lineage, and a
-failed step leaves the earlier snapshots intact). Requests of different kinds are applied
+checkpoint folder (the step's audit rows are appended to the audit log) and read back, so
+every step starts from stored data (short lineage, and a failed step leaves the earlier
+snapshots intact). Requests of different kinds are applied
 kind by kind in the order above; interleaving across kinds is not reproduced.
 """
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from haulwise.operators import batch, billing, order_desk, shipments
 from haulwise.operators.billing import Outcome
 from haulwise.session import checkpoint_dir, work_dir
-from haulwise.sources.tables import Tables, load, read_table, write_snapshot
+from haulwise.sources.tables import append_audit, load, read_table, write_snapshot
 
 WEEK_END = "2025-01-08 06:00:00"
 
@@ -59,6 +60,7 @@ class _Stepper:
             snap = f"{self.root}/{self.n:02d}-{step}"
             summary.write.parquet(f"{snap}/_summary")
             write_snapshot(changed, snap)
+            append_audit(outcome.audit, self.root)
             changed = {name: read_table(self.spark, snap, name) for name in changed}
             summary = self.spark.read.parquet(f"{snap}/_summary")
         self.summaries.append(summary)

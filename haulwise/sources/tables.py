@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulwise.sources.schemas import SCHEMAS
@@ -113,3 +114,14 @@ def is_committed(spark: SparkSession, snapshot_dir: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(f"{snapshot_dir.rstrip('/')}/_COMMITTED")
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(path))
+
+
+def append_audit(audit: DataFrame | None, audit_dir: str) -> None:
+    """Append audit rows (table_name, record_id, action, old_values, new_values, changed_by,
+    changed_at) to the audit log dataset, which is only ever appended to."""
+    if audit is None:
+        return
+    from haulwise.sources.schemas import AUDIT_LOG
+    rows = audit.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in audit.columns
+                          else F.lit(None).cast(f.dataType).alias(f.name) for f in AUDIT_LOG.fields])
+    rows.write.mode("append").parquet(f"{audit_dir.rstrip('/')}/audit_log.parquet")

@@ -62,3 +62,14 @@ def test_schema_mismatch_fails(spark, tmp_path):
         .write.parquet(str(tmp_path / "rate_rules.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "rate_rules")
+
+
+def test_merge_changes_images(spark):
+    from haulwise.functions.merge import merge_changes
+    base = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", 30)], "k int, s string, n int")
+    upd = spark.createDataFrame([(1, None, 11), (2, "B", None)], "k int, s string, n int")
+    after, images = merge_changes(base, upd, ["k"], deletes=spark.createDataFrame([(3,)], "k int"))
+    assert sorted(tuple(r) for r in after.collect()) == [(1, "a", 11), (2, "B", 20)]
+    im = {r.k: r for r in images.collect()}
+    assert (im[1].before.n, im[1].after.n) == (10, 11)
+    assert im[3].change == "delete" and im[3].after is None

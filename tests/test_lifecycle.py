@@ -185,3 +185,17 @@ def test_status_side_effects(spark):
     assert {r.driver_id: r.status for r in out.tables["drivers"].collect()} == {1: "Available", 2: "Available", 3: "OnRoute"}
     inv = out.tables["invoices"].collect()
     assert [(r.order_id, r.total_amount) for r in inv] == [(1, Decimal("100.00"))]
+
+
+def test_payment_reference_dedupe_option(spark):
+    invoices = frame(spark, "invoices", [
+        dict(invoice_id=1, account_id=1, order_id=1, invoice_date=T0, total_amount=100, paid_amount=0,
+             status="Sent", sub_total=100, tax_amount=0, discount_amount=0)])
+    payments = frame(spark, "payments", [
+        dict(payment_id=1, invoice_id=1, payment_date="2025-01-03 00:00:00", amount=40, reference_number="ach-1"),
+        dict(payment_id=2, invoice_id=1, payment_date="2025-01-04 00:00:00", amount=40, reference_number=" ACH-1")])
+    plain = {r.payment_id: r.accepted for r in apply_payments(payments, invoices).result.collect()}
+    strict = {r.payment_id: r.reason for r in
+              apply_payments(payments, invoices, dedupe_references=True).result.collect()}
+    assert plain == {1: True, 2: True}
+    assert strict == {1: None, 2: "repeated_reference"}
