@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Canonical spellings of each code domain, as the application writes them.
+# Canonical spellings of each code domain, as the tables store them.
 ORDER_STATUSES = ("Pending", "Assigned", "PickedUp", "InTransit", "Delivered", "Cancelled",
                   "Failed", "OnHold")
 SHIPMENT_STATUSES = ("Assigned", "PickedUp", "InTransit", "Delivered", "Failed", "Cancelled")

@@ -1,6 +1,6 @@
 """Calendar arithmetic on zone-less timestamps.
 
-The application counts elapsed hours and minutes as calendar *boundaries crossed*
+Elapsed hours and minutes are counted as calendar *boundaries crossed*
 (10:59 to 11:01 is one hour), weeks start on Sunday with week 1 holding 1 January, and
 "now" is always an explicit argument. All helpers here work on timestamp_ntz wall-clock
 values and do not depend on the session time zone.

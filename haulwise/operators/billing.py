@@ -75,7 +75,7 @@ def invoice_rows(selected: DataFrame, accounts: DataFrame, rate_rules: DataFrame
 
     ``selected`` carries the order columns; returns order_id, account_id, invoice_date,
     due_date, sub_total, discount_amount, tax_amount, total_amount, status. The price already
-    includes the order's discount, and the application takes it a second time on the
+    includes the order's discount, and the billing rule takes it a second time on the
     invoice; ``double_discount=False`` leaves the invoice discount at 0 instead.
     """
     priced = price(selected, accounts, rate_rules, at=at, recalculate=True)
@@ -156,8 +156,8 @@ def apply_payments(payments: DataFrame, invoices: DataFrame,
 
     Unknown or Void invoices reject the receipt. With ``dedupe_references``, a receipt whose
     reference number (trimmed, case-insensitive) was used by an earlier receipt is rejected
-    as repeated_reference; by default repeated references are accepted, as the application
-    does. Accepted amounts accumulate on the stored
+    as repeated_reference; by default repeated references are accepted, as the billing rules
+    allow. Accepted amounts accumulate on the stored
     paid amount; after each receipt the status is Paid when paid >= total, PartialPaid when
     paid > 0, and otherwise stays what it was.
     """
@@ -321,7 +321,7 @@ def monthly_statement(accounts: DataFrame, invoices: DataFrame, payments: DataFr
                       year: int = 2024, month: int = 12, account_id: int | None = None) -> DataFrame:
     """Statement lines per account for one month with running, closing and final balances.
 
-    closing_balance is the highest running balance of the month (the application's figure);
+    closing_balance is the highest running balance of the month (the figure statements report);
     final_balance is the last one. The running total is computed in two levels (within
     hour buckets, then bucket offsets per account) so one very active account is spread over
     many tasks instead of one.
@@ -386,7 +386,7 @@ def invoice_detail(invoices: DataFrame, accounts: DataFrame, orders: DataFrame,
 
 def _period(grain: str, d: Column) -> Column:
     """Period number within the year. Day is the day of the month, so the 5th of every month
-    falls in one group (the application's grouping); Date is the day of the year, one group
+    falls in one group (the established report grouping); Date is the day of the year, one group
     per calendar date."""
     grain = grain.capitalize()
     if grain == "Month":

@@ -2,7 +2,7 @@
 
 ``normalise`` maps code columns to one spelling, ``load_tables`` turns raw tables into typed
 snapshots without exact repeats, and ``check_constraints`` reports the key, reference,
-not-null and length rules the application's schema declares, as rows instead of errors.
+not-null and length rules the data model declares, as rows instead of errors.
 """
 
 from __future__ import annotations
@@ -163,7 +163,7 @@ def check_constraints(tables: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, out).distinct()
 
 
-# Settings the application reads, with their types and defaults.
+# Settings the jobs read, with their types and defaults.
 SETTINGS = {
     "DefaultPaymentTerms": ("int", "30"),
     "ArchiveDaysOld": ("int", "365"),

@@ -35,7 +35,7 @@ from haulwise.functions.joins import small
 from haulwise.functions.money import MONEY_TYPE, cents, money
 from haulwise.functions.timecalc import ts
 
-# Price parameters the application applies when no rule matches, and its surcharges.
+# Price parameters applied when no rule matches, and the surcharges.
 FALLBACK_BASE = Decimal("500.00")
 FALLBACK_PER_MILE = Decimal("0.90")
 FUEL_SURCHARGE = Decimal("0.15")

@@ -1,4 +1,4 @@
-"""Tiered pricing: worked cases on the application's seed rate card, and card resolution."""
+"""Tiered pricing: worked cases on the standard seed rate card, and card resolution."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from haulwise.operators.pricing import price, resolve_rate_card
 from tests.builders import frame
 
-# The application's seed rate card: (type, weight from, weight to, base, per mile).
+# The standard seed rate card: (type, weight from, weight to, base, per mile).
 SEED_CARD = [
     ("R", 0, 50, "25.00", "0.85"), ("R", 50, 200, "45.00", "0.80"), ("R", 200, 500, "75.00", "0.75"),
     ("R", 500, 1000, "120.00", "0.70"), ("R", 1000, 99999, "200.00", "0.65"),
