@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulwise.functions import codes
 from haulwise.functions.ids import assign_ids, max_id
 from haulwise.functions.money import MONEY_TYPE
-from haulwise.functions.timecalc import add_days, parse_date, parse_ts, ts, weekday_name
+from haulwise.functions.timecalc import add_days, parse_date, ts, weekday_name
 from haulwise.operators.billing import Outcome
 
 AS_OF = "2025-01-01 06:00:00"

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwise.functions import codes
 from haulwise.functions.joins import small
 from haulwise.functions.timecalc import hour_boundaries, parse_ts, ts
 
