@@ -43,6 +43,7 @@ class StreamConfig:
     work_dir: str            # shared folder for the checkpoint and the job's logs
     max_files_per_trigger: int = 1
     available_now: bool = True
+    compact_every: int = 50  # compact each log after this many micro-batches
 
     @property
     def checkpoint(self) -> str:
@@ -58,9 +59,19 @@ def read_feed(spark: SparkSession, cfg: StreamConfig, schema: T.StructType) -> D
             .parquet(cfg.source_dir))
 
 
-def _start(df: DataFrame, cfg: StreamConfig, handler, name: str, mode: str = "append") -> StreamingQuery:
+def _start(df: DataFrame, cfg: StreamConfig, handler, name: str, mode: str = "append",
+           logs: tuple = ()) -> StreamingQuery:
+    """Start the query; after every ``compact_every`` batches the given logs are compacted."""
+    spark = df.sparkSession
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, batch_id)
+        if cfg.compact_every and (batch_id + 1) % cfg.compact_every == 0:
+            for log in logs:
+                log.compact(spark, batch_id)
+
     writer = (df.writeStream.queryName(name).outputMode(mode)
-              .option("checkpointLocation", cfg.checkpoint).foreachBatch(handler))
+              .option("checkpointLocation", cfg.checkpoint).foreachBatch(run))
     writer = writer.trigger(availableNow=True) if cfg.available_now else writer.trigger(processingTime="30 seconds")
     q = writer.start()
     if cfg.available_now:
@@ -113,7 +124,7 @@ def stream_order_status(spark: SparkSession, tables: Tables, cfg: StreamConfig)
         ev, _ = shp.known_events(_touched_order_events(spark, log, batch, shipments), shipments)
         out.upsert(shp.order_status_changes(ev), batch_id)
 
-    return _start(read_feed(spark, cfg, SHIPMENT_EVENTS), cfg, handle, "order_status")
+    return _start(read_feed(spark, cfg, SHIPMENT_EVENTS), cfg, handle, "order_status", logs=(log, out))
 
 
 def order_status_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
@@ -148,7 +159,7 @@ def stream_invoice_on_delivery(spark: SparkSession, tables: Tables, cfg: StreamC
                                     at=F.col("_delivered_at"), payment_terms=payment_terms)
         out.upsert(rows.select(*[f.name for f in STREAM_INVOICE.fields]), batch_id)
 
-    return _start(read_feed(spark, cfg, SHIPMENT_EVENTS), cfg, handle, "invoice_on_delivery")
+    return _start(read_feed(spark, cfg, SHIPMENT_EVENTS), cfg, handle, "invoice_on_delivery", logs=(log, out))
 
 
 def invoice_on_delivery_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
@@ -186,7 +197,7 @@ def stream_customer_balances(spark: SparkSession, tables: Tables, cfg: StreamCon
                    .select("account_id").distinct())
         out.upsert(rows.join(touched, "account_id", "left_semi"), batch_id)
 
-    return _start(read_feed(spark, cfg, PAYMENTS), cfg, handle, "customer_balances")
+    return _start(read_feed(spark, cfg, PAYMENTS), cfg, handle, "customer_balances", logs=(receipts, out))
 
 
 def customer_balances_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
@@ -215,7 +226,7 @@ def stream_driver_locations(spark: SparkSession, tables: Tables, cfg: StreamConf
     def handle(batch: DataFrame, batch_id: int) -> None:
         out.upsert(batch, batch_id)
 
-    return _start(latest, cfg, handle, "driver_locations", mode="update")
+    return _start(latest, cfg, handle, "driver_locations", mode="update", logs=(out,))
 
 
 def driver_locations_result(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
@@ -255,7 +266,8 @@ def current_shipments(spark: SparkSession, shipments: DataFrame, log: KeyedLog)
         .select(*shipments.columns)
 
 
-def _shipment_stream(spark: SparkSession, tables: Tables, cfg: StreamConfig, name: str, after) -> StreamingQuery:
+def _shipment_stream(spark: SparkSession, tables: Tables, cfg: StreamConfig, name: str, after,
+                     out: KeyedLog) -> StreamingQuery:
     """Apply events to shipments per batch, then let ``after`` refresh a derived table.
 
     ``after(current, touched, batch_id)`` gets ``current(subset)``, which returns a subset of
@@ -274,7 +286,7 @@ def _shipment_stream(spark: SparkSession, tables: Tables, cfg: StreamConfig, nam
         touched_rows = shipments.join(touched, "shipment_id", "left_semi")
         after(lambda subset: current_shipments(spark, subset, ship_log), touched_rows, batch_id)
 
-    return _start(read_feed(spark, cfg, SHIPMENT_EVENTS), cfg, handle, name)
+    return _start(read_feed(spark, cfg, SHIPMENT_EVENTS), cfg, handle, name, logs=(log, ship_log, out))
 
 
 REPORT = T.StructType([
@@ -300,7 +312,7 @@ def stream_daily_shipment_report(spark: SparkSession, tables: Tables, cfg: Strea
         subset = stored.join(F.broadcast(days), "_day", "left_semi").drop("_day")
         out.upsert(reports.daily_counts(current(subset).join(orders, "order_id")), batch_id)
 
-    return _shipment_stream(spark, tables, cfg, "daily_shipment_report", after)
+    return _shipment_stream(spark, tables, cfg, "daily_shipment_report", after, out)
 
 
 def daily_report_result(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
@@ -333,7 +345,7 @@ def stream_driver_performance(spark: SparkSession, tables: Tables, cfg: StreamCo
         perf = reports.driver_performance(d, current(subset), tables["freight_orders"])
         out.upsert(perf, batch_id)
 
-    return _shipment_stream(spark, tables, cfg, "driver_performance", after)
+    return _shipment_stream(spark, tables, cfg, "driver_performance", after, out)
 
 
 def driver_performance_result(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
@@ -367,7 +379,7 @@ def stream_active_shipments(spark: SparkSession, tables: Tables, cfg: StreamConf
         gone = touched.select("shipment_id").join(board.select("shipment_id"), "shipment_id", "left_anti")
         out.upsert(board, batch_id, deleted=gone)
 
-    return _shipment_stream(spark, tables, cfg, "active_shipments", after)
+    return _shipment_stream(spark, tables, cfg, "active_shipments", after, out)
 
 
 def active_shipments_result(spark: SparkSession, tables: Tables, cfg: StreamConfig,

@@ -4,6 +4,12 @@ A micro-batch writes its output under ``<root>/batch=<id>``, replacing whatever
 attempt of the same batch wrote, so a batch that is re-run after a restart leaves the same
 files. Readers take, per key, the row of the highest batch; a row with ``_deleted`` true
 removes the key. Event logs are read with repeats of an event id dropped.
+
+Every so many batches a log is compacted: its merged content up to batch ``b`` (each row
+keeping its batch number) is written to ``<root>/_base/upto=<b>``. Readers then take the
+latest base plus only the batch folders after it; the partition filter on the batch number
+keeps Spark from listing the rows of older batches, so the cost of a read follows the size
+of the current state, not the length of the stream's history. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -30,13 +36,41 @@ class BatchLog:
         (df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
          .write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}"))
 
+    def _with_batch(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())])
+
+    def _latest_base(self, spark: SparkSession) -> int | None:
+        base = f"{self.root}/_base"
+        if not _exists(spark, base):
+            return None
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(base)
+        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        done = [st.getPath().getName() for st in fs.listStatus(jpath)]
+        ids = [int(n.split("=", 1)[1]) for n in done
+               if n.startswith("upto=") and _exists(spark, f"{base}/{n}/_SUCCESS")]
+        return max(ids) if ids else None
+
     def read_all(self, spark: SparkSession) -> DataFrame:
-        """Every row written so far, with its batch number in ``_batch``."""
+        """Every row written so far (after compaction: the compacted rows plus the later
+        batches), with its batch number in ``_batch``."""
         if not _exists(spark, self.root):
-            return spark.createDataFrame([], T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())]))
+            return spark.createDataFrame([], self._with_batch())
+        upto = self._latest_base(spark)
         with_batch = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
-        return (spark.read.schema(with_batch).parquet(self.root)
-                .withColumnRenamed("batch", "_batch"))
+        deltas = (spark.read.schema(with_batch).parquet(self.root)
+                  .withColumnRenamed("batch", "_batch"))
+        if upto is None:
+            return deltas
+        base = spark.read.schema(self._with_batch()).parquet(f"{self.root}/_base/upto={upto:012d}")
+        return base.unionByName(deltas.filter(F.col("_batch") > upto))
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the merged content up to ``batch_id`` as the new base (idempotent)."""
+        merged = self._merged(self.read_all(spark).filter(F.col("_batch") <= batch_id))
+        merged.write.mode("overwrite").parquet(f"{self.root}/_base/upto={batch_id:012d}")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class EventLog(BatchLog):
@@ -46,6 +80,14 @@ class EventLog(BatchLog):
         super().__init__(root, schema)
         self.id_col = id_col
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """One row per event id, from the earliest batch that logged it."""
+        cols = [f.name for f in self.schema.fields if f.name != self.id_col]
+        return (rows.groupBy(self.id_col)
+                .agg(F.min_by(F.struct(*cols, "_batch"), "_batch").alias("_e"))
+                .select(self.id_col, *[F.col(f"_e.{c}").alias(c) for c in cols], F.col("_e._batch").alias("_batch"))
+                .select(*[f.name for f in self._with_batch().fields]))
+
     def read(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
         """Logged events once per id; with ``keys``, only events matching them (the
         semi-join runs before the de-duplication, so only those events are shuffled)."""
@@ -72,6 +114,14 @@ class KeyedLog(BatchLog):
             out = out.unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
         self.write(out, batch_id)
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """The latest row per key with its batch number; removed keys keep their tombstone so
+        later reads still see the removal."""
+        latest = (rows.groupBy(*self.keys)
+                  .agg(F.max_by(F.struct(*self.value_cols, "_deleted", "_batch"), "_batch").alias("_v")))
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in [*self.value_cols, "_deleted", "_batch"]]) \
+            .select(*[f.name for f in self._with_batch().fields])
+
     def read(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
         """Current row per key; with ``keys``, only those keys (filtered before merging)."""
         all_rows = self.read_all(spark)
