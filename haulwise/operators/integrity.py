@@ -219,3 +219,27 @@ def _constraints_sql() -> str:
 
 # Reference formulation for tests (DuckDB dialect), one SELECT per rule.
 CHECK_CONSTRAINTS_SQL = _constraints_sql()
+
+
+def _load_counts_sql() -> str:
+    parts = []
+    for name, schema in SCHEMAS.items():
+        cols = []
+        for f in schema.fields:
+            if f.name in UPPER_COLUMNS:
+                cols.append(f"upper(trim({f.name}))")
+            elif f.name in CANONICAL_COLUMNS.get(name, {}):
+                values = CANONICAL_COLUMNS[name][f.name]
+                cases = " ".join(f"WHEN '{v.lower()}' THEN '{v}'" for v in values)
+                cols.append(f"coalesce(CASE lower(regexp_replace({f.name}, '\\s+', '', 'g')) {cases} END, {f.name})")
+            else:
+                cols.append(f.name)
+        parts.append(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_read, "
+                     f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM {name})) AS rows_written")
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT table_name, rows_read, rows_written, rows_read - rows_written AS repeats_dropped FROM (\n{body}\n)"
+
+
+# Reference formulation of the load counts for tests: rows read, and distinct rows after the
+# same normalisation of code columns (DuckDB dialect).
+LOAD_TABLES_SQL = _load_counts_sql()
