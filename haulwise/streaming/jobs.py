@@ -139,20 +139,17 @@ def invoice_log(cfg: StreamConfig) -> KeyedLog:
 
 def stream_invoice_on_delivery(spark: SparkSession, tables: Tables, cfg: StreamConfig,
                                payment_terms: int = 30) -> StreamingQuery:
-    """Invoice each order exactly once when its latest status change is into Delivered."""
+    """Invoice each order exactly once, the first time its latest status change is into
+    Delivered as its events arrive (see ``first_delivery_by_arrival``)."""
     log, out = _event_log(cfg), invoice_log(cfg)
     shipments, orders, invoices = tables["shipments"], tables["freight_orders"], tables["invoices"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
         ev, _ = shp.known_events(_touched_order_events(spark, log, batch, shipments), shipments)
-        status = shp.order_status_changes(ev).filter(F.col("status") == "Delivered")
-        changes = shp.with_changes(ev).filter(F.col("changed") & (F.col("ev_status") == "Delivered"))
-        first = (changes.groupBy("order_id")
-                 .agg(F.min_by("event_time", F.struct("event_time", "event_id")).alias("_delivered_at")))
+        first = shp.first_delivery_by_arrival(ev).withColumnRenamed("delivered_at", "_delivered_at")
         done_before = out.read_all(spark).filter(F.col("_batch") < batch_id).select("order_id")
-        sel = (orders.join(status.select("order_id"), "order_id", "left_semi")
-               .join(invoices.select("order_id"), "order_id", "left_anti")
+        sel = (orders.join(invoices.select("order_id"), "order_id", "left_anti")
                .join(done_before, "order_id", "left_anti")
                .join(first, "order_id"))
         rows = billing.invoice_rows(sel, tables["accounts"], tables["rate_rules"],
