@@ -1,0 +1,85 @@
+"""Order statuses kept in Structured Streaming's state store.
+
+Events are joined to the stored shipments (stream-static), grouped by order and handed to
+``applyInPandasWithState``. Each order's state holds the events seen so far (one entry per
+event_id, so redelivered events change nothing); on each new event the order's latest status
+change is worked out again from all its events, each shipment in (event_time, event_id)
+order, so late events are applied where they belong. Only the orders present in a
+micro-batch are touched, and the state is restored from the checkpoint after a restart.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from haulwise.functions import codes
+from haulwise.operators.shipments import event_status
+from haulwise.sources.schemas import SHIPMENT_EVENTS
+from haulwise.sources.tables import Tables
+from haulwise.streaming.jobs import StreamConfig, _start, order_status_log, read_feed
+
+OUTPUT = "order_id long, status string, last_event_id long, last_event_time timestamp_ntz"
+STATE = "events string"
+CASCADED = frozenset(codes.CASCADED_STATUSES)
+
+
+def latest_change(events: list[list]) -> list | None:
+    """The latest event, by (event_time, event_id), that changed its shipment's status into a
+    status the order takes over. Each event is [event_id, shipment_id, event_time in
+    microseconds, status, stored status of the shipment]."""
+    by_ship: dict[int, list[list]] = {}
+    for e in events:
+        by_ship.setdefault(e[1], []).append(e)
+    best = None
+    for evs in by_ship.values():
+        evs.sort(key=lambda e: (e[2], e[0]))
+        prev = evs[0][4]
+        for e in evs:
+            if e[3] in CASCADED and e[3] != prev and (best is None or (e[2], e[0]) > (best[2], best[0])):
+                best = e
+            prev = e[3]
+    return best
+
+
+def _update_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    events = json.loads(state.get[0]) if state.exists else []
+    seen = {e[0] for e in events}
+    for pdf in batches:
+        for r in pdf.itertuples(index=False):
+            if int(r.event_id) in seen:
+                continue
+            seen.add(int(r.event_id))
+            events.append([int(r.event_id), int(r.shipment_id), int(pd.Timestamp(r.event_time).value // 1000),
+                           r.ev_status, r.stored_status])
+    state.update((json.dumps(events),))
+    best = latest_change(events)
+    if best is not None:
+        yield pd.DataFrame({"order_id": [int(key[0])], "status": [best[3]], "last_event_id": [best[0]],
+                            "last_event_time": [pd.Timestamp(best[2], unit="us")]})
+
+
+def stream_order_status(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> StreamingQuery:
+    """Keep order statuses current from shipment events, state per order in the state store."""
+    ships = tables["shipments"].select("shipment_id", "order_id", F.col("status").alias("stored_status"))
+    events = (read_feed(spark, cfg, SHIPMENT_EVENTS).join(ships, "shipment_id")
+              .select("order_id", "shipment_id", "event_id", "event_time",
+                      event_status(F.col("kind"), F.col("new_status")).alias("ev_status"), "stored_status"))
+    statuses = events.groupBy("order_id").applyInPandasWithState(
+        _update_order, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
+    out = order_status_log(cfg)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        out.upsert(batch, batch_id)
+
+    return _start(statuses, cfg, handle, "order_status_state", mode="update", logs=(out,))
+
+
+def order_status_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
+    return order_status_log(cfg).read(spark)
