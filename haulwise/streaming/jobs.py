@@ -265,25 +265,26 @@ def current_shipments(spark: SparkSession, shipments: DataFrame, log: KeyedLog)
 
 def _shipment_stream(spark: SparkSession, tables: Tables, cfg: StreamConfig, name: str, after,
                      out: KeyedLog) -> StreamingQuery:
-    """Apply events to shipments per batch, then let ``after`` refresh a derived table.
+    """Keep shipments updated by their events, then let ``after`` refresh a derived table.
 
-    ``after(current, touched, batch_id)`` gets ``current(subset)``, which returns a subset of
-    the stored shipments with their streamed updates, and the stored rows of the shipments
-    this batch touched; it narrows to the rows it needs before asking for current values.
+    Each shipment's events live in the streaming state store (``stateful``); a micro-batch
+    yields the updated fields of the shipments it touched, which are upserted into the
+    shipment log. ``after(current, touched, batch_id)`` gets ``current(subset)``, which
+    returns a subset of the stored shipments with their streamed updates, and the stored rows
+    of the touched shipments; it narrows to the rows it needs before asking for current values.
     """
-    log, ship_log = _event_log(cfg), shipment_log(cfg)
-    shipments, orders = tables["shipments"], tables["freight_orders"]
+    from haulwise.streaming.stateful import shipment_state_updates
+
+    ship_log = shipment_log(cfg)
+    shipments = tables["shipments"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-        touched = batch.select("shipment_id").distinct()
-        ev = log.read(spark, touched)
-        res = shp.apply_shipment_events(ev, shipments, orders).result
-        ship_log.upsert(res.select("shipment_id", *SHIPMENT_STATE_COLS), batch_id)
-        touched_rows = shipments.join(touched, "shipment_id", "left_semi")
+        ship_log.upsert(batch.select("shipment_id", *SHIPMENT_STATE_COLS), batch_id)
+        touched_rows = shipments.join(batch.select("shipment_id"), "shipment_id", "left_semi")
         after(lambda subset: current_shipments(spark, subset, ship_log), touched_rows, batch_id)
 
-    return _start(read_feed(spark, cfg, SHIPMENT_EVENTS), cfg, handle, name, logs=(log, ship_log, out))
+    return _start(shipment_state_updates(spark, tables, cfg), cfg, handle, name, mode="update",
+                  logs=(ship_log, out))
 
 
 REPORT = T.StructType([

@@ -83,3 +83,72 @@ def stream_order_status(spark: SparkSession, tables: Tables, cfg: StreamConfig)
 
 def order_status_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     return order_status_log(cfg).read(spark)
+
+
+# ----------------------------------------------------------------------------- shipments
+
+SHIPMENT_OUTPUT = ("shipment_id long, status string, start_time timestamp_ntz, actual_pickup_time timestamp_ntz, "
+                   "actual_delivery_time timestamp_ntz, end_time timestamp_ntz, miles_logged int")
+_STORED = ("s_status", "s_start", "s_pickup", "s_delivery", "s_end", "s_miles")
+
+
+def _us(value) -> int | None:
+    return None if value is None or pd.isna(value) else int(pd.Timestamp(value).value // 1000)
+
+
+def _ts(us: int | None):
+    return pd.NaT if us is None else pd.Timestamp(us, unit="us")
+
+
+def shipment_fields(stored: dict, events: list[list]) -> dict:
+    """A shipment's fields after its events, each [event_id, event_time in microseconds,
+    status, miles]: status of the last event; pickup, delivery and end times of the last
+    matching event (end: Delivered or Failed); start time as stored, else the first InTransit;
+    miles of the last event that reports them, else as stored."""
+    evs = sorted(events, key=lambda e: (e[1], e[0]))
+    times = lambda *sts: [e[1] for e in evs if e[2] in sts]
+    miles = [e[3] for e in evs if e[3] is not None]
+    return {
+        "status": evs[-1][2],
+        "start_time": stored["s_start"] if stored["s_start"] is not None else min(times("InTransit"), default=None),
+        "actual_pickup_time": max(times("PickedUp"), default=stored["s_pickup"]),
+        "actual_delivery_time": max(times("Delivered"), default=stored["s_delivery"]),
+        "end_time": max(times("Delivered", "Failed"), default=stored["s_end"]),
+        "miles_logged": miles[-1] if miles else stored["s_miles"],
+    }
+
+
+def _update_shipment(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    saved = json.loads(state.get[0]) if state.exists else {"stored": None, "events": []}
+    seen = {e[0] for e in saved["events"]}
+    for pdf in batches:
+        for r in pdf.itertuples(index=False):
+            if saved["stored"] is None:
+                saved["stored"] = {"s_status": r.s_status, "s_start": _us(r.s_start), "s_pickup": _us(r.s_pickup),
+                                   "s_delivery": _us(r.s_delivery), "s_end": _us(r.s_end),
+                                   "s_miles": None if pd.isna(r.s_miles) else int(r.s_miles)}
+            if int(r.event_id) in seen:
+                continue
+            seen.add(int(r.event_id))
+            saved["events"].append([int(r.event_id), _us(r.event_time), r.ev_status,
+                                    None if pd.isna(r.miles_logged) else int(r.miles_logged)])
+    state.update((json.dumps(saved),))
+    f = shipment_fields(saved["stored"], saved["events"])
+    yield pd.DataFrame({
+        "shipment_id": [int(key[0])], "status": [f["status"]],
+        "start_time": [_ts(f["start_time"])], "actual_pickup_time": [_ts(f["actual_pickup_time"])],
+        "actual_delivery_time": [_ts(f["actual_delivery_time"])], "end_time": [_ts(f["end_time"])],
+        "miles_logged": pd.array([f["miles_logged"]], dtype="Int32")})
+
+
+def shipment_state_updates(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
+    """Streaming frame of updated shipment fields, one row per shipment touched by a batch."""
+    s = tables["shipments"].select(
+        "shipment_id", F.col("status").alias("s_status"), F.col("start_time").alias("s_start"),
+        F.col("actual_pickup_time").alias("s_pickup"), F.col("actual_delivery_time").alias("s_delivery"),
+        F.col("end_time").alias("s_end"), F.col("miles_logged").alias("s_miles"))
+    events = (read_feed(spark, cfg, SHIPMENT_EVENTS).join(s, "shipment_id")
+              .select("shipment_id", "event_id", "event_time", "miles_logged",
+                      event_status(F.col("kind"), F.col("new_status")).alias("ev_status"), *_STORED))
+    return events.groupBy("shipment_id").applyInPandasWithState(
+        _update_shipment, SHIPMENT_OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
