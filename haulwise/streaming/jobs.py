@@ -140,23 +140,25 @@ def invoice_log(cfg: StreamConfig) -> KeyedLog:
 def stream_invoice_on_delivery(spark: SparkSession, tables: Tables, cfg: StreamConfig,
                                payment_terms: int = 30) -> StreamingQuery:
     """Invoice each order exactly once, the first time its latest status change is into
-    Delivered as its events arrive (see ``first_delivery_by_arrival``)."""
-    log, out = _event_log(cfg), invoice_log(cfg)
-    shipments, orders, invoices = tables["shipments"], tables["freight_orders"], tables["invoices"]
+    Delivered as its events arrive. The per-order event state lives in the state store
+    (``stateful.order_deliveries``); each micro-batch prices and invoices the orders it
+    reports that have no invoice yet."""
+    from haulwise.streaming.stateful import order_deliveries
+
+    out = invoice_log(cfg)
+    orders, invoices = tables["freight_orders"], tables["invoices"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-        ev, _ = shp.known_events(_touched_order_events(spark, log, batch, shipments), shipments)
-        first = shp.first_delivery_by_arrival(ev).withColumnRenamed("delivered_at", "_delivered_at")
         done_before = out.read_all(spark).filter(F.col("_batch") < batch_id).select("order_id")
         sel = (orders.join(invoices.select("order_id"), "order_id", "left_anti")
                .join(done_before, "order_id", "left_anti")
-               .join(first, "order_id"))
+               .join(batch.withColumnRenamed("delivered_at", "_delivered_at"), "order_id"))
         rows = billing.invoice_rows(sel, tables["accounts"], tables["rate_rules"],
                                     at=F.col("_delivered_at"), payment_terms=payment_terms)
         out.upsert(rows.select(*[f.name for f in STREAM_INVOICE.fields]), batch_id)
 
-    return _start(read_feed(spark, cfg, SHIPMENT_EVENTS), cfg, handle, "invoice_on_delivery", logs=(log, out))
+    return _start(order_deliveries(spark, tables, cfg), cfg, handle, "invoice_on_delivery", mode="update",
+                  logs=(out,))
 
 
 def invoice_on_delivery_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:

@@ -30,22 +30,27 @@ STATE = "events string"
 CASCADED = frozenset(codes.CASCADED_STATUSES)
 
 
-def latest_change(events: list[list]) -> list | None:
-    """The latest event, by (event_time, event_id), that changed its shipment's status into a
-    status the order takes over. Each event is [event_id, shipment_id, event_time in
-    microseconds, status, stored status of the shipment]."""
+def status_changes(events: list[list]) -> list[list]:
+    """Events that changed their shipment's status into a status the order takes over, each
+    shipment in (event_time, event_id) order from its stored status. Each event is
+    [event_id, shipment_id, event_time in microseconds, status, stored status]."""
     by_ship: dict[int, list[list]] = {}
     for e in events:
         by_ship.setdefault(e[1], []).append(e)
-    best = None
+    out = []
     for evs in by_ship.values():
         evs.sort(key=lambda e: (e[2], e[0]))
         prev = evs[0][4]
         for e in evs:
-            if e[3] in CASCADED and e[3] != prev and (best is None or (e[2], e[0]) > (best[2], best[0])):
-                best = e
+            if e[3] in CASCADED and e[3] != prev:
+                out.append(e)
             prev = e[3]
-    return best
+    return out
+
+
+def latest_change(events: list[list]) -> list | None:
+    """The latest status change by (event_time, event_id), or None."""
+    return max(status_changes(events), key=lambda e: (e[2], e[0]), default=None)
 
 
 def _update_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -152,3 +157,44 @@ def shipment_state_updates(spark: SparkSession, tables: Tables, cfg: StreamConfi
                       event_status(F.col("kind"), F.col("new_status")).alias("ev_status"), *_STORED))
     return events.groupBy("shipment_id").applyInPandasWithState(
         _update_shipment, SHIPMENT_OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+
+# ----------------------------------------------------------------------------- deliveries
+
+DELIVERY_OUTPUT = "order_id long, delivered_at timestamp_ntz"
+
+
+def _update_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    saved = json.loads(state.get[0]) if state.exists else {"done": False, "events": []}
+    if saved["done"]:
+        return
+    seen = {e[0] for e in saved["events"]}
+    new = pd.concat(list(batches)).sort_values(["received_at", "event_id"])
+    for r in new.itertuples(index=False):
+        if int(r.event_id) in seen:
+            continue
+        seen.add(int(r.event_id))
+        saved["events"].append([int(r.event_id), int(r.shipment_id), _us(r.event_time), r.ev_status,
+                                r.stored_status])
+        changes = status_changes(saved["events"])
+        latest = max(changes, key=lambda e: (e[2], e[0]), default=None)
+        if latest is not None and latest[3] == "Delivered":
+            saved = {"done": True, "events": []}
+            state.update((json.dumps(saved),))
+            first = min(e[2] for e in changes if e[3] == "Delivered")
+            yield pd.DataFrame({"order_id": [int(key[0])], "delivered_at": [_ts(first)]})
+            return
+    state.update((json.dumps(saved),))
+
+
+def order_deliveries(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
+    """Streaming frame with one row per order, emitted once: the first arrival after which
+    its latest status change is into Delivered, and the first Delivered change time then.
+    Events of one order are taken in arrival order (received_at, event_id)."""
+    ships = tables["shipments"].select("shipment_id", "order_id", F.col("status").alias("stored_status"))
+    events = (read_feed(spark, cfg, SHIPMENT_EVENTS).join(ships, "shipment_id")
+              .select("order_id", "shipment_id", "event_id", "event_time", "received_at",
+                      event_status(F.col("kind"), F.col("new_status")).alias("ev_status"), "stored_status"))
+    return events.groupBy("order_id").applyInPandasWithState(
+        _update_delivery, DELIVERY_OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
