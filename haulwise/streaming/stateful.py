@@ -11,9 +11,11 @@ micro-batch are touched, and the state is restored from the checkpoint after a r
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,10 @@ from haulwise.sources.schemas import SHIPMENT_EVENTS
 from haulwise.sources.tables import Tables
 from haulwise.streaming.jobs import StreamConfig, _start, order_status_log, read_feed
 
+# The state functions below run in Python workers. Shipping this module by value lets them
+# run where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT = "order_id long, status string, last_event_id long, last_event_time timestamp_ntz"
 STATE = "events string"
 CASCADED = frozenset(codes.CASCADED_STATUSES)
