@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from haulwise.functions import codes
 from haulwise.operators import billing, reports, shipments as shp
-from haulwise.sources.schemas import GPS_PINGS, PAYMENTS, SHIPMENT_EVENTS
+from haulwise.sources.schemas import GPS_PINGS, SHIPMENT_EVENTS
 from haulwise.sources.tables import Tables
 from haulwise.streaming.state import EventLog, KeyedLog
 
@@ -176,27 +175,17 @@ def balance_log(cfg: StreamConfig) -> KeyedLog:
 
 
 def stream_customer_balances(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> StreamingQuery:
-    """Recompute touched accounts' balances as payments stream in."""
-    receipts = EventLog(cfg.log("receipts"), PAYMENTS, "payment_id")
+    """Recompute touched accounts' balances as payments stream in; the receipts of each
+    account's invoices live in the state store (``stateful.account_balance_updates``)."""
+    from haulwise.streaming.stateful import account_balance_updates
+
     out = balance_log(cfg)
-    invoices = tables["invoices"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        receipts.write(batch, batch_id)
-        accounts = (invoices.join(batch.select("invoice_id").distinct(), "invoice_id", "left_semi")
-                    .select("account_id").distinct())
-        inv = invoices.join(accounts, "account_id", "left_semi")
-        rec = receipts.read(spark, inv.select("invoice_id"))
-        applied = billing.apply_payments(rec, inv).tables["invoices"]
-        bal = billing.account_balances(applied)
-        rows = (accounts.join(bal, "account_id", "left")
-                .select("account_id", F.coalesce(F.col("_open"), F.lit(0)).cast("decimal(19,4)").alias("balance")))
-        accepted_on = inv.filter(~codes.is_void(F.col("status"))).select("invoice_id", "account_id")
-        touched = (accepted_on.join(billing.receipts(batch).select("invoice_id"), "invoice_id", "left_semi")
-                   .select("account_id").distinct())
-        out.upsert(rows.join(touched, "account_id", "left_semi"), batch_id)
-
-    return _start(read_feed(spark, cfg, PAYMENTS), cfg, handle, "customer_balances", logs=(receipts, out))
+        out.upsert(batch, batch_id)
+
+    return _start(account_balance_updates(spark, tables, cfg), cfg, handle, "customer_balances", mode="update",
+                  logs=(out,))
 
 
 def customer_balances_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from haulwise.functions import codes
 from haulwise.operators.shipments import event_status
-from haulwise.sources.schemas import SHIPMENT_EVENTS
+from haulwise.sources.schemas import PAYMENTS, SHIPMENT_EVENTS
 from haulwise.sources.tables import Tables
 from haulwise.streaming.jobs import StreamConfig, _start, order_status_log, read_feed
 
@@ -204,3 +205,65 @@ def order_deliveries(spark: SparkSession, tables: Tables, cfg: StreamConfig) ->
                       event_status(F.col("kind"), F.col("new_status")).alias("ev_status"), "stored_status"))
     return events.groupBy("order_id").applyInPandasWithState(
         _update_delivery, DELIVERY_OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+# ----------------------------------------------------------------------------- balances
+
+BALANCE_OUTPUT = "account_id long, balance decimal(19,4)"
+
+
+def _open_share(total: Decimal, paid: Decimal, status: str) -> Decimal:
+    return total - paid if str(status).strip().lower() not in ("paid", "void") else Decimal(0)
+
+
+def invoice_after(inv: dict) -> tuple[Decimal, str]:
+    """Paid amount and status of an invoice after its receipts, in (payment_date, payment_id)
+    order: Paid when paid >= total, PartialPaid when paid > 0, otherwise unchanged."""
+    total, paid, status = Decimal(inv["total"]), Decimal(inv["paid0"]), inv["status0"]
+    for _, _, amount in sorted(inv["receipts"]):
+        paid += Decimal(amount)
+        if paid >= total:
+            status = "Paid"
+        elif paid > 0:
+            status = "PartialPaid"
+    return paid, status
+
+
+def _update_balance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    saved = json.loads(state.get[0]) if state.exists else {"base": None, "inv": {}}
+    for pdf in batches:
+        for r in pdf.itertuples(index=False):
+            if saved["base"] is None:
+                saved["base"] = str(r.base_open)
+            if str(r.status).strip().lower() == "void":
+                continue
+            inv = saved["inv"].setdefault(str(int(r.invoice_id)), {
+                "total": str(r.total_amount), "paid0": str(r.paid_amount), "status0": r.status, "receipts": []})
+            if any(p[1] == int(r.payment_id) for p in inv["receipts"]):
+                continue
+            inv["receipts"].append([_us(r.payment_date), int(r.payment_id), str(r.amount)])
+    state.update((json.dumps(saved),))
+    if not saved["inv"]:
+        return
+    balance = Decimal(saved["base"])
+    for inv in saved["inv"].values():
+        paid, status = invoice_after(inv)
+        balance += _open_share(Decimal(inv["total"]), paid, status)
+        balance -= _open_share(Decimal(inv["total"]), Decimal(inv["paid0"]), inv["status0"])
+    yield pd.DataFrame({"account_id": [int(key[0])], "balance": [balance.quantize(Decimal("0.0001"))]})
+
+
+def account_balance_updates(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
+    """Streaming frame of recomputed balances of the accounts whose invoices receive receipts."""
+    from haulwise.operators.billing import account_balances
+
+    invoices = tables["invoices"]
+    base = account_balances(invoices).select("account_id", F.col("_open").cast("decimal(19,4)").alias("base_open"))
+    inv = invoices.select("invoice_id", "account_id", "total_amount", "paid_amount", "status")
+    receipts = (read_feed(spark, cfg, PAYMENTS).join(inv, "invoice_id")
+                .join(base, "account_id", "left")
+                .select("account_id", "invoice_id", "payment_id", "payment_date", "amount", "total_amount",
+                        "paid_amount", "status",
+                        F.coalesce(F.col("base_open"), F.lit(0).cast("decimal(19,4)")).alias("base_open")))
+    return receipts.groupBy("account_id").applyInPandasWithState(
+        _update_balance, BALANCE_OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
