@@ -174,18 +174,40 @@ def balance_log(cfg: StreamConfig) -> KeyedLog:
     return KeyedLog(cfg.log("balances"), BALANCE, ["account_id"])
 
 
+SHARE = T.StructType([T.StructField("invoice_id", T.LongType()), T.StructField("account_id", T.LongType()),
+                     T.StructField("delta", T.DecimalType(19, 4))])
+
+
+def share_log(cfg: StreamConfig) -> KeyedLog:
+    return KeyedLog(cfg.log("invoice_shares"), SHARE, ["invoice_id"])
+
+
 def stream_customer_balances(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> StreamingQuery:
-    """Recompute touched accounts' balances as payments stream in; the receipts of each
-    account's invoices live in the state store (``stateful.account_balance_updates``)."""
-    from haulwise.streaming.stateful import account_balance_updates
+    """Recompute touched accounts' balances as payments stream in.
 
-    out = balance_log(cfg)
+    Each invoice's receipts live in the state store (``stateful.invoice_share_updates``),
+    which yields the change of the invoice's open share; per micro-batch the changes are
+    upserted by invoice, and each touched account's balance is its stored open balance plus
+    the changes of all its invoices, summed with a partial aggregate, so one very large
+    account is not gathered into one task or one state entry.
+    """
+    from haulwise.streaming.stateful import invoice_share_updates
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out.upsert(batch, batch_id)
+    out, shares = balance_log(cfg), share_log(cfg)
+    base = billing.account_balances(tables["invoices"])
 
-    return _start(account_balance_updates(spark, tables, cfg), cfg, handle, "customer_balances", mode="update",
-                  logs=(out,))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        shares.upsert(batch.select("invoice_id", "account_id", "delta"), batch_id)
+        touched = batch.select("account_id").distinct()
+        deltas = (shares.read(spark).join(touched, "account_id", "left_semi")
+                  .groupBy("account_id").agg(F.sum("delta").alias("_d")))
+        rows = (deltas.join(base, "account_id", "left")
+                .select("account_id", (F.coalesce(F.col("_open"), F.lit(0)) + F.col("_d"))
+                        .cast("decimal(19,4)").alias("balance")))
+        out.upsert(rows, batch_id)
+
+    return _start(invoice_share_updates(spark, tables, cfg), cfg, handle, "customer_balances", mode="update",
+                  logs=(out, shares))
 
 
 def customer_balances_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:

@@ -209,7 +209,7 @@ def order_deliveries(spark: SparkSession, tables: Tables, cfg: StreamConfig) ->
 
 # ----------------------------------------------------------------------------- balances
 
-BALANCE_OUTPUT = "account_id long, balance decimal(19,4)"
+SHARE_OUTPUT = "invoice_id long, account_id long, delta decimal(19,4)"
 
 
 def _open_share(total: Decimal, paid: Decimal, status: str) -> Decimal:
@@ -229,41 +229,36 @@ def invoice_after(inv: dict) -> tuple[Decimal, str]:
     return paid, status
 
 
-def _update_balance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    saved = json.loads(state.get[0]) if state.exists else {"base": None, "inv": {}}
+def _update_invoice(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    inv = json.loads(state.get[0]) if state.exists else None
     for pdf in batches:
         for r in pdf.itertuples(index=False):
-            if saved["base"] is None:
-                saved["base"] = str(r.base_open)
             if str(r.status).strip().lower() == "void":
-                continue
-            inv = saved["inv"].setdefault(str(int(r.invoice_id)), {
-                "total": str(r.total_amount), "paid0": str(r.paid_amount), "status0": r.status, "receipts": []})
+                return
+            if inv is None:
+                inv = {"account": int(r.account_id), "total": str(r.total_amount), "paid0": str(r.paid_amount),
+                       "status0": r.status, "receipts": []}
             if any(p[1] == int(r.payment_id) for p in inv["receipts"]):
                 continue
             inv["receipts"].append([_us(r.payment_date), int(r.payment_id), str(r.amount)])
-    state.update((json.dumps(saved),))
-    if not saved["inv"]:
+    if inv is None:
         return
-    balance = Decimal(saved["base"])
-    for inv in saved["inv"].values():
-        paid, status = invoice_after(inv)
-        balance += _open_share(Decimal(inv["total"]), paid, status)
-        balance -= _open_share(Decimal(inv["total"]), Decimal(inv["paid0"]), inv["status0"])
-    yield pd.DataFrame({"account_id": [int(key[0])], "balance": [balance.quantize(Decimal("0.0001"))]})
-
-
-def account_balance_updates(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
-    """Streaming frame of recomputed balances of the accounts whose invoices receive receipts."""
-    from haulwise.operators.billing import account_balances
-
-    invoices = tables["invoices"]
-    base = account_balances(invoices).select("account_id", F.col("_open").cast("decimal(19,4)").alias("base_open"))
-    inv = invoices.select("invoice_id", "account_id", "total_amount", "paid_amount", "status")
+    state.update((json.dumps(inv),))
+    paid, status = invoice_after(inv)
+    total = Decimal(inv["total"])
+    delta = _open_share(total, paid, status) - _open_share(total, Decimal(inv["paid0"]), inv["status0"])
+    yield pd.DataFrame({"invoice_id": [int(key[0])], "account_id": [inv["account"]],
+                        "delta": [delta.quantize(Decimal("0.0001"))]})
+
+
+def invoice_share_updates(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
+    """Streaming frame: for each invoice receiving receipts, the change of its open share
+    (total - paid while open) from the stored invoice. Receipts of Void invoices are rejected
+    and receipts of unknown invoices dropped; each invoice's receipts live in the state store,
+    one entry per invoice."""
+    inv = tables["invoices"].select("invoice_id", "account_id", "total_amount", "paid_amount", "status")
     receipts = (read_feed(spark, cfg, PAYMENTS).join(inv, "invoice_id")
-                .join(base, "account_id", "left")
-                .select("account_id", "invoice_id", "payment_id", "payment_date", "amount", "total_amount",
-                        "paid_amount", "status",
-                        F.coalesce(F.col("base_open"), F.lit(0).cast("decimal(19,4)")).alias("base_open")))
-    return receipts.groupBy("account_id").applyInPandasWithState(
-        _update_balance, BALANCE_OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
+                .select("invoice_id", "account_id", "payment_id", "payment_date", "amount", "total_amount",
+                        "paid_amount", "status"))
+    return receipts.groupBy("invoice_id").applyInPandasWithState(
+        _update_invoice, SHARE_OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
