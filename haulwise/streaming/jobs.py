@@ -1,17 +1,21 @@
 """Streaming jobs over the shipment-event, payment and GPS feeds.
 
 Each job reads its feed as a file stream (a landing folder of Parquet files) and keeps one or
-more derived tables current. Micro-batches are handled with ``foreachBatch``:
-
-1. the batch's events are appended to an event log (``BatchLog``), written per batch id, so
-   a batch re-run after a restart rewrites the same files;
-2. the keys the batch touches (shipments, orders, accounts, days, drivers) are recomputed
-   from *all* their logged events with the same operators as the batch jobs, so late and
-   repeated events give the same answer as a batch run over the whole feed;
-3. the recomputed rows are upserted into a keyed log (``KeyedLog``).
-
-The driver-location job needs no event log: it is a streaming aggregate (one state row per
-driver, kept in the checkpoint's state store) whose updated rows are upserted.
+more derived tables current:
+
+1. per-key event state lives in Structured Streaming's state store (``stateful``): each
+   order, shipment or invoice keeps its events once per id, and late events are placed by
+   event time, so a micro-batch touches only the keys it carries;
+2. the stateful step yields the updated rows of those keys; ``foreachBatch`` refreshes what
+   depends on them (daily report rows, driver rows, board rows, account balances) with the
+   same operators as the batch jobs;
+3. results are upserted into keyed logs (``KeyedLog``) written per batch id, so a batch re-run
+   after a restart rewrites the same files.
+
+The driver-location job is a plain streaming aggregate (one state row per driver). The
+log-only variant of the order-status stream (``stream_order_status`` here, events logged per
+batch and touched orders recomputed from the log) needs no Python workers; the registered
+query uses the state-store variant in ``stateful``.
 
 The final tables are read with ``*_result`` functions; untouched keys keep their values from
 the stored tables.
