@@ -30,6 +30,10 @@ def assign_ids(df: DataFrame, order_col: str, id_col: str, start: Column | int,
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     bounds = sorted(set(df.approxQuantile(order_col, [i / n for i in range(1, n)], 0.01)))
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if not bounds:
+        # No key at all (an empty input): plain numbering, nothing to spread.
+        return df.withColumn(id_col, (start_col + F.row_number().over(Window.orderBy(order_col))).cast("bigint"))
     keyed = df.withColumn("_bucket", _bucket(F.col(order_col), bounds))
     local = keyed.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
@@ -38,7 +42,6 @@ def assign_ids(df: DataFrame, order_col: str, id_col: str, start: Column | int,
         "_offset",
         F.coalesce(F.sum("_size").over(Window.orderBy("_bucket")
                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (local.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
             .withColumn(id_col, (start_col + F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_bucket", "_local", "_offset"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from haulwise.functions import codes
 from haulwise.functions.money import MONEY_TYPE
+from haulwise.functions.rows import side_by_side
 from haulwise.functions.timecalc import parse_date, parse_ts, ts
 from haulwise.operators.billing import Outcome, bill_orders
 from haulwise.operators.pricing import price
@@ -26,10 +27,6 @@ ARCHIVE_COLUMNS = ("order_id", "account_id", "order_date", "required_date", "shi
                    "estimated_miles", "total_cost", "is_billed")
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(1))
-
-
 def end_of_day(orders: DataFrame, invoices: DataFrame, drivers: DataFrame, shipments: DataFrame,
                accounts: DataFrame, rate_rules: DataFrame, run_date: str | dt.date = "2025-01-01",
                dry_run: bool = False, force_rerun: bool = False,
@@ -77,15 +74,15 @@ def end_of_day(orders: DataFrame, invoices: DataFrame, drivers: DataFrame, shipm
         "status", F.when(F.col("_reset"), F.lit("Available")).otherwise(F.col("status")))
 
     stale_cut = ts(midnight - dt.timedelta(hours=48))
-    counts = (_one_row(billed.result.agg(F.count(F.lit(1)).alias("billed")))
-              .join(_one_row(inv1.agg(F.count(F.when(overdue_cond, 1)).alias("overdue"))), "_k")
-              .join(_one_row(new_drivers.agg(F.count(F.when(F.col("_reset"), 1)).alias("drivers_reset"))), "_k")
-              .join(_one_row(orders.agg(F.count(F.when((F.col("status") == "Pending")
-                                                       & (F.col("order_date") < stale_cut), 1))
-                                        .alias("stale_orders"))), "_k"))
-    row = _one_row(header).join(counts, "_k").select(
-        "run_date", "skipped", "dry_run", *[F.col(c).cast("bigint") for c in
-                                            ("billed", "overdue", "drivers_reset", "stale_orders")])
+    counts = side_by_side(
+        billed.result.agg(F.count(F.lit(1)).alias("billed")),
+        inv1.agg(F.count(F.when(overdue_cond, 1)).alias("overdue")),
+        new_drivers.agg(F.count(F.when(F.col("_reset"), 1)).alias("drivers_reset")),
+        orders.agg(F.count(F.when((F.col("status") == "Pending") & (F.col("order_date") < stale_cut), 1))
+                   .alias("stale_orders")))
+    row = counts.select(
+        F.lit(day).alias("run_date"), F.lit(skipped).alias("skipped"), F.lit(dry_run).alias("dry_run"),
+        *[F.col(c).cast("bigint") for c in ("billed", "overdue", "drivers_reset", "stale_orders")])
     tables = {} if dry_run else {
         "freight_orders": billed.tables["freight_orders"], "invoices": new_invoices,
         "accounts": billed.tables["accounts"], "drivers": new_drivers.select(*drivers.columns)}
@@ -153,10 +150,10 @@ def cleanup_inconsistencies(lines: DataFrame, orders: DataFrame, drivers: DataFr
             .select("vehicle_id").distinct().withColumn("_used", F.lit(True)))
     v = vehicles.join(used, "vehicle_id", "left")
     idle = (F.col("status") == "InUse") & F.col("_used").isNull()
-    row = (_one_row(orphans.agg(F.count(F.lit(1)).alias("orphan_lines")))
-           .join(_one_row(drivers.agg(F.count(F.when(term, 1)).alias("drivers_terminated"))), "_k")
-           .join(_one_row(v.agg(F.count(F.when(idle, 1)).alias("vehicles_freed"))), "_k")
-           .select(*[F.col(c).cast("bigint") for c in ("orphan_lines", "drivers_terminated", "vehicles_freed")]))
+    row = side_by_side(orphans.agg(F.count(F.lit(1)).alias("orphan_lines")),
+                       drivers.agg(F.count(F.when(term, 1)).alias("drivers_terminated")),
+                       v.agg(F.count(F.when(idle, 1)).alias("vehicles_freed"))) \
+        .select(*[F.col(c).cast("bigint") for c in ("orphan_lines", "drivers_terminated", "vehicles_freed")])
     if dry_run:
         return Outcome(row, {})
     new_lines = lines.join(orders.select("order_id"), "order_id", "left_semi")

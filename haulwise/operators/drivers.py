@@ -24,16 +24,16 @@ def available_drivers(drivers: DataFrame, vehicles: DataFrame, shipments: DataFr
     d = drivers.filter((F.col("status") == "Available") & F.col("terminated_date").isNull())
     if home_base is not None:
         d = d.filter(F.col("home_base") == home_base)
-    free_vehicles = (vehicles.filter(F.col("status") == "Available")
-                     .agg(F.count(F.lit(1)).alias("available_vehicles")).withColumn("_k", F.lit(1)))
+    # One fleet-wide figure, the same on every row: computed once and added as a constant.
+    free_vehicles = vehicles.filter(F.col("status") == "Available").count()
     recent = (shipments.filter((F.col("status") == "Delivered")
                                & (F.col("actual_delivery_time") >= add_days(at, -7)))
               .groupBy("driver_id").agg(F.count(F.lit(1)).alias("deliveries_7d")))
     expiring = F.coalesce(F.col("license_expiry_date") < F.timestamp_add("MONTH", F.lit(1), at), F.lit(False))
-    return (d.withColumn("_k", F.lit(1)).join(F.broadcast(free_vehicles), "_k")
-            .join(recent, "driver_id", "left")
+    return (d.join(recent, "driver_id", "left")
             .select("driver_id", "first_name", "last_name", "home_base", "license_expiry_date",
-                    expiring.alias("license_expiring"), "available_vehicles",
+                    expiring.alias("license_expiring"),
+                    F.lit(free_vehicles).cast("bigint").alias("available_vehicles"),
                     F.coalesce(F.col("deliveries_7d"), F.lit(0)).cast("bigint").alias("deliveries_7d"))
             .orderBy("last_name", "first_name", "driver_id"))
 

@@ -183,9 +183,13 @@ def settings_lookup(settings: DataFrame | None) -> DataFrame:
                                   "setting_key string, value_type string, default_value string")
     if settings is None:
         settings = spark.createDataFrame([], "setting_key string, setting_value string")
-    stored = (settings.groupBy(F.trim(F.col("setting_key")).alias("setting_key"))
-              .agg(F.max_by("setting_value", "setting_value").alias("setting_value")))
-    j = known.join(stored, "setting_key", "left")
+    stored = settings.select(F.trim(F.col("setting_key")).alias("setting_key"), "setting_value")
+    # Stack the known keys and the stored values and fold them per key (no join needed).
+    j = (known.unionByName(stored, allowMissingColumns=True)
+         .groupBy("setting_key")
+         .agg(F.max("value_type").alias("value_type"), F.max("default_value").alias("default_value"),
+              F.max("setting_value").alias("setting_value"))
+         .filter(F.col("value_type").isNotNull()))
     typed = (F.when(F.col("value_type") == "int", F.expr("try_cast(trim(setting_value) AS INT)").cast("string"))
              .when(F.col("value_type").startswith("decimal"),
                    F.expr("try_cast(trim(setting_value) AS DECIMAL(5,4))").cast("string"))
