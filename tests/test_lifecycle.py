@@ -199,3 +199,64 @@ def test_payment_reference_dedupe_option(spark):
               apply_payments(payments, invoices, dedupe_references=True).result.collect()}
     assert plain == {1: True, 2: True}
     assert strict == {1: None, 2: "repeated_reference"}
+
+
+def test_credit_check_boundary(spark):
+    # Limit 5000, weight 100, no miles: estimate 100 x 0.5 + 50 x 0.75 = 87.50.
+    accounts = frame(spark, "accounts", [
+        dict(account_id=1, customer_type="R", credit_limit=5000, current_balance="4912.50", is_active=True),
+        dict(account_id=2, customer_type="R", credit_limit=5000, current_balance="4912.51", is_active=True),
+        dict(account_id=3, customer_type=" c", credit_limit=5000, current_balance="9999.00", is_active=True),
+        dict(account_id=4, customer_type="G", credit_limit=5000, current_balance="9999.00", is_active=True),
+        dict(account_id=5, customer_type="R", credit_limit=5000, current_balance=0, is_active=False)])
+    form = dict(pickup_address="1 Dock Rd", delivery_address="2 Yard Ln", weight=" 100 ", miles="",
+                required_date="1/31/2025")
+    reqs = frame(spark, "order_requests", [
+        dict(request_id=i, requested_at=T0, action="create", form={**form, "account_id": i}) for i in range(1, 6)])
+    parsed = order_desk.credit_check(order_desk.parse_order_form(reqs), accounts)
+    got = {r.request_id: r.reason for r in parsed.collect()}
+    assert got == {1: None, 2: "over_credit", 3: None, 4: None, 5: "unknown_account"}
+
+
+def test_shipment_miles_replace_and_add(spark):
+    from haulwise.operators import shipments
+    ships = frame(spark, "shipments", [dict(shipment_id=1, order_id=1, driver_id=1, vehicle_id=1,
+                                            assigned_date=T0, status="Assigned", miles_logged=5)])
+    orders = _orders(spark, [dict(order_id=1, status="Assigned")])
+    drivers = frame(spark, "drivers", [dict(driver_id=1, first_name="A", last_name="B", status="OnRoute",
+                                            total_miles_driven=100)])
+    vehicles = frame(spark, "vehicles", [dict(vehicle_id=1, license_plate="P1", status="InUse", current_mileage=1000)])
+    events = frame(spark, "shipment_events", [
+        dict(event_id=1, shipment_id=1, event_time="2025-01-02 10:00:00", received_at="2025-01-02 10:01:00",
+             kind="Status", new_status="PickedUp", miles_logged=10),
+        dict(event_id=2, shipment_id=1, event_time="2025-01-02 12:00:00", received_at="2025-01-02 12:01:00",
+             kind="Complete", new_status="Delivered", miles_logged=25),
+        dict(event_id=2, shipment_id=1, event_time="2025-01-02 12:00:00", received_at="2025-01-02 12:01:00",
+             kind="Complete", new_status="Delivered", miles_logged=25)])
+    out = shipments.apply_shipment_events(events, ships, orders, drivers, vehicles)
+    r = out.result.first()
+    assert (r.status, r.miles_logged, r.order_status) == ("Delivered", 25, "Delivered")
+    assert out.tables["drivers"].first().total_miles_driven == 135
+    assert out.tables["vehicles"].first().current_mileage == 1035
+    assert out.tables["drivers"].first().status == "Available"
+
+
+def test_second_close_is_refused_and_a_rerun_bills_nothing(spark):
+    from haulwise.operators import batch
+    accounts = frame(spark, "accounts", [dict(account_id=1, customer_type="R", current_balance=0)])
+    rules = frame(spark, "rate_rules", [])
+    orders = _orders(spark, [dict(order_id=1, status="Delivered", total_cost="50.00",
+                                  shipped_date="2024-12-30 10:00:00")])
+    invoices = frame(spark, "invoices", [])
+    drivers = frame(spark, "drivers", [dict(driver_id=1, first_name="A", last_name="B", status="OffDuty",
+                                            total_miles_driven=0)])
+    shipments = frame(spark, "shipments", [])
+    first = batch.end_of_day(orders, invoices, drivers, shipments, accounts, rules, run_date="2025-01-01")
+    assert tuple(first.result.first())[1:] == (False, False, 1, 0, 1, 0)
+    skipped = batch.end_of_day(orders, invoices, drivers, shipments, accounts, rules, run_date="2025-01-01",
+                               completed={"2025-01-01"})
+    assert skipped.result.first().skipped
+    t = first.tables
+    again = batch.end_of_day(t["freight_orders"], t["invoices"], t["drivers"], shipments, t["accounts"], rules,
+                             run_date="2025-01-01", force_rerun=True)
+    assert (again.result.first().billed, again.result.first().drivers_reset) == (0, 0)
