@@ -112,3 +112,25 @@ def test_schedule_days_and_reversed_range(spark):
     tue = rows[dt.date(2024, 12, 24)]
     assert (tue.day_status, tue.shipments, tue.shipment_ids) == ("Scheduled", 2, "3,5")
     assert drivers.driver_schedule(d, ships, "2024-12-24", "2024-12-21").count() == 0
+
+
+def test_approximate_accounts_error_bound(spark):
+    # Made-up invoices: March has 20,000 distinct accounts (estimated), April has 30 (exact).
+    from pyspark.sql import functions as F
+    big = (spark.range(0, 40_000).select(
+        (F.col("id") + 1).alias("invoice_id"), (F.col("id") % 20_000).alias("account_id"),
+        F.col("id").alias("order_id"), F.lit("2024-03-15 10:00:00").cast("timestamp_ntz").alias("invoice_date")))
+    small_month = (spark.range(0, 90).select(
+        (F.col("id") + 100_000).alias("invoice_id"), (F.col("id") % 30).alias("account_id"),
+        F.col("id").alias("order_id"), F.lit("2024-04-15 10:00:00").cast("timestamp_ntz").alias("invoice_date")))
+    inv = big.unionByName(small_month).select(
+        "invoice_id", "account_id", "order_id", "invoice_date",
+        F.lit(None).cast("timestamp_ntz").alias("due_date"), F.lit(10).cast("decimal(19,4)").alias("sub_total"),
+        F.lit(0).cast("decimal(19,4)").alias("tax_amount"), F.lit(0).cast("decimal(19,4)").alias("discount_amount"),
+        F.lit(10).cast("decimal(19,4)").alias("total_amount"), F.lit(0).cast("decimal(19,4)").alias("paid_amount"),
+        F.lit("Sent").alias("status"))
+    got = {(r.year, r.period): r for r in billing.revenue_report_approx(
+        inv, "2024-01-01 00:00:00", "2024-12-31 00:00:00").collect()}
+    assert abs(got[(2024, 3)].accounts - 20_000) <= 0.05 * 20_000
+    assert got[(2024, 3)].invoice_count == 40_000
+    assert got[(2024, 4)].accounts == 30
