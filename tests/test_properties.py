@@ -67,3 +67,20 @@ def test_archive_conserves_orders_and_second_run_is_empty(spark, sf_dir):
     assert live.count() + archive.count() == orders.count()
     second = batch.archive_orders(live, archive)
     assert second.result.count() == 0
+
+
+def test_invoicing_and_cleanup_reruns_change_nothing(spark, sf_dir):
+    from haulwise.operators import billing
+    from haulwise.sources.tables import load
+    t = load(spark, sf_dir)
+    first = billing.create_invoices(t["freight_orders"], t["invoices"], t["accounts"], t["rate_rules"])
+    assert first.result.count() > 0
+    again = billing.create_invoices(first.tables["freight_orders"], first.tables["invoices"],
+                                    first.tables["accounts"], t["rate_rules"])
+    assert again.result.count() == 0
+    clean = batch.cleanup_inconsistencies(t["order_lines"], t["freight_orders"], t["drivers"], t["vehicles"],
+                                          t["shipments"], dry_run=False)
+    c = clean.tables
+    second = batch.cleanup_inconsistencies(c["order_lines"], t["freight_orders"], c["drivers"], c["vehicles"],
+                                           t["shipments"], dry_run=False).result.first()
+    assert tuple(second) == (0, 0, 0)
