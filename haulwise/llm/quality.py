@@ -24,7 +24,8 @@ from haulwise.llm.words import _IS_SPACE, mix, slices, words
 ORDER = 4
 BITS = 6
 WINDOW = 8
-BAND = 6.0
+LOW_SPREADS = 6.0
+HIGH_BITS = 1.5
 
 # Symbols: 0 white space, 1-26 a-z, 27-52 A-Z, 53 digits, 54 . and , 55 other sentence marks,
 # 56 any other ASCII character, 57-63 all others by code point.
@@ -100,8 +101,8 @@ class Model:
             total = np.add.reduceat(counts, first) if len(first) else counts
             weight = np.add.reduceat(taken, first) / total if len(first) else taken
             own = np.searchsorted(contexts, keys >> BITS)
-            lower = self.find(keys & ((1 << BITS * (order - 1)) - 1)) if order > 1 else 1 / (1 << BITS)
-            self.levels.append((keys, (counts - taken) / total[own] + weight[own] * lower, contexts, weight))
+            lower = self.find((keys & ((1 << BITS * (order - 1)) - 1)).astype(np.uint32)) if order > 1 else 1 / (1 << BITS)
+            self.levels.append((keys.astype(np.uint32), (counts - taken) / total[own] + weight[own] * lower, contexts.astype(np.uint32), weight))
 
     def find(self, grams_: np.ndarray, order: int | None = None) -> np.ndarray:
         """The probability of the last symbol of each n-gram after those before it."""
@@ -115,10 +116,10 @@ class Model:
         out = probability[at]
         new = np.flatnonzero(keys[at] != grams_)
         if len(new):
-            context = grams_[new].astype(np.int64) >> BITS
+            context = grams_[new] >> np.uint32(BITS)
             at = np.searchsorted(contexts, context).clip(max=len(contexts) - 1)
             back = np.where(contexts[at] == context, weight[at], 1.0)
-            out[new] = back * self.find(grams_[new].astype(np.int64) & ((1 << BITS * (order - 1)) - 1), order - 1)
+            out[new] = back * self.find(grams_[new] & np.uint32((1 << BITS * (order - 1)) - 1), order - 1)
         return out
 
 
@@ -184,23 +185,28 @@ def scored(docs: DataFrame, models: dict[str, tuple[np.ndarray, np.ndarray]]) ->
         score, "doc_id long, lang string, bits double, " + ", ".join(f"{c} long" for c in STATS))
 
 
-def judged(docs: DataFrame, band: float = BAND) -> DataFrame:
+def judged(docs: DataFrame, low_spreads: float = LOW_SPREADS, high_bits: float = HIGH_BITS) -> DataFrame:
     """(doc_id, *STATS, bits, base_failed, kept) for documents (doc_id, text, lang).
 
     Base rules: under 20 words, or over 30 % of the words in repeated eight-word windows. The
-    band of a language is its median surprise, ``band`` times the distance to the quartile on
-    either side. Texts without a score pass the band. NULL texts have no words.
+    band of a language lies around the median surprise of its texts. Chance moves the mean of a
+    short text more than that of a long one, so the lower limit is ``low_spreads`` times the
+    usual spread for the text's length; the upper one is ``high_bits`` bits per character,
+    which leaves texts alone that quote another language. Texts without a score pass the band.
+    NULL texts have no words.
     """
     counts = count_grams(docs).toPandas()
     models = {lang: (own["gram"].to_numpy(), own["n"].to_numpy()) for lang, own in counts.groupby("lang")}
-    rows = saved(scored(docs, models), "text-scores")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    rows = rows.withColumn("base_failed", failed)
-    bands = rows.where(~F.col("base_failed")).groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 1000).alias("q")).select(
-        "lang", (F.col("q")[1] - band * (F.col("q")[1] - F.col("q")[0])).alias("_low"),
-        (F.col("q")[1] + band * (F.col("q")[2] - F.col("q")[1])).alias("_high"))
-    inside = F.coalesce(F.col("bits").between(F.col("_low"), F.col("_high")), F.lit(True))
-    return rows.join(F.broadcast(bands), "lang", "left").select("doc_id", *STATS, "bits", "base_failed", (~F.col("base_failed") & inside).alias("kept"))
+    rows = saved(scored(docs, models).withColumn("base_failed", failed), "text-scores")
+    passed = rows.where(~F.col("base_failed"))
+    middle = F.broadcast(passed.groupBy("lang").agg(F.percentile_approx("bits", 0.5, 1000).alias("_middle")))
+    drift = (F.col("bits") - F.col("_middle")) * F.sqrt("word_chars")
+    spread = passed.join(middle, "lang").groupBy("lang", "_middle").agg(F.percentile_approx(drift, [0.25, 0.75], 1000).alias("_q")).select(
+        "lang", "_middle", ((F.col("_q")[1] - F.col("_q")[0]) / 1.35).alias("_spread"))
+    inside = (drift >= -low_spreads * F.col("_spread")) & (F.col("bits") <= F.col("_middle") + high_bits)
+    return rows.join(F.broadcast(spread), "lang", "left").select(
+        "doc_id", *STATS, "bits", "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
