@@ -54,11 +54,18 @@ class Words:
     end: np.ndarray
     data: np.ndarray
     begin: np.ndarray
+    total: np.ndarray
 
     def owner(self) -> np.ndarray:
         """For each word, the number of its text in the slice."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def beginnings(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """(owner, hash of the first ``size`` bytes) of the words that have so many."""
+        long = np.flatnonzero(self.end - self.start >= size)
+        at = self.start[long]
+        return self.owner()[long], mix((self.total[at + size] - self.total[at]) * powers(len(self.total), inverse=True)[at] + np.uint64(size))
+
 
 def words(texts: list[bytes], fold: bool = False) -> Words:
     """Hash every word of ``texts``; ``fold`` treats A-Z as a-z."""
@@ -74,7 +81,7 @@ def words(texts: list[bytes], fold: bool = False) -> Words:
     np.cumsum((_FOLDED if fold else _BYTE)[data] * power[:-1], out=total[1:])
     # base ** -start makes the hash of a word the same wherever it stands.
     hashes = mix((total[end] - total[start]) * powers(len(data) + 1, inverse=True)[start])
-    return Words(hashes, np.searchsorted(start, begin), start, end, data, begin)
+    return Words(hashes, np.searchsorted(start, begin), start, end, data, begin, total)
 
 
 def slices(texts: Iterable[str | None], size: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
