@@ -23,14 +23,15 @@ SAMPLE = 20_000
 FEATURES = 2048
 SIZES = (4, 5, 6, 8)
 HASH_BITS = 20
+TOXIC_FROM = 0.25
 
 
-def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, feature, count) for each distinct feature of each text, and words per text."""
+def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, feature, count) for each distinct feature of each text."""
     found = words(texts, fold=True)
     owner, hashes = (np.concatenate(x) for x in zip(*(found.beginnings(size) for size in SIZES)))
     keys, n = np.unique(owner.astype(np.int64) << HASH_BITS | (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64), return_counts=True)
-    return keys >> HASH_BITS, keys & ((1 << HASH_BITS) - 1), n, np.diff(found.first)
+    return keys >> HASH_BITS, keys & ((1 << HASH_BITS) - 1), n
 
 
 @dataclass
@@ -47,7 +48,7 @@ class Model:
 
 
 def fit(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, width: int,
-        rounds: int = 400, ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+        rounds: int = 800, ridge: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """(weights, ascending thresholds) by gradient steps on the likelihood of the grades."""
     top = int(grades.max(initial=0))
     share = np.array([(grades > k).mean() for k in range(top)]).clip(1e-4, 1 - 1e-4)
@@ -80,7 +81,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Fit on at most ``sample`` documents that ``labels`` (doc_id, toxic 0/1) covers.
 
     Labels only tell whether a document is toxic. Toxic ones are split into mild (1) and severe
-    (2) at the median share of words that mark toxic documents. Without toxic and other labelled
+    (2) at the median number of features that mark toxic documents. Without toxic and other labelled
     documents, every document gets severity 0.
     """
     labelled = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
@@ -92,7 +93,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
         for batch in batches:
             toxic = batch["toxic"].to_numpy() > 0
             for first, own in slices(batch["text"].to_pylist()):
-                text, feature, _, _ = features(own)
+                text, feature, _ = features(own)
                 np.add.at(total, (toxic[first + text].astype(int), feature), 1)
         seen = np.flatnonzero(total.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, total[0, seen], total[1, seen])], ["feature", "clean", "toxic"])
@@ -110,34 +111,34 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, own in slices(batch["text"].to_pylist()):
-                text, feature, n, size = features(own)
+                text, feature, n = features(own)
                 at = np.searchsorted(chosen, feature).clip(max=len(chosen) - 1)
                 hit = chosen[at] == feature
                 split = np.searchsorted(text[hit], np.arange(1, len(own)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["toxic"].slice(first, len(own)).cast(pa.int64()), pa.array(size, pa.int64()),
+                    [batch["toxic"].slice(first, len(own)).cast(pa.int64()),
                      pa.array(np.split(at[hit], split), pa.list_(pa.int64())), pa.array(np.split(n[hit], split), pa.list_(pa.int64()))],
-                    ["toxic", "size", "at", "n"])
+                    ["toxic", "at", "n"])
 
-    rows = texts.mapInArrow(pick, "toxic long, size long, at array<long>, n array<long>").toPandas()
+    rows = texts.mapInArrow(pick, "toxic long, at array<long>, n array<long>").toPandas()
     row = np.repeat(np.arange(len(rows)), rows["at"].map(len))
     column, n = (np.concatenate(rows[c].to_list()).astype(np.int64) for c in ("at", "n"))
     toxic = rows["toxic"].to_numpy() > 0
-    share = np.bincount(row, n * marks[column], len(rows)) / rows["size"].to_numpy().clip(1)
-    grades = np.where(toxic, 1 + (share > np.median(share[toxic])), 0)
+    marked = np.bincount(row, np.log1p(n) * marks[column], len(rows))
+    grades = np.where(toxic, 1 + (marked > np.median(marked[toxic])), 0)
     weights, cuts = fit(row, column, np.log1p(n), grades, len(chosen))
     return Model(chosen, weights, cuts)
 
 
 def graded(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, severity, grade, toxic): expected severity, likeliest grade, and whether the
-    document is more likely toxic than not. NULL and empty texts have no features."""
+    chance of any severity is at least TOXIC_FROM. NULL and empty texts have no features."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, own in slices(batch["text"].to_pylist()):
                 total = np.zeros(len(own))
                 if len(model.chosen):
-                    text, feature, n, _ = features(own)
+                    text, feature, n = features(own)
                     at = np.searchsorted(model.chosen, feature).clip(max=len(model.chosen) - 1)
                     hit = model.chosen[at] == feature
                     total = np.bincount(text[hit], model.weights[at[hit]] * np.log1p(n[hit]), len(own))
@@ -145,7 +146,7 @@ def graded(docs: DataFrame, model: Model) -> DataFrame:
                 edges = np.concatenate([np.ones((len(own), 1)), above, np.zeros((len(own), 1))], 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, len(own)), pa.array(above.sum(1)), pa.array((edges[:, :-1] - edges[:, 1:]).argmax(1).astype(np.int32)),
-                     pa.array(above[:, 0] >= 0.5)], ["doc_id", "severity", "grade", "toxic"])
+                     pa.array(above[:, 0] >= TOXIC_FROM)], ["doc_id", "severity", "grade", "toxic"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         score, "doc_id long, severity double, grade int, toxic boolean")
