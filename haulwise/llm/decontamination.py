@@ -27,6 +27,7 @@ from haulwise.llm.words import slices, words
 SCORE = 0.6
 OVERLAP = 0.8
 SHINGLE = 5
+ANSWER = 10
 BLOCK = 8
 INDEX_BYTES = 32 << 20
 K1, B = 1.2, 0.75
@@ -39,12 +40,13 @@ def shingles(hashes: np.ndarray, size: int) -> set[bytes]:
 def parts(text: bytes) -> list[set[bytes]]:
     """Shingles of the question (all but the last sentence) and of the answer (the last one).
 
-    A part shorter than a shingle is one shingle; an item of one sentence is both parts.
+    A short answer takes in words before it up to ANSWER words, so that one word glued to the
+    next text does not hide it. An item of one sentence is both parts.
     """
     found = words([text], fold=True)
     ends = [i + 1 for i, end in enumerate(found.end[:-1]) if text[end - 1:end] in (b".", b"?", b"!", b":")]
     cut = ends[-1] if ends else 0
-    question, answer = found.hashes[:cut], found.hashes[cut:]
+    question, answer = found.hashes[:cut], found.hashes[max(0, min(cut, len(found.hashes) - ANSWER)):]
     return [shingles(own, min(SHINGLE, len(own))) for own in (question if cut else answer, answer)]
 
 
