@@ -41,18 +41,22 @@ def squash(col: Column) -> Column:
     return F.lower(F.regexp_replace(col, r"\s+", ""))
 
 
-def canonical_or_null(col: Column, values: tuple[str, ...]) -> Column:
-    """Canonical spelling of a code, or NULL when it matches none of ``values``."""
-    key = squash(col)
+def canonical_or_null(col: Column, values: tuple[str, ...], spaced: bool = False) -> Column:
+    """Canonical spelling of a code, or NULL when it matches none of ``values``.
+
+    Case and white space around a code do not count; with ``spaced``, neither does white space
+    inside it ("In Transit").
+    """
+    key = squash(col) if spaced else F.lower(F.trim(col))
     expr = F.lit(None).cast("string")
     for v in reversed(values):
         expr = F.when(key == v.lower(), F.lit(v)).otherwise(expr)
     return expr
 
 
-def canonical(col: Column, values: tuple[str, ...]) -> Column:
+def canonical(col: Column, values: tuple[str, ...], spaced: bool = False) -> Column:
     """Canonical spelling of a code, or the value as stored when it matches none."""
-    return F.coalesce(canonical_or_null(col, values), col)
+    return F.coalesce(canonical_or_null(col, values, spaced), col)
 
 
 def upper_trim(col: Column) -> Column:

@@ -138,7 +138,12 @@ def reprice_orders(orders: DataFrame, accounts: DataFrame, rate_rules: DataFrame
     new_orders = (orders.join(upd, "order_id", "left")
                   .withColumn("total_cost", F.coalesce(F.col("_new"), F.col("total_cost")))
                   .select(*orders.columns))
-    return Outcome(row, {"freight_orders": new_orders})
+    text = lambda c: F.concat(F.lit("TotalCost="), F.coalesce(c.cast("string"), F.lit("NULL")))
+    audit = priced.filter(~F.col("price").eqNullSafe(F.col("total_cost"))).select(
+        F.lit("freight_orders").alias("table_name"), F.col("order_id").alias("record_id"), F.lit("UPDATE").alias("action"),
+        text(F.col("total_cost")).alias("old_values"), text(F.col("price")).alias("new_values"),
+        F.lit("REPRICE").alias("changed_by"), ts(parse_ts(as_of)).alias("changed_at"))
+    return Outcome(row, {"freight_orders": new_orders}, audit=audit)
 
 
 def cleanup_inconsistencies(lines: DataFrame, orders: DataFrame, drivers: DataFrame,
@@ -184,7 +189,7 @@ SELECT
 """
 
 END_OF_DAY_SQL = """
-SELECT DATE '2025-01-01' AS run_date, false AS skipped, true AS dry_run,
+SELECT DATE '2025-01-01' AS run_date, false AS skipped, false AS dry_run,
   (SELECT count(*) FROM freight_orders o WHERE o.status = 'Delivered' AND NOT o.is_billed
      AND o.shipped_date >= TIMESTAMP '2024-12-25 00:00:00'
      AND NOT EXISTS (SELECT 1 FROM invoices i WHERE i.order_id = o.order_id)) AS billed,

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from haulwise.functions import codes
 from haulwise.functions.ids import assign_ids, max_id
-from haulwise.functions.joins import small
 from haulwise.functions.money import MONEY_TYPE, SUM_TYPE, cents, total
 from haulwise.functions.scan import running_last, running_sum
 from haulwise.functions.timecalc import add_days, ts, week_of_year
@@ -281,7 +280,7 @@ def outstanding_invoices(invoices: DataFrame, accounts: DataFrame, as_of: str =
     inv = inv.withColumn("balance_due", (F.col("total_amount") - F.col("paid_amount")).cast(MONEY_TYPE))
     if min_amount is not None:
         inv = inv.filter(F.col("balance_due") >= F.lit(Decimal(str(min_amount))))
-    names = small(accounts.select("account_id", "company_name"))
+    names = accounts.select("account_id", "company_name")
     return (inv.join(names, "account_id")
             .select("invoice_id", "account_id", "company_name", "order_id", "invoice_date",
                     "due_date", "total_amount", "paid_amount", "balance_due",
@@ -312,7 +311,7 @@ def invoice_aging(invoices: DataFrame, accounts: DataFrame, as_of: str = AS_OF)
         bucket(days > 90).alias("over_90"),
         F.sum(bal).cast(SUM_TYPE).alias("total_open"),
         F.count(F.lit(1)).alias("open_invoices"))
-    return (agg.join(small(accounts.select("account_id", "company_name")), "account_id")
+    return (agg.join(accounts.select("account_id", "company_name"), "account_id")
             .select("account_id", "company_name", "open_invoices", "not_due", "days_1_30", "days_31_60",
                     "days_61_90", "over_90", "total_open"))
 
@@ -326,8 +325,11 @@ def monthly_statement(accounts: DataFrame, invoices: DataFrame, payments: DataFr
     hour buckets, then bucket offsets per account) so one very active account is spread over
     many tasks instead of one.
     """
+    first, following = (F.lit(f"{y}-{m:02}-01").cast("timestamp_ntz")
+                        for y, m in ((year, month), (year + month // 12, month % 12 + 1)))
+
     def in_month(c: Column) -> Column:
-        return (F.year(c) == year) & (F.month(c) == month)
+        return (c >= first) & (c < following)
 
     inv = invoices.filter(in_month(F.col("invoice_date")))
     if account_id is not None:
@@ -377,7 +379,7 @@ def invoice_detail(invoices: DataFrame, accounts: DataFrame, orders: DataFrame,
     arr = F.transform(F.coalesce(F.col("_p"), F.array()), lambda p: F.struct(
         p["payment_id"].alias("payment_id"), p["payment_date"].alias("payment_date"),
         p["amount"].alias("amount"), p["payment_method"].alias("payment_method")))
-    return (inv.join(small(accounts.select("account_id", "company_name")), "account_id")
+    return (inv.join(accounts.select("account_id", "company_name"), "account_id")
             .join(orders.select("order_id"), "order_id", "left_semi")
             .join(pays, "invoice_id", "left")
             .select("invoice_id", "order_id", "account_id", "company_name", "invoice_date",

@@ -41,7 +41,7 @@ def search_customers(accounts: DataFrame, term: str | None = None,
         raise ValueError("sort_dir must be ASC or DESC")
     a = accounts
     if term is not None:
-        pattern = f"%{term}%"
+        pattern = "%" + term.replace("\\", "\\\\") + "%"
         a = a.filter(F.coalesce(F.col("company_name").ilike(pattern), F.lit(False))
                      | F.coalesce(F.col("contact_name").ilike(pattern), F.lit(False))
                      | F.coalesce(F.col("phone").ilike(pattern), F.lit(False)))

@@ -83,7 +83,7 @@ def normalise(name: str, df: DataFrame) -> DataFrame:
         if c in df.columns:
             cols[c] = codes.upper_trim(F.col(c))
     for c, values in CANONICAL_COLUMNS.get(name, {}).items():
-        cols[c] = codes.canonical(F.col(c), values)
+        cols[c] = codes.canonical(F.col(c), values, spaced=True)
     return df.withColumns(cols) if cols else df
 
 

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwise.functions.joins import small
 from haulwise.functions.timecalc import hour_boundaries, parse_ts, ts
 
 AS_OF = "2025-01-01 06:00:00"
@@ -36,8 +35,8 @@ def order_detail(orders: DataFrame, accounts: DataFrame, lines: DataFrame, shipm
     lns = (_ids_filter(lines, "order_id", order_ids).groupBy("order_id")
            .agg(F.sort_array(F.collect_list(F.struct("line_id", "description", "quantity",
                                                      "weight_lbs"))).alias("lines")))
-    names = small(drivers.select("driver_id", _driver_name().alias("driver_name")))
-    plates = small(vehicles.select("vehicle_id", "license_plate"))
+    names = drivers.select("driver_id", _driver_name().alias("driver_name"))
+    plates = vehicles.select("vehicle_id", "license_plate")
     shp = (_ids_filter(shipments, "order_id", order_ids).join(names, "driver_id").join(plates, "vehicle_id")
            .groupBy("order_id")
            .agg(F.sort_array(F.collect_list(F.struct("assigned_date", "shipment_id", "status",
@@ -86,7 +85,7 @@ def search_orders(orders: DataFrame, accounts: DataFrame, shipments: DataFrame,
         rows = o.join(s, "order_id")
     else:
         rows = o.join(s, "order_id", "left")
-    names = small(drivers.select("driver_id", _driver_name().alias("driver_name")))
+    names = drivers.select("driver_id", _driver_name().alias("driver_name"))
     key = F.col(sort_by)
     key = key.desc() if sort_dir.upper() == "DESC" else key.asc()
     return (rows.join(accounts.select("account_id", "company_name"), "account_id")

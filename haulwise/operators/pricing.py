@@ -17,21 +17,19 @@ Price of an order, in order of application:
 
 Every multiplication is rounded to four decimals, half away from zero.
 
-Scale: the rate card is tiny and fixed. It is resolved up front into disjoint cells
-(type x weight interval x validity interval), each holding the one winning rule, so every
-order matches at most one cell. The lookup is then a broadcast hash join on the type with
-range conditions: no shuffle of the orders and no per-order window.
+Scale: the rules of an account type lie in one array, so the card has one row per type. Orders
+meet it in a broadcast join and pick the latest rule that applies: no shuffle of the orders, and
+work in proportion to the rules.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwise.functions.codes import upper_trim
-from haulwise.functions.joins import small
 from haulwise.functions.money import MONEY_TYPE, cents, money
 from haulwise.functions.timecalc import ts
 
@@ -43,48 +41,21 @@ HAZMAT_FEE = Decimal("75")
 PRIORITY_FACTORS = {"H": Decimal("1.10"), "U": Decimal("1.25")}
 DEFAULT_MILES = 50
 
-# Largest rate card that is resolved into broadcast cells.
-MAX_CARD_RULES = 5_000
 
+def rate_card(rate_rules: DataFrame) -> DataFrame:
+    """(rate_type, rules): the active rules of each account type in one array.
 
-def resolve_rate_card(rate_rules: DataFrame) -> DataFrame:
-    """Disjoint pricing cells with the winning rule of each.
-
-    Columns: rate_type, w_lo, w_hi, t_lo, t_hi (NULL = open), rule_id, base_rate,
-    per_mile_rate. Within a cell no band or validity boundary falls, so the set of
-    applicable rules, and hence the winner, is the same for every point of the cell.
+    Each rule starts with its effective date and id, so the largest of the rules that apply is
+    the one that wins.
     """
-    rules = (rate_rules.filter(F.col("is_active"))
-             .select(upper_trim(F.col("customer_type")).alias("rate_type"), "rule_id",
-                     "weight_from", "weight_to", "base_rate", "per_mile_rate",
-                     "effective_date", "expiry_date"))
-    w_points = (rules.select("rate_type", F.col("weight_from").alias("w"))
-                .union(rules.select("rate_type", F.col("weight_to").alias("w")))
-                .distinct())
-    w_cells = (w_points
-               .withColumn("w_hi", F.lead("w").over(Window.partitionBy("rate_type").orderBy("w")))
-               .filter(F.col("w_hi").isNotNull())
-               .withColumnRenamed("w", "w_lo"))
-    t_points = (rules.select("rate_type", F.col("effective_date").alias("t"))
-                .union(rules.filter(F.col("expiry_date").isNotNull())
-                       .select("rate_type", F.col("expiry_date").alias("t")))
-                .distinct())
-    t_cells = (t_points
-               .withColumn("t_hi", F.lead("t").over(Window.partitionBy("rate_type").orderBy("t")))
-               .withColumnRenamed("t", "t_lo"))
-    cells = w_cells.join(t_cells, "rate_type")
-    covering = cells.join(
-        rules, "rate_type").filter(
-        (F.col("weight_from") <= F.col("w_lo")) & (F.col("weight_to") >= F.col("w_hi"))
-        & (F.col("effective_date") <= F.col("t_lo"))
-        & (F.col("expiry_date").isNull()
-           | (F.col("t_hi").isNotNull() & (F.col("expiry_date") >= F.col("t_hi")))))
-    best = Window.partitionBy("rate_type", "w_lo", "t_lo").orderBy(
-        F.col("effective_date").desc(), F.col("rule_id").desc())
-    return (covering.withColumn("_rank", F.row_number().over(best))
-            .filter("_rank = 1")
-            .select("rate_type", "w_lo", "w_hi", "t_lo", "t_hi", "rule_id", "base_rate",
-                    "per_mile_rate"))
+    rule = F.struct("effective_date", "rule_id", "weight_from", "weight_to", "expiry_date", "base_rate", "per_mile_rate")
+    return (rate_rules.filter(F.col("is_active")).groupBy(upper_trim(F.col("customer_type")).alias("rate_type"))
+            .agg(F.collect_list(rule).alias("rules")))
+
+
+def _winner(rules: Column, weight: Column, at: Column) -> Column:
+    return F.array_max(F.filter(rules, lambda r: (weight >= r["weight_from"]) & (weight < r["weight_to"])
+                                & (at >= r["effective_date"]) & (r["expiry_date"].isNull() | (at < r["expiry_date"]))))
 
 
 def _dec(value: Decimal) -> Column:
@@ -101,13 +72,8 @@ def price(orders: DataFrame, accounts: DataFrame, rate_rules: DataFrame,
     overrides the order's discount_pct. The orders keep their other columns.
     """
     at_col = ts(at or "2025-01-01 06:00:00") if not isinstance(at, Column) else at
-    types = small(accounts.select("account_id",
-                                  upper_trim(F.col("customer_type")).alias("_acct_type")))
-    cells = resolve_rate_card(rate_rules)
-    n_rules = rate_rules.limit(MAX_CARD_RULES + 1).count()
-    if n_rules <= MAX_CARD_RULES:
-        cells = F.broadcast(cells)
-
+    types = accounts.select("account_id",
+                                  upper_trim(F.col("customer_type")).alias("_acct_type"))
     pct = F.coalesce(discount if discount is not None else F.col("discount_pct"),
                      F.lit(Decimal("0.00")))
     o = (orders.join(types, "account_id", "left")
@@ -117,12 +83,10 @@ def price(orders: DataFrame, accounts: DataFrame, rate_rules: DataFrame,
          .withColumn("_pct", pct)
          .withColumn("_rate_type", F.when(F.col("_acct_type") == "G", F.lit("R"))
                      .otherwise(F.col("_acct_type"))))
-    matched = o.join(
-        cells,
-        (o["_rate_type"] == cells["rate_type"])
-        & (o["_weight"] >= cells["w_lo"]) & (o["_weight"] < cells["w_hi"])
-        & (o["_price_at"] >= cells["t_lo"]) & (cells["t_hi"].isNull() | (o["_price_at"] < cells["t_hi"])),
-        "left")
+    # One row per account type: the card is broadcast whatever the number of orders.
+    matched = (o.join(F.broadcast(rate_card(rate_rules)), F.col("_rate_type") == F.col("rate_type"), "left")
+               .withColumn("_rule", _winner(F.col("rules"), F.col("_weight"), F.col("_price_at")))
+               .withColumns({c: F.col(f"_rule.{c}") for c in ("rule_id", "base_rate", "per_mile_rate")}))
 
     fallback = F.col("rule_id").isNull()
     base = F.coalesce(F.col("base_rate"), _dec(FALLBACK_BASE).cast(MONEY_TYPE))

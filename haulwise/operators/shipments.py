@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from haulwise.functions import codes
 from haulwise.functions.ids import assign_ids, max_id
-from haulwise.functions.joins import small
 from haulwise.functions.timecalc import add_hours, minute_boundaries, ts
 from haulwise.operators.billing import Outcome
 
@@ -46,9 +45,9 @@ def shipment_tracking(shipments: DataFrame, orders: DataFrame, drivers: DataFram
         parts.append(_ids_filter(shipments, "shipment_id", shipment_ids))
     s = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]).dropDuplicates(["shipment_id"])
     o = orders.select("order_id", F.col("status").alias("order_status"), "estimated_miles")
-    d = small(drivers.select("driver_id", F.concat(F.col("first_name"), F.lit(" "),
-                                                   F.substring("last_name", 1, 1), F.lit(".")).alias("driver")))
-    v = small(vehicles.select("vehicle_id", "vehicle_type"))
+    d = drivers.select("driver_id", F.concat(F.col("first_name"), F.lit(" "),
+                                                   F.substring("last_name", 1, 1), F.lit(".")).alias("driver"))
+    v = vehicles.select("vehicle_id", "vehicle_type")
     hours = F.coalesce((F.col("estimated_miles") / 50).cast("int"), F.lit(2))
     eta = (F.when(F.col("status") == "Delivered", F.col("actual_delivery_time"))
            .when(F.col("status").isin("PickedUp", "InTransit"), add_hours(F.col("start_time"), hours)))
@@ -68,9 +67,9 @@ def active_shipments(shipments: DataFrame, orders: DataFrame, accounts: DataFram
         d = d.filter(F.col("home_base") == home_base)
     overdue = F.coalesce(F.col("required_date") < at, F.lit(False))
     return (s.join(orders.select("order_id", "account_id", "priority", "required_date"), "order_id")
-            .join(small(accounts.select("account_id", "company_name")), "account_id")
-            .join(small(d), "driver_id")
-            .join(small(vehicles.select("vehicle_id", "license_plate")), "vehicle_id")
+            .join(accounts.select("account_id", "company_name"), "account_id")
+            .join(d, "driver_id")
+            .join(vehicles.select("vehicle_id", "license_plate"), "vehicle_id")
             .select("shipment_id", "order_id", "company_name", "driver_name", "license_plate", "status",
                     "priority", "required_date",
                     minute_boundaries(F.col("assigned_date"), at).alias("minutes_since_assigned"),
@@ -84,7 +83,7 @@ def overweight_assignments(shipments: DataFrame, orders: DataFrame, vehicles: Da
     s = shipments.filter(F.col("status").isin(*codes.ACTIVE_SHIPMENT_STATUSES))
     j = (s.select("shipment_id", "order_id", "vehicle_id")
          .join(orders.select("order_id", "total_weight"), "order_id")
-         .join(small(vehicles.select("vehicle_id", "max_weight_lbs")), "vehicle_id"))
+         .join(vehicles.select("vehicle_id", "max_weight_lbs"), "vehicle_id"))
     return (j.filter(F.coalesce(F.col("total_weight"), F.lit(0))
                      > F.coalesce(F.col("max_weight_lbs"), F.lit(99999)))
             .select("shipment_id", "order_id", "vehicle_id", "total_weight", "max_weight_lbs"))
@@ -328,7 +327,7 @@ k AS (
          CASE WHEN lower(trim(e.kind)) = 'complete' THEN 'Delivered' WHEN lower(trim(e.kind)) = 'fail' THEN 'Failed'
               ELSE coalesce((SELECT v FROM (VALUES ('Assigned'), ('PickedUp'), ('InTransit'), ('Delivered'),
                                                    ('Failed'), ('Cancelled')) t(v)
-                             WHERE lower(v) = lower(replace(e.new_status, ' ', ''))), e.new_status) END AS st
+                             WHERE lower(v) = lower(trim(e.new_status))), e.new_status) END AS st
   FROM e JOIN shipments s ON s.shipment_id = e.shipment_id),
 c AS (
   SELECT *, coalesce(lag(st) OVER (PARTITION BY shipment_id ORDER BY event_time, event_id), stored) AS prev FROM k),
@@ -346,7 +345,7 @@ k AS (
               WHEN lower(regexp_replace(e.kind, '\s+', '', 'g')) = 'fail' THEN 'Failed'
               ELSE coalesce((SELECT v FROM (VALUES ('Assigned'), ('PickedUp'), ('InTransit'), ('Delivered'),
                                                    ('Failed'), ('Cancelled')) t(v)
-                             WHERE lower(v) = lower(regexp_replace(e.new_status, '\s+', '', 'g'))), e.new_status)
+                             WHERE lower(v) = lower(trim(e.new_status))), e.new_status)
          END AS st
   FROM e JOIN shipments s ON s.shipment_id = e.shipment_id),
 agg AS (

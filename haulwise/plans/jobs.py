@@ -2,8 +2,8 @@
 
 Each function takes a Spark session and the folder that holds the freight tables, runs one
 operator with its business defaults and returns the result DataFrame (lazily; nothing is
-collected). Write jobs return the rows they report; ``plans.snapshots`` writes their changed
-tables.
+collected). Write jobs return the rows they report; archiving and the nightly close also write
+their changed tables below the session's shared folder.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulwise.operators import (batch, billing, customers, drivers, integrity, order_desk, orders,
                                 pricing, reports, shipments)
+from haulwise.plans import closing
 from haulwise.session import checkpoint_dir, work_dir
-from haulwise.sources.tables import load
+from haulwise.sources.tables import load, write_snapshot
 
 
 # ----------------------------------------------------------------------------- pricing
@@ -315,16 +316,15 @@ def update_driver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- batch
 
 def end_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly close for 1 January 2025 (counts only; the plan writes nothing)."""
-    t = load(spark, data_dir)
-    return batch.end_of_day(t["freight_orders"], t["invoices"], t["drivers"], t["shipments"],
-                            t["accounts"], t["rate_rules"], dry_run=True).result
+    """The nightly close for 1 January 2025, written below a new folder."""
+    return closing.close_day(load(spark, data_dir), work_dir(spark, "end-of-day"), "2025-01-01")
 
 
 def archive_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders due for the archive (a dry run)."""
-    t = load(spark, data_dir)
-    return batch.archive_orders(t["freight_orders"], dry_run=True).result
+    """Move orders due for the archive; the live and the archive table are written together."""
+    out = batch.archive_orders(load(spark, data_dir)["freight_orders"])
+    write_snapshot(out.tables, work_dir(spark, "archive"))
+    return out.result
 
 
 def reprice_orders(spark: SparkSession, data_dir: str) -> DataFrame:

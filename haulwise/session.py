@@ -7,6 +7,7 @@ single-machine runs may set it when it is not set already.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,6 +62,9 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for one run of one job."""
     root = checkpoint_dir(spark)
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        # One machine: its temporary folder is shared by all there is.
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="haulwise-"))
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
     return f"{root.rstrip('/')}/haulwise/{purpose}/{uuid.uuid4().hex}"

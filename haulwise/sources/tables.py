@@ -108,12 +108,15 @@ def write_snapshot(tables: Mapping[str, DataFrame], snapshot_dir: str,
     return snapshot_dir
 
 
+def path_exists(spark: SparkSession, name: str) -> bool:
+    """Whether a file or folder exists in any store that Spark reaches."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path))
+
+
 def is_committed(spark: SparkSession, snapshot_dir: str) -> bool:
     """True when a snapshot folder carries its commit marker."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{snapshot_dir.rstrip('/')}/_COMMITTED")
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    return path_exists(spark, f"{snapshot_dir.rstrip('/')}/_COMMITTED")
 
 
 def append_audit(audit: DataFrame | None, audit_dir: str) -> None:

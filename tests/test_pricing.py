@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from haulwise.operators.pricing import price, resolve_rate_card
+from haulwise.operators.pricing import price, rate_card
 from tests.builders import frame
 
 # The standard seed rate card: (type, weight from, weight to, base, per mile).
@@ -89,5 +89,4 @@ def test_latest_effective_rule_wins_and_validity(spark):
     after = {r.order_id: r.rule_id for r in price(orders, accounts, rules, at="2024-06-01 00:00:00").collect()}
     assert during == {1: 2, 2: 1}
     assert after == {1: 1, 2: 1}
-    cells = resolve_rate_card(rules).collect()
-    assert all(c.rule_id in (1, 2) for c in cells)
+    assert sorted(rule.rule_id for row in rate_card(rules).collect() for rule in row.rules) == [1, 2]
