@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -109,25 +111,34 @@ def repeated_ranges(docs: DataFrame, span: int) -> tuple[DataFrame, DataFrame]:
         cut, "doc_id long, start long, anchor long, key binary, piece binary"), "pieces")
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, bytes, bytes, int]] = []
-        size = 0
-
-        def done() -> pa.RecordBatch:
-            runs = repeated_windows([h[2] for h in held], [h[3] for h in held], span)
-            rows = [(h[1], starts, ends) for h, (starts, ends) in zip(held, runs) if len(starts)]
-            held.clear()
+        def answer(rows: list[tuple[bytes, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
             kinds = [pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], ["key", "starts", "ends"])
 
-        for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("anchor", "key", "piece", "n"))):
-                if size > SHARD_BYTES and row[0] != held[-1][0]:
-                    yield done()
-                    size = 0
-                held.append(row)
-                size += len(row[2])
+        def searched(own: list[tuple[int, bytes, bytes, int]]) -> pa.RecordBatch:
+            runs = repeated_windows([row[2] for row in own], [row[3] for row in own], span)
+            return answer([(row[1], *run) for row, run in zip(own, runs) if len(run[0])])
+
+        held: list[tuple[int, bytes, bytes, int]] = []
+        equal, size = [], 0
+        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("anchor", "key", "piece", "n"))))
+        for _, own in groupby(rows, itemgetter(0)):
+            own = list(own)
+            if len(own) == 1:
+                # All places of this anchor lie in equal pieces, so every window there is repeated.
+                equal.append((own[0][1], [0], [len(own[0][2]) - span + 1]))
+            else:
+                held += own
+                size += sum(len(row[2]) for row in own)
+            if size > SHARD_BYTES:
+                yield searched(held)
+                held, size = [], 0
+            if len(equal) > 10_000:
+                yield answer(equal)
+                equal = []
+        yield answer(equal)
         if held:
-            yield done()
+            yield searched(held)
 
     different = pieces.groupBy("anchor", "key", "piece").agg(F.count("*").alias("n"))
     windows = saved(different.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "key", "piece", "n").mapInArrow(
