@@ -129,6 +129,12 @@ def likely(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(check, "a long, b long, matches long")
 
 
+def reaches(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets share at least ``percent`` of their union."""
+    union = len(np.union1d(x, y))
+    return 100 * (len(x) + len(y) - union) >= percent * union
+
+
 def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     percent = round(similarity * 100)
@@ -142,11 +148,7 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
                     new = [t for t in dict.fromkeys(part[column].to_pylist()) if t not in own]
                     for first, some in slices(new):
                         own.update(zip(new[first:first + len(some)], shingle_sets(some, size)))
-                good = []
-                for x, y in zip(part["x"].to_pylist(), part["y"].to_pylist()):
-                    both = len(own[x]) + len(own[y])
-                    shared = both - len(np.union1d(own[x], own[y]))
-                    good.append(100 * shared >= percent * (both - shared))
+                good = [reaches(own[x], own[y], percent) for x, y in zip(part["x"].to_pylist(), part["y"].to_pylist())]
                 yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
@@ -154,17 +156,23 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
     return both.select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
-def between_components(rows: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): likely links between components among bucket rows (bucket, doc_id, component,
-    signature). A bucket is cut into chunks of about CHUNK documents that meet pair by pair; the
-    documents of its largest component are not compared with each other."""
-    limits = fewest_matches(similarity)
+def between_components(rows: DataFrame, near: DataFrame, size: int, similarity: float) -> DataFrame:
+    """(a, b): links between components among bucket rows (bucket, doc_id, component), verified
+    on the full sets of ``near`` (doc_id, signature, text).
+
+    A bucket is cut into chunks of about CHUNK documents that meet pair by pair; the documents
+    of its largest component are not compared with each other. Texts travel with their chunk,
+    not with every pair.
+    """
+    limits, percent = fewest_matches(similarity), round(similarity * 100)
     held = rows.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
         F.sum("n").alias("size"), F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
-    held = held.where("parts > 1").select("bucket", "size", F.col("top.component").alias("largest"))
-    chunks = (rows.join(held, "bucket").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / CHUNK)))
-              .groupBy("bucket", "chunk").agg(F.collect_list(F.struct("doc_id", "component", (F.col("component") == F.col("largest")).alias("large"), "signature")).alias("docs")))
-    chunks = saved(chunks, "chunks")
+    held = saved(held.where("parts > 1").select("bucket", "size", F.col("top.component").alias("largest")), "open-buckets")
+    open_rows = rows.join(held, "bucket").select(
+        "bucket", "doc_id", "component", (F.col("component") == F.col("largest")).alias("large"),
+        F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / CHUNK)).alias("chunk"))
+    chunks = saved(open_rows.join(near, "doc_id").groupBy("bucket", "chunk").agg(
+        F.collect_list(F.struct("doc_id", "component", "large", "signature", "text")).alias("docs")), "chunks")
     pairs = chunks.join(chunks.select("bucket", F.col("chunk").alias("other"), F.col("docs").alias("others")), "bucket").where("chunk <= other")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,10 +184,16 @@ def between_components(rows: DataFrame, similarity: float) -> DataFrame:
                 i, j = np.nonzero((part[:, None] != part2) & ~(large[:, None] & large2) & ((ids[:, None] < ids2) | (batch["chunk"][row] != batch["other"][row])))
                 kept, _ = compare(left, right, i, j, limits)
                 i, j = i[kept], j[kept]
-                # A pair that shares several bands is reported by the first of them only.
-                shared = (left[i] == right[j]).reshape(-1, BANDS, ROWS).all(2)
-                first = shared.argmax(1) == batch["band"][row].as_py()
-                yield pa.RecordBatch.from_arrays([pa.array(ids[i[first]]), pa.array(ids2[j[first]])], ["a", "b"])
+                # A pair that shares several bands is looked at in the first of them only.
+                first = (left[i] == right[j]).reshape(-1, BANDS, ROWS).all(2).argmax(1) == batch["band"][row].as_py()
+                i, j = i[first], j[first]
+                sets = []
+                for side, wanted in zip(sides, (i, j)):
+                    wanted = np.unique(wanted)
+                    texts = [text.encode() for text in side[4].take(pa.array(wanted)).to_pylist()]
+                    sets.append(dict(zip(wanted.tolist(), shingle_sets(texts, size) if texts else ())))
+                good = [reaches(sets[0][x], sets[1][y], percent) for x, y in zip(i.tolist(), j.tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids2[j])], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     return pairs.withColumn("band", F.col("bucket.band")).select("band", "chunk", "other", "docs", "others").mapInArrow(check, "a long, b long")
 
@@ -201,16 +215,17 @@ def groups(docs: DataFrame, size: int = SHINGLE, similarity: float = SIMILARITY)
     rows = firsts.select("doc_id", F.posexplode("bands").alias("band", "key")).select("doc_id", F.struct("band", "key").alias("bucket"))
     lowest = rows.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = saved(rows.join(saved(lowest, "buckets"), "bucket"), "shared-buckets")
-    near = saved(firsts.select("doc_id", "signature").join(shared.select("doc_id").distinct(), "doc_id"), "candidates")
-    texts = saved(docs.join(near.select("doc_id"), "doc_id", "left_semi"), "candidate-texts")
+    wanted = firsts.select("doc_id", "signature").join(shared.select("doc_id").distinct(), "doc_id")
+    near = saved(docs.join(wanted, "doc_id"), "candidates")
 
     pairs = shared.where("doc_id != pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
     best = likely(pairs, near, similarity).groupBy("a").agg(F.max(F.struct("matches", "b")).alias("best")).select("a", "best.b")
-    links = saved(verified(best, texts, size, similarity), "links")
+    links = saved(verified(best, near, size, similarity), "links")
     parts = saved(components(links), "components")
-    placed = near.join(parts, near["doc_id"] == parts["node"], "left").select("doc_id", "signature", F.coalesce("component", "doc_id").alias("component"))
-    more = verified(saved(between_components(shared.select("bucket", "doc_id").join(placed, "doc_id"), similarity), "pairs"), texts, size, similarity)
-    parts = components(links.unionByName(more))
+    rows = shared.select("bucket", "doc_id").join(parts, shared["doc_id"] == parts["node"], "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    more = saved(between_components(rows, near, size, similarity), "more-links")
+    parts = saved(components(links.unionByName(more)), "components")
     component = F.coalesce("component", "first")
     return members.join(parts, members["first"] == parts["node"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
