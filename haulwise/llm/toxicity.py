@@ -44,12 +44,15 @@ class Model:
 
     def above(self, total: np.ndarray) -> np.ndarray:
         """For each weighted sum, the probabilities of lying above each threshold."""
-        return 1 / (1 + np.exp(np.clip(self.cuts - total[:, None], -40, 40)))
+        return np.where(np.isinf(self.cuts), 0, 1 / (1 + np.exp(np.clip(self.cuts - total[:, None], -40, 40))))
 
 
 def fit(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, width: int,
         rounds: int = 800, ridge: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
-    """(weights, ascending thresholds) by gradient steps on the likelihood of the grades."""
+    """(weights, ascending thresholds) by gradient steps on the likelihood of the grades.
+
+    Weights stay at 0 or above: no word makes up for another, and an empty text is the mildest.
+    """
     top = int(grades.max(initial=0))
     share = np.array([(grades > k).mean() for k in range(top)]).clip(1e-4, 1 - 1e-4)
     state = np.concatenate([np.zeros(width), np.log(1 / share - 1)])
@@ -73,6 +76,7 @@ def fit(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.nd
                                    -push[:, 1:-1].mean(0)])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         state = state - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        state[:width] = np.maximum(state[:width], 0)
         state[width:] = np.maximum.accumulate(state[width:] + np.arange(top) * 1e-3)
     return state[:width], state[width:]
 
@@ -85,7 +89,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     documents, every document gets severity 0.
     """
     labelled = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    labelled = labelled.orderBy(F.xxhash64("doc_id")).limit(sample)
+    # At most ``sample`` rows of two numbers, so the documents need not be shuffled to meet them.
+    labelled = F.broadcast(labelled.orderBy(F.xxhash64("doc_id")).limit(sample))
     texts = saved(docs.select("doc_id", "text").join(labelled, "doc_id"), "labelled-texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +107,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     rate = texts.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     if not rate or rate == 1:
         return Model(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf]))
-    # How far the toxic documents with a feature exceed what its frequency lets expect.
+    # How far the toxic documents with a feature exceed what its frequency lets expect. Only signs
+    # of toxicity count, so a text without any of them is clean.
     expected = (F.col("clean") + F.col("toxic")) * F.lit(rate)
-    best = seen.withColumn("z", (F.col("toxic") - expected) / F.sqrt(expected + 1)).orderBy(F.abs("z").desc(), "feature").limit(FEATURES).toPandas()
+    best = seen.withColumn("z", (F.col("toxic") - expected) / F.sqrt(expected + 1)).where("z > 0").orderBy(F.desc("z"), "feature").limit(FEATURES).toPandas()
     best = best.sort_values("feature")
     chosen, marks = best["feature"].to_numpy(), best["z"].to_numpy() > 4
 
