@@ -26,7 +26,7 @@ _MARKS = ".,!?#$%&*;:"
 # else the next free one from U+0100 on.
 _PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_CHARS = {byte: chr(0x100 + i) for i, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 300_000
 SLICE_TEXTS = 64
 
 
