@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwise.operators import (batch, billing, customers, drivers, integrity, order_desk, orders,
+from haulwise.operators import (batch, billing, customers, drivers, driving, integrity, order_desk, orders,
                                 pricing, reports, shipments)
 from haulwise.plans import closing
 from haulwise.session import checkpoint_dir, work_dir
@@ -313,6 +313,18 @@ def update_driver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.update_driver_locations(t["gps_pings"], t["drivers"]).result
 
 
+def driver_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driving time per driver and day against the limit in the settings."""
+    t = load(spark, data_dir)
+    return driving.driver_hours(t["shipments"], t["drivers"], driving.hours_limit(t["settings"]))
+
+
+def driver_gps_miles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles by GPS and miles logged on shipments, per driver and day."""
+    t = load(spark, data_dir)
+    return driving.driver_gps_miles(t["gps_pings"], t["drivers"], t["shipments"])
+
+
 # ----------------------------------------------------------------------------- batch
 
 def end_of_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,25 @@ GPS_PINGS = _struct(
     ("latitude", GPS), ("longitude", GPS), ("speed", I), ("heading", I),
 )
 
+ACCOUNT_REQUESTS = _struct(
+    ("request_id", L), ("requested_at", TS), ("action", S), ("account_id", L), ("company_name", S),
+    ("contact_name", S), ("address", S), ("city", S), ("state", S), ("zip_code", S), ("phone", S),
+    ("email", S), ("customer_type", S), ("credit_limit", MONEY), ("sales_rep_name", S),
+    ("is_active", B), ("notes", S), ("requested_by", S),
+)
+
+DRIVER_REQUESTS = _struct(
+    ("request_id", L), ("requested_at", TS), ("action", S), ("driver_id", L), ("vehicle_id", L),
+    ("first_name", S), ("last_name", S), ("license_number", S), ("license_expiry_date", TS),
+    ("phone", S), ("cell_phone", S), ("email", S), ("hourly_rate", MONEY), ("home_base", S),
+    ("emergency_contact", S), ("emergency_phone", S), ("requested_by", S),
+)
+
+SETTINGS = _struct(
+    ("setting_id", L), ("setting_key", S), ("setting_value", S), ("description", S),
+    ("last_modified", TS),
+)
+
 AUDIT_LOG = _struct(
     ("table_name", S), ("record_id", L), ("action", S), ("old_values", S),
     ("new_values", S), ("changed_by", S), ("changed_at", TS),
@@ -134,6 +153,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "gps_pings": GPS_PINGS,
 }
 
+# Tables that jobs read as they are stored, besides those that are loaded into snapshots.
+DIRECT_SCHEMAS: dict[str, T.StructType] = {
+    "account_requests": ACCOUNT_REQUESTS,
+    "driver_requests": DRIVER_REQUESTS,
+    "settings": SETTINGS,
+}
+
 # Tables that describe the current state (as opposed to request and event feeds).
 STATE_TABLES = (
     "accounts", "drivers", "vehicles", "freight_orders", "order_lines", "shipments",

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from haulwise.sources.schemas import SCHEMAS
+from haulwise.sources.schemas import DIRECT_SCHEMAS, SCHEMAS
+
+READABLE = {**SCHEMAS, **DIRECT_SCHEMAS}
 
 
 class SchemaMismatch(ValueError):
@@ -37,7 +39,7 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema; raise SchemaMismatch if the file differs."""
-    declared = SCHEMAS[name]
+    declared = READABLE[name]
     path = _path(data_dir, name)
     stored = spark.read.parquet(path).schema
     if _shape(stored) != _shape(declared):
@@ -62,7 +64,7 @@ class Tables(Mapping):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if name not in SCHEMAS or self.data_dir is None:
+            if name not in READABLE or self.data_dir is None:
                 raise KeyError(name)
             self._frames[name] = read_table(self.spark, self.data_dir, name)
         return self._frames[name]

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from haulwise.sources.schemas import SCHEMAS
+from haulwise.sources.tables import READABLE
 
 
 def _coerce(value, dtype):
@@ -24,6 +24,6 @@ def _coerce(value, dtype):
 
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
-    schema = SCHEMAS[table]
+    schema = READABLE[table]
     data = [tuple(_coerce(r.get(f.name), f.dataType) for f in schema.fields) for r in rows]
     return spark.createDataFrame(data, schema)
