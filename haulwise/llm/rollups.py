@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise.llm.store import folder, table
+from haulwise.llm.store import folder, saved, table
 from haulwise.llm.tokens import tokenizer_path, with_ids
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -46,7 +46,8 @@ def apply_batch(changes: DataFrame, path: str, batch_id: str) -> bool:
     key = ["doc_id", "tokenizer"]
     new = changes.groupBy(*key).agg(F.max(F.struct(
         (F.col("action") == "delete").alias("gone"), F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"), "source", "lang")).alias("_c"))
-    new = new.select(*key, "_c.*")
+    # Stored, as it is read twice and may stand for the encoding of whole texts.
+    new = saved(new.select(*key, "_c.*"), "token-changes")
     held = _read(spark, path, "entries", ENTRY)
     old = (held.join(new.select(*key), key, "left_semi").groupBy("doc_id", *GROUP)
            .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0"))
