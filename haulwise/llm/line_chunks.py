@@ -1,9 +1,9 @@
 """Removing runs of lines that documents share.
 
-A chunk of lines ends where the hash of the last two lines has a certain remainder, so the cut
-points move with the text: a passage in the middle of different documents falls into the same
-chunks. Chunks of two lines or more that occur again anywhere are removed, all but the first,
-once their bytes have been found equal.
+Every two neighbouring lines of a text are looked up among those of all texts. Where their bytes
+occur again anywhere, all copies but the first are removed. Shared pairs overlap along a longer
+shared passage, so a passage of two lines or more goes whole, whatever stands around it. The
+first copy of every line stays. White space between two lines belongs to the pair.
 """
 
 from __future__ import annotations
@@ -17,63 +17,65 @@ from pyspark.sql import functions as F
 
 from haulwise.llm.store import saved, table
 
-DIVISOR = 3
 
+def pairs(lines: list[str]) -> Iterator[tuple[int, int, int]]:
+    """(hash, first, last) of each two lines with nothing but empty lines between them."""
+    full = [i for i, line in enumerate(lines) if line.strip()]
+    for first, last in zip(full, full[1:]):
+        yield xxhash.xxh3_64_intdigest("\n".join(lines[first:last + 1])) - (1 << 63), first, last
 
-def chunks(text: str) -> list[tuple[int, list[str]]]:
-    """(hash, lines) of each chunk of a text; 0 for chunks that are never removed, those with
-    fewer than two lines that hold more than white space."""
-    out, run, before = [], [], 0
-    for line in text.split("\n"):
-        run.append(line)
-        own = xxhash.xxh3_64_intdigest(line)
-        if (before * 3 + own) % (1 << 64) % DIVISOR == 0:
-            out.append(run)
-            run = []
-        before = own
-    if run:
-        out.append(run)
-    return [(xxhash.xxh3_64_intdigest("\n".join(own)) - (1 << 63) if sum(map(bool, map(str.strip, own))) > 1 else 0, own) for own in out]
 
+def without_repeats(lines: list[str], own: set[int], other: set[int]) -> list[str]:
+    """``lines`` without the pairs in ``other`` and without all but the first copy of those in
+    ``own``. Where only white space would be left, nothing is."""
+    gone, met = set(), {}
+    for key, first, last in pairs(lines):
+        if key in other:
+            gone.update(range(first, last + 1))
+        elif key in own:
+            gone.update(range(max(first, met.setdefault(key, last) + 1), last + 1))
+    left = [line for i, line in enumerate(lines) if i not in gone]
+    return left if not gone or any(map(str.strip, left)) else []
 
-def shared_chunks(docs: DataFrame) -> DataFrame:
-    """(hash, owner): chunks that occur more than once, and the smallest doc_id with them.
 
-    Different chunks with one hash would show as unequal bytes; they are left alone.
+def shared_pairs(docs: DataFrame) -> DataFrame:
+    """(hash, owner): pairs of lines that occur more than once, and the smallest doc_id with them.
+
+    Different pairs with one hash would show as unequal bytes; they are left alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
-                rows = [(doc, key, "\n".join(own)) for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist())
-                        for key, own in chunks(text or "") if key]
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                rows = [(doc, key, "\n".join(lines[first:last + 1])) for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist())
+                        for lines in [(text or "").split("\n")] for key, first, last in pairs(lines)]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["doc_id", "hash", "chunk"])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["doc_id", "hash", "lines"])
 
-    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, "doc_id long, hash long, chunk string")
-    return (found.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("owner"), F.min("chunk").alias("low"), F.max("chunk").alias("high"))
+    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, "doc_id long, hash long, lines string")
+    return (found.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("owner"), F.min("lines").alias("low"), F.max("lines").alias("high"))
             .where("n > 1 and low = high").select("hash", "owner"))
 
 
-def without_shared_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, repeated chunks cut from ``text``, and n_lines, n_removed.
+def without_shared_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns, repeated runs of lines cut from ``text``, and n_lines, n_removed.
 
-    The document with the smallest doc_id keeps its first copy of a chunk. A NULL text stays
+    The document with the smallest doc_id keeps its first copy of two lines. A NULL text stays
     NULL with no lines; a text cut away whole becomes empty. Of rows that repeat a doc_id, each
     keeps what the document keeps.
     """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [{key for key, _ in chunks(text or "") if key} for text in batch["text"].to_pylist()]
+            found = [{key for key, _, _ in pairs((text or "").split("\n"))} for text in batch["text"].to_pylist()]
             rows = [(doc, key) for doc, own in zip(batch["doc_id"].to_pylist(), found) for key in own]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["_doc", "hash"])
 
-    shared = saved(shared_chunks(docs), "shared-chunks")
+    shared = saved(shared_pairs(docs), "shared-lines")
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(keys, "_doc long, hash long")
     mine = F.col("owner") == F.col("_doc")
     marks = saved(found.join(shared, "hash").groupBy("_doc").agg(
-        F.collect_set(F.when(mine, F.col("hash"))).alias("_own"), F.collect_set(F.when(~mine, F.col("hash"))).alias("_other")), "repeated-chunks")
+        F.collect_set(F.when(mine, F.col("hash"))).alias("_own"), F.collect_set(F.when(~mine, F.col("hash"))).alias("_other")), "repeated-lines")
 
     @F.pandas_udf("text string, n_lines long, n_removed long")
     def rest(text, own, other):
@@ -87,16 +89,9 @@ def without_shared_chunks(docs: DataFrame) -> DataFrame:
             if keep_first is None:
                 rows.append((t, t.count("\n") + 1, 0))
                 continue
-            left, removed, met = [], 0, set()
-            once, never = set(keep_first.tolist()), set(drop.tolist())
-            for key, lines in chunks(t):
-                if key in never or key in met:
-                    removed += len(lines)
-                    continue
-                if key in once:
-                    met.add(key)
-                left += lines
-            rows.append(("\n".join(left), len(left) + removed, removed))
+            lines = t.split("\n")
+            left = without_repeats(lines, set(keep_first.tolist()), set(drop.tolist()))
+            rows.append(("\n".join(left), len(lines), len(lines) - len(left)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed"])
 
     joined = docs.join(marks, docs["doc_id"].cast("long") == marks["_doc"], "left").withColumn("_rest", rest(F.col("text").cast("string"), "_own", "_other"))
@@ -106,5 +101,5 @@ def without_shared_chunks(docs: DataFrame) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document of a data folder: its lines, those removed, and a digest of the text left."""
-    return without_shared_chunks(table(spark, data_dir, "documents")).select(
+    return without_shared_lines(table(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

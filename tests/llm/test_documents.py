@@ -93,7 +93,7 @@ def test_shared_line_chunks_stay_once(spark):
     rng = random.Random(6)
     shared = [prose(rng, 6) for _ in range(30)]
     texts = ["\n".join([prose(rng, 6) for _ in range(rng.randint(1, 9))] + shared + [prose(rng, 6)]) for _ in range(8)] + ["\n".join(shared), "a\nb", "", None, "\n\n"]
-    got = line_chunks.without_shared_chunks(frame(spark, texts)).orderBy("doc_id").collect()
+    got = line_chunks.without_shared_lines(frame(spark, texts)).orderBy("doc_id").collect()
     assert got[0].text == texts[0] and got[0].n_removed == 0
     for text, row in zip(texts[1:8], got[1:8]):
         left, own = row.text.split("\n"), text.split("\n")
@@ -102,6 +102,21 @@ def test_shared_line_chunks_stay_once(spark):
     assert [r.text for r in got[9:]] == texts[9:]
 
 
+@pytest.mark.parametrize("size", [2, 3, 4, 5])
+def test_short_shared_passages_go_whole(spark, size):
+    rng = random.Random(size)
+    passages = [[prose(rng, 8) for _ in range(size)] for _ in range(20)]
+    around = [[[prose(rng, 6) for _ in range(rng.randint(0, 3))] for _ in range(2)] for _ in range(60)]
+    single = prose(rng, 8)
+    texts = ["\n".join([*before, *passages[i % 20], *after]) for i, (before, after) in enumerate(around)]
+    texts += [f"{prose(rng, 5)}\n{single}\n{prose(rng, 5)}" for _ in range(2)] + ["x\n\ny\nz\nx\n\ny", "r\nr\nr\nr\nr"]
+    got = line_chunks.without_shared_lines(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got[:20]] == texts[:20]
+    assert [r.text for r in got[20:60]] == ["\n".join([*before, *after]) for before, after in around[20:]]
+    assert [r.n_removed for r in got[20:60]] == [size] * 40
+    assert [r.text for r in got[60:]] == [*texts[60:62], "x\n\ny\nz", "r\nr"]
+
+
 def test_benchmark_items_are_found_in_context(spark):
     rng = random.Random(7)
     items = [(i, f"{prose(rng, 25)}? {prose(rng, 4)}.") for i in range(60)] + [(90, "too short"), (91, None)]
