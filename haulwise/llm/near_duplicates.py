@@ -8,9 +8,10 @@ candidates, in two steps so that a large group of copies never turns into all it
 2. Only buckets that still hold several components are searched for links between them, in
    chunks of bounded size.
 
-Signatures are compared a batch of hashes at a time. A pair is dropped as soon as the chance
-that it reaches the similarity, given its matches so far, falls under MISS. Pairs that last to
-the end are verified on their full shingle sets. At the similarity sought, a pair shares no band
+Signatures are compared a batch of hashes at a time. A pair is dropped as soon as it is too
+unlikely to reach the similarity, given its matches so far; over all batches this drops a pair
+at the similarity sought with a chance of MISS at most. Pairs that last to the end are verified
+on their full shingle sets. At the similarity sought, a pair shares no band
 with probability (1 - 0.8 ** ROWS) ** BANDS, about one in a million.
 """
 
@@ -88,14 +89,29 @@ def fewest_matches(similarity: float) -> list[int]:
     its similarity has a flat prior, and unequal values agree in one byte of 256."""
     grid = (np.arange(2000) + 0.5) / 2000
     chance = grid + (1 - grid) / 256
-    out = []
+    reaches = []
     for seen in range(BATCH, HASHES + 1, BATCH):
         k = np.arange(seen + 1)[:, None]
         log = k * np.log(chance) + (seen - k) * np.log1p(-chance)
         posterior = np.exp(log - log.max(1, keepdims=True))
-        reaches = posterior[:, grid >= similarity].sum(1) / posterior.sum(1)
-        out.append(int(np.argmax(reaches >= MISS)))
-    return out
+        reaches.append(posterior[:, grid >= similarity].sum(1) / posterior.sum(1))
+    least = MISS
+    while True:
+        limits = [int(np.argmax(own >= least)) for own in reaches]
+        if chance_to_miss(limits, similarity) <= MISS:
+            return limits
+        least /= 2
+
+
+def chance_to_miss(limits: list[int], similarity: float) -> float:
+    """The chance that any batch drops a pair of exactly this similarity."""
+    one = similarity + (1 - similarity) / 256
+    alive = np.ones(1)
+    for least in limits:
+        for _ in range(BATCH):
+            alive = np.convolve(alive, [1 - one, one])
+        alive[:least] = 0
+    return 1 - alive.sum()
 
 
 def compare(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray, limits: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +174,7 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
 
 def between_components(rows: DataFrame, near: DataFrame, size: int, similarity: float) -> DataFrame:
     """(a, b): links between components among bucket rows (bucket, doc_id, component), verified
-    on the full sets of ``near`` (doc_id, signature, text).
+    on the full sets of ``near`` (doc_id, bands, signature, text).
 
     A bucket is cut into chunks of about CHUNK documents that meet pair by pair; the documents
     of its largest component are not compared with each other. Texts travel with their chunk,
@@ -172,7 +188,7 @@ def between_components(rows: DataFrame, near: DataFrame, size: int, similarity:
         "bucket", "doc_id", "component", (F.col("component") == F.col("largest")).alias("large"),
         F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / CHUNK)).alias("chunk"))
     chunks = saved(open_rows.join(near, "doc_id").groupBy("bucket", "chunk").agg(
-        F.collect_list(F.struct("doc_id", "component", "large", "signature", "text")).alias("docs")), "chunks")
+        F.collect_list(F.struct("doc_id", "component", "large", "signature", "text", "bands")).alias("docs")), "chunks")
     pairs = chunks.join(chunks.select("bucket", F.col("chunk").alias("other"), F.col("docs").alias("others")), "bucket").where("chunk <= other")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +201,8 @@ def between_components(rows: DataFrame, near: DataFrame, size: int, similarity:
                 kept, _ = compare(left, right, i, j, limits)
                 i, j = i[kept], j[kept]
                 # A pair that shares several bands is looked at in the first of them only.
-                first = (left[i] == right[j]).reshape(-1, BANDS, ROWS).all(2).argmax(1) == batch["band"][row].as_py()
+                keys, keys2 = (s[5].flatten().to_numpy().reshape(-1, BANDS) for s in sides)
+                first = (keys[i] == keys2[j]).argmax(1) == batch["band"][row].as_py()
                 i, j = i[first], j[first]
                 sets = []
                 for side, wanted in zip(sides, (i, j)):
@@ -215,7 +232,7 @@ def groups(docs: DataFrame, size: int = SHINGLE, similarity: float = SIMILARITY)
     rows = firsts.select("doc_id", F.posexplode("bands").alias("band", "key")).select("doc_id", F.struct("band", "key").alias("bucket"))
     lowest = rows.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = saved(rows.join(saved(lowest, "buckets"), "bucket"), "shared-buckets")
-    wanted = firsts.select("doc_id", "signature").join(shared.select("doc_id").distinct(), "doc_id")
+    wanted = firsts.select("doc_id", "bands", "signature").join(shared.select("doc_id").distinct(), "doc_id")
     near = saved(docs.join(wanted, "doc_id"), "candidates")
 
     pairs = shared.where("doc_id != pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()

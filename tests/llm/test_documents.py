@@ -60,6 +60,25 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert near_duplicates.groups(frame(spark, texts[:3]).limit(0)).count() == 0
 
 
+def test_pairs_meet_in_the_first_band_they_share(spark):
+    """The signatures agree in band 0 by their low bytes only, so the pair shares no bucket there."""
+    text, signature = "one two three four", bytes(near_duplicates.HASHES)
+    near = spark.createDataFrame([(i, [i, *range(10, 9 + near_duplicates.BANDS)], signature, text) for i in (1, 2)],
+                                 "doc_id long, bands array<long>, signature binary, text string")
+    rows = spark.createDataFrame([((band, 9 + band), i, i) for band in (1, 2) for i in (1, 2)], "bucket struct<band int, key long>, doc_id long, component long")
+    assert [tuple(r) for r in near_duplicates.between_components(rows, near, 2, 0.8).collect()] == [(1, 2)]
+
+
+def test_few_pairs_are_dropped_over_all_batches():
+    rng = np.random.default_rng(5)
+    n = 200_000
+    alive, matches = np.ones(n, bool), np.zeros(n, np.int64)
+    for least in near_duplicates.fewest_matches(0.8):
+        matches += rng.binomial(near_duplicates.BATCH, 0.8 + 0.2 / 256, n)
+        alive &= matches >= least
+    assert 1 - alive.mean() < 1.3 * near_duplicates.MISS
+
+
 def test_suffix_arrays_equal_sorting():
     rng = random.Random(1)
     for _ in range(300):
