@@ -25,7 +25,7 @@ ORDER = 4
 BITS = 6
 WINDOW = 8
 LOW_SPREADS = 6.0
-HIGH_BITS = 1.5
+HIGH_SPREADS = 4.0
 
 # Symbols: 0 white space, 1-26 a-z, 27-52 A-Z, 53 digits, 54 . and , 55 other sentence marks,
 # 56 any other ASCII character, 57-63 all others by code point.
@@ -95,7 +95,8 @@ class Model:
         for order, keys, counts in reversed(tables):
             n1, n2, n3, n4 = (max(int((counts == i).sum()), 1) for i in (1, 2, 3, 4))
             y = n1 / (n1 + 2 * n2)
-            discount = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
+            # Some of every context's chance is left to n-grams not seen, so none has a chance of 0.
+            discount = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
             taken = discount[np.minimum(counts, 3)]
             contexts, first = np.unique(keys >> BITS, return_index=True)
             total = np.add.reduceat(counts, first) if len(first) else counts
@@ -185,28 +186,29 @@ def scored(docs: DataFrame, models: dict[str, tuple[np.ndarray, np.ndarray]]) ->
         score, "doc_id long, lang string, bits double, " + ", ".join(f"{c} long" for c in STATS))
 
 
-def judged(docs: DataFrame, low_spreads: float = LOW_SPREADS, high_bits: float = HIGH_BITS) -> DataFrame:
+def judged(docs: DataFrame, low_spreads: float = LOW_SPREADS, high_spreads: float = HIGH_SPREADS) -> DataFrame:
     """(doc_id, *STATS, bits, base_failed, kept) for documents (doc_id, text, lang).
 
-    Base rules: under 20 words, or over 30 % of the words in repeated eight-word windows. The
-    band of a language lies around the median surprise of its texts. Chance moves the mean of a
-    short text more than that of a long one, so the lower limit is ``low_spreads`` times the
-    usual spread for the text's length; the upper one is ``high_bits`` bits per character,
-    which leaves texts alone that quote another language. Texts without a score pass the band.
-    NULL texts have no words.
+    Base rules: under 20 words, or over 30 % of the words in repeated eight-word windows. Texts
+    with more than one symbol to ten words are tables or debris, which an n-gram model learns to
+    expect where there are many of them; they are rejected too. The band of a language lies around the median surprise of its texts. Chance moves the mean of a
+    short text more than that of a long one, so the limits are ``low_spreads`` below and
+    ``high_spreads`` above it, times the usual spread for the text's length. Texts without a
+    score pass the band. NULL texts have no words.
     """
     counts = count_grams(docs).toPandas()
     models = {lang: (own["gram"].to_numpy(), own["n"].to_numpy()) for lang, own in counts.groupby("lang")}
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = saved(scored(docs, models).withColumn("base_failed", failed), "text-scores")
-    passed = rows.where(~F.col("base_failed"))
+    written = ~F.col("base_failed") & (10 * F.col("n_symbols") <= F.col("n_words"))
+    passed = rows.where(written)
     middle = F.broadcast(passed.groupBy("lang").agg(F.percentile_approx("bits", 0.5, 1000).alias("_middle")))
     drift = (F.col("bits") - F.col("_middle")) * F.sqrt("word_chars")
     spread = passed.join(middle, "lang").groupBy("lang", "_middle").agg(F.percentile_approx(drift, [0.25, 0.75], 1000).alias("_q")).select(
         "lang", "_middle", ((F.col("_q")[1] - F.col("_q")[0]) / 1.35).alias("_spread"))
-    inside = (drift >= -low_spreads * F.col("_spread")) & (F.col("bits") <= F.col("_middle") + high_bits)
+    inside = drift.between(-low_spreads * F.col("_spread"), high_spreads * F.col("_spread"))
     return rows.join(F.broadcast(spread), "lang", "left").select(
-        "doc_id", *STATS, "bits", "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
+        "doc_id", *STATS, "bits", "base_failed", (written & F.coalesce(inside, F.lit(True))).alias("kept"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

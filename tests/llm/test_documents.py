@@ -178,6 +178,20 @@ def test_quality_rules_judge_noise_and_prose(spark):
     assert quality.judged(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_quality_rules_reject_shuffled_words_and_tables(spark):
+    """Both are made up of the words of clean texts, in sentences or not."""
+    rng = random.Random(12)
+    known = ["".join(rng.choice("bdglmnrst") + rng.choice("aeiou") for _ in range(rng.randint(1, 4))) for _ in range(800)]
+    sentence = lambda: " ".join(rng.choice(known) for _ in range(rng.randint(4, 10))).capitalize() + "."
+    clean = [" ".join(sentence() for _ in range(rng.randint(8, 80))) for _ in range(300)]
+    shuffled = [" ".join(rng.sample(own, len(own))) for own in map(str.split, clean[:15])]
+    tables = [" | ".join(rng.choice(known) for _ in range(rng.randint(60, 300))) for _ in range(15)]
+    got = quality.judged(frame(spark, clean + shuffled + tables).drop("lang").selectExpr("*", "'en' as lang")).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in got)
+    assert all(r.kept for r in got[:300])
+    assert not any(r.kept for r in got[300:])
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(9)
     marks = ["grumblefoot", "snarkwad", "mudbrain"]
