@@ -2,12 +2,14 @@
 
 One set of weights over sparse text features serves all severity grades; ordered thresholds
 cut the weighted sum into grades. Features are the beginnings of words (4, 5, 6 and 8 bytes,
-A-Z as a-z), which also meet inflected and compound forms. The model is fitted on a bounded
+A-Z as a-z), which also meet inflected and compound forms, and whole words of up to 3 bytes.
+Punctuation around a word does not count. The model is fitted on a bounded
 sample of labelled documents and applied to every document in one pass.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwise.llm.store import saved, table
-from haulwise.llm.words import slices, words
+from haulwise.llm.words import Words, mix, powers, slices, words
 
 SAMPLE = 20_000
 FEATURES = 2048
@@ -25,11 +27,38 @@ SIZES = (4, 5, 6, 8)
 HASH_BITS = 20
 TOXIC_FROM = 0.25
 
+_IS_MARK = np.zeros(256, bool)
+_IS_MARK[list(string.punctuation.encode())] = True
+
+
+def strip_marks(found: Words) -> None:
+    """Move the edges of each word past its outer punctuation: that of ASCII, U+0080 to U+00BF
+    and U+2000 to U+203F, which hold the quotes and the marks that open Spanish sentences."""
+    data = found.data
+    mark = _IS_MARK[data]
+    two = np.flatnonzero(data == 0xC2)
+    three = np.flatnonzero(data == 0xE2)
+    three = three[data[three + 1] == 0x80]
+    mark[np.concatenate([two, two + 1, three, three + 1, three + 2])] = True
+    plain = np.flatnonzero(~mark)
+    if len(found.start):
+        found.start = np.minimum(plain[np.searchsorted(plain, found.start)], found.end)
+        found.end = np.maximum(plain[np.searchsorted(plain, found.end) - 1] + 1, found.start)
+
+
+def short_words(found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(owner, hash) of the words that are too short to have a beginning."""
+    size = found.end - found.start
+    short = np.flatnonzero((size > 0) & (size < min(SIZES)))
+    start, end = found.start[short], found.end[short]
+    return found.owner()[short], mix((found.total[end] - found.total[start]) * powers(len(found.total), inverse=True)[start] + size[short].astype(np.uint64))
+
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, feature, count) for each distinct feature of each text."""
     found = words(texts, fold=True)
-    owner, hashes = (np.concatenate(x) for x in zip(*(found.beginnings(size) for size in SIZES)))
+    strip_marks(found)
+    owner, hashes = (np.concatenate(x) for x in zip(short_words(found), *(found.beginnings(size) for size in SIZES)))
     keys, n = np.unique(owner.astype(np.int64) << HASH_BITS | (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64), return_counts=True)
     return keys >> HASH_BITS, keys & ((1 << HASH_BITS) - 1), n
 

@@ -205,6 +205,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.graded(frame(spark, texts), nothing).agg({"severity": "max"}).first()[0] == 0
 
 
+def test_toxicity_of_short_and_quoted_words(spark):
+    """The abusive words are made up; in training they stand without punctuation."""
+    rng = random.Random(10)
+    texts = [f"{prose(rng, 40)} {['zok', 'mudbrain'][i // 4 % 2] if i % 4 == 0 else ''} {prose(rng, 20)}" for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.train(frame(spark, texts), labels)
+    new = [f"{prose(rng, 20)} {word} {prose(rng, 20)}" for word in ("zok", "Zok!", "(zok)", '"mudbrain"', "\u201cmudbrain\u201d", "\u00bfMudbrain?", "\u00abzok\u00bb", "fine", "(...)", "\u2026")]
+    assert [r.toxic for r in toxicity.graded(frame(spark, new), model).orderBy("doc_id").collect()] == [True] * 7 + [False] * 3
+
+
 def test_rollups_follow_changes_once(spark, tmp_path):
     path, schema = str(tmp_path / "totals"), "doc_id long, source string, lang string, tokenizer string, action string, tokens long"
     batches = {"1": [(1, "a", "en", "t", "insert", 10), (2, "a", "en", "t", "insert", 5), (3, None, "de", "t", "insert", 7)],
