@@ -95,7 +95,7 @@ def invoice_rows(selected: DataFrame, accounts: DataFrame, rate_rules: DataFrame
             .withColumn("was_unpriced", unpriced))
 
 
-def _invoice_table_rows(new: DataFrame, created_by: str) -> DataFrame:
+def invoice_table_rows(new: DataFrame, created_by: str) -> DataFrame:
     return new.select(
         "invoice_id", "account_id", "order_id", "invoice_date", "due_date", "sub_total",
         "tax_amount", "discount_amount", "total_amount",
@@ -114,7 +114,7 @@ def bill_orders(selected: DataFrame, orders: DataFrame, invoices: DataFrame,
     new = assign_ids(rows, "order_id", "invoice_id", start).cache()
     result = new.select("invoice_id", "order_id", "account_id", "invoice_date", "due_date",
                         "sub_total", "discount_amount", "tax_amount", "total_amount", "status")
-    new_invoices = invoices.unionByName(_invoice_table_rows(new, created_by))
+    new_invoices = invoices.unionByName(invoice_table_rows(new, created_by))
     billed = new.select("order_id", F.col("sub_total").alias("_cost"),
                         F.col("was_unpriced").alias("_repriced"))
     new_orders = (orders.join(billed, "order_id", "left")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from haulwise.session import work_dir
 from haulwise.sources.schemas import DIRECT_SCHEMAS, SCHEMAS
 
 READABLE = {**SCHEMAS, **DIRECT_SCHEMAS}
@@ -110,6 +111,14 @@ def write_snapshot(tables: Mapping[str, DataFrame], snapshot_dir: str,
     return snapshot_dir
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written below the session's shared folder and read back: computed once, with its
+    lineage cut, and safe when executors are lost."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, name: str) -> bool:
     """Whether a file or folder exists in any store that Spark reaches."""
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
