@@ -62,11 +62,10 @@ def _resources(drivers: DataFrame, vehicles: DataFrame) -> DataFrame:
         vehicles.select(F.lit("vehicle").alias("what"), F.col("vehicle_id").alias("id"), free))
 
 
-def _each(rows: DataFrame, *more: str | Column) -> DataFrame:
-    """A row each for the driver and the vehicle of ``rows``, as (what, id) and ``more``."""
-    pair = F.explode(F.array(F.struct(F.lit("driver").alias("what"), F.col("driver_id").alias("id")),
-                             F.struct(F.lit("vehicle").alias("what"), F.col("vehicle_id").alias("id"))))
-    return rows.select(pair.alias("one"), *more).select("one.what", "one.id", *[c if isinstance(c, str) else c for c in more if isinstance(c, str)])
+def _each(rows: DataFrame, *more: str) -> DataFrame:
+    """A row each for the driver and the vehicle of ``rows``, as (what, id) and the columns ``more``."""
+    pair = F.array(F.struct(F.lit("driver").alias("what"), F.col("driver_id").alias("id")), F.struct(F.lit("vehicle").alias("what"), F.col("vehicle_id").alias("id")))
+    return rows.select(F.explode(pair).alias("one"), *more).select("one.*", *more)
 
 
 def releases(moves: DataFrame, shipments: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -101,10 +100,10 @@ def _found_free(rows: DataFrame, decided: DataFrame, free: DataFrame, shipments:
     moves = decided.where("accepted")
     freed = _each(releases(moves, shipments, _assigned(rows, decided)), "request_id").select(
         "what", "id", (2 * F.col("request_id") + 1).alias("at"), F.lit(True).alias("free"))
-    asks = rows.where("kind = 'assign'").select("request_id", "driver_id", "vehicle_id")
+    asks = rows.where("kind = 'assign'").select("request_id", "order_id", "driver_id", "vehicle_id")
     # A request for a pending order takes its driver, unless the vehicle is missing. Whether the
     # driver was free does not matter: afterwards it is taken either way. The same goes for vehicles.
-    takes = asks.join(free, "request_id").join(decided.where("from_status = 'Pending'").select("request_id"), "request_id")
+    takes = asks.join(free.select("request_id", "driver", "vehicle"), "request_id").join(decided.where("from_status = 'Pending'").select("request_id"), "request_id")
     taken = _each(takes, "request_id", "driver", "vehicle").where("if(what = 'driver', vehicle, driver)").select(
         "what", "id", (2 * F.col("request_id") + 1).alias("at"), F.lit(False).alias("free"))
     events = _each(asks, "request_id").select("what", "id", (2 * F.col("request_id")).alias("at"), F.lit(None).cast("boolean").alias("free"))
@@ -113,7 +112,7 @@ def _found_free(rows: DataFrame, decided: DataFrame, free: DataFrame, shipments:
     now = F.coalesce("last", "at_first")
     found = seen.groupBy(F.expr("at div 2").alias("request_id")).agg(
         F.max(F.when(F.col("what") == "driver", now)).alias("driver"), F.max(F.when(F.col("what") == "vehicle", now)).alias("vehicle"))
-    return asks.select("request_id").join(found, "request_id", "left").na.fill(False, ["driver", "vehicle"])
+    return asks.select("request_id", "order_id").join(found, "request_id", "left").na.fill(False, ["driver", "vehicle"])
 
 
 def settled(rows: DataFrame, starts: DataFrame, shipments: DataFrame, resources: DataFrame,
@@ -131,19 +130,18 @@ def settled(rows: DataFrame, starts: DataFrame, shipments: DataFrame, resources:
     alive = rows.join(starts.select("order_id", "born"), "order_id").where("request_id > born")
     while True:
         target = F.when(F.col("kind") != "assign", F.col("to_status")).when(F.col("driver") & F.col("vehicle"), "Assigned")
-        moves = alive.join(free, "request_id", "left").select("request_id", "order_id", target.alias("to_status"))
-        if decided is None:
-            kept = None
-        else:
+        moves = alive.join(free.select("request_id", "driver", "vehicle"), "request_id", "left").select("request_id", "order_id", target.alias("to_status"))
+        kept = None
+        if decided is not None:
             moves, kept = moves.join(stale, "order_id", "left_semi"), decided.join(stale, "order_id", "left_anti")
         again = fold_moves(moves, starts).join(moves.select("request_id", "to_status"), "request_id").select(
             "request_id", "order_id", "from_status", "to_status", "accepted")
         decided = staged(again if kept is None else kept.unionByName(again), "order-moves")
-        found = staged(_found_free(rows, decided, free, shipments, resources), "found-free")
-        changed = found.join(free.select("request_id", F.col("driver").alias("d"), F.col("vehicle").alias("v")), "request_id").where("driver != d or vehicle != v")
-        stale = changed.join(rows.select("request_id", "order_id"), "request_id").select("order_id").distinct()
-        free = found
-        if changed.isEmpty():
+        last = free.select("request_id", F.col("driver").alias("d"), F.col("vehicle").alias("v"))
+        free = staged(_found_free(rows, decided, free, shipments, resources).join(last, "request_id").select(
+            "request_id", "order_id", "driver", "vehicle", F.expr("driver != d or vehicle != v").alias("changed")), "found-free")
+        stale = free.where("changed").select("order_id").distinct()
+        if stale.isEmpty():
             return decided, free
 
 
@@ -258,7 +256,7 @@ def work_through(t: Tables) -> Worked:
 
 def _decisions(rows: DataFrame, moves: DataFrame, found: DataFrame, judged: DataFrame, new: DataFrame, starts: DataFrame) -> DataFrame:
     j = (rows.join(moves.select("request_id", "from_status", "accepted", F.col("to_status").alias("target")), "request_id", "left")
-         .join(found, "request_id", "left").join(judged, "request_id", "left").join(new.select("request_id", F.col("order_id").alias("new_id")), "request_id", "left"))
+         .join(found.select("request_id", "driver", "vehicle"), "request_id", "left").join(judged, "request_id", "left").join(new.select("request_id", F.col("order_id").alias("new_id")), "request_id", "left"))
     kind, missing = F.col("kind"), F.col("from_status").isNull()
     moved = F.coalesce("accepted", F.lit(False))
     reason = (F.when(kind.isNull(), "unknown_action").when(kind == "create", F.col("reason"))

@@ -213,7 +213,11 @@ def shipment_updates(ev: DataFrame) -> DataFrame:
                  F.max_by(F.col("miles_logged"),
                           F.when(F.col("miles_logged").isNotNull(), order)).alias("_miles"),
                  F.max_by(F.col("pod_path"),
-                          F.when(codes.canonical(F.col("kind"), codes.EVENT_KINDS) == "Complete", order)).alias("_pod"),
+                          F.when((codes.canonical(F.col("kind"), codes.EVENT_KINDS) == "Complete") & F.col("pod_path").isNotNull(), order)).alias("_pod"),
+                 F.sort_array(F.collect_list(F.when(~F.col("is_fail") & F.col("notes").isNotNull(),
+                                                    F.struct("event_time", "event_id", "notes")))).alias("_notes"),
+                 F.max(F.when(F.col("gps_lat").isNotNull() & F.col("gps_lng").isNotNull(),
+                              F.struct("event_time", "event_id", "gps_lat", "gps_lng"))).alias("_seen"),
                  F.sum(F.when(F.col("miles_logged") > 0, F.col("miles_logged")).otherwise(0)).alias("_miles_added"),
                  F.max(F.when(st.isin("Delivered", "Failed", "Cancelled"), F.lit(True))).alias("_frees")))
 
@@ -234,6 +238,9 @@ def apply_shipment_events(events: DataFrame, shipments: DataFrame, orders: DataF
         "failure_reason": F.when(F.col("_has_fail"), F.col("_reason")).otherwise(F.col("failure_reason")),
         "miles_logged": F.coalesce(F.col("_miles"), F.col("miles_logged")),
         "proof_of_delivery_path": F.coalesce(F.col("_pod"), F.col("proof_of_delivery_path")),
+        # Notes follow those the shipment has; concat_ws leaves out what is NULL.
+        "driver_notes": F.when(F.size("_notes") > 0, F.concat_ws(" | ", "driver_notes", F.transform("_notes", lambda x: x["notes"])))
+        .otherwise(F.col("driver_notes")),
     }
     touched = s.withColumns(new_cols)
 
@@ -268,13 +275,16 @@ def apply_shipment_events(events: DataFrame, shipments: DataFrame, orders: DataF
                   .withColumn("status", F.when(changed_order, F.col("_order_status")).otherwise(F.col("status")))
                   .select(*orders.columns))
     tables = {"shipments": new_shipments, "freight_orders": new_orders}
-    per_ship = touched.select("shipment_id", "driver_id", "vehicle_id", "_miles_added", "_frees")
+    per_ship = touched.select("shipment_id", "driver_id", "vehicle_id", "_miles_added", "_frees", "_seen")
     if drivers is not None:
-        dm = per_ship.groupBy("driver_id").agg(F.sum("_miles_added").alias("_add"), F.max("_frees").alias("_free"))
+        dm = per_ship.groupBy("driver_id").agg(F.sum("_miles_added").alias("_add"), F.max("_frees").alias("_free"), F.max("_seen").alias("_seen"))
+        newer = F.col("_seen").isNotNull() & (F.col("last_location_update").isNull() | (F.col("_seen.event_time") > F.col("last_location_update")))
+        place = {"last_known_lat": "gps_lat", "last_known_lng": "gps_lng", "last_location_update": "event_time"}
         tables["drivers"] = (drivers.join(dm, "driver_id", "left")
                              .withColumn("total_miles_driven",
                                          (F.col("total_miles_driven") + F.coalesce(F.col("_add"), F.lit(0))).cast("int"))
                              .withColumn("status", F.when(F.col("_free"), F.lit("Available")).otherwise(F.col("status")))
+                             .withColumns({c: F.when(newer, F.col(f"_seen.{new}")).otherwise(F.col(c)) for c, new in place.items()})
                              .select(*drivers.columns))
     if vehicles is not None:
         vm = per_ship.groupBy("vehicle_id").agg(F.sum("_miles_added").alias("_add"), F.max("_frees").alias("_free"))

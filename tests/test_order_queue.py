@@ -80,7 +80,7 @@ class Desk:
         return o, reason
 
     def create(self, q, _):
-        f = q["form"]
+        f = q["form"] or defaultdict(lambda: None)
         weight, miles, date = clean(f["weight"]), clean(f["miles"]), clean(f["required_date"])
         account = self.t["accounts"].get(f["account_id"])
         if f["account_id"] is None:
