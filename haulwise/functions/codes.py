@@ -70,11 +70,3 @@ def is_open_invoice(status: Column) -> Column:
 
 def is_void(status: Column) -> Column:
     return F.lower(F.trim(status)) == "void"
-
-
-def allowed_move(from_status: Column, to_status: Column) -> Column:
-    """True when the order state machine allows from_status -> to_status."""
-    expr = F.lit(False)
-    for src, targets in ORDER_TRANSITIONS.items():
-        expr = F.when(from_status == src, to_status.isin(*targets)).otherwise(expr)
-    return F.coalesce(expr, F.lit(False))

@@ -24,10 +24,6 @@ def cents(x: Column) -> Column:
     return F.round(x, 2).cast(MONEY_TYPE)
 
 
-def zero() -> Column:
-    return F.lit(0).cast(MONEY_TYPE)
-
-
 def total(x: Column) -> Column:
     """Sum of money values in the report-total type."""
     return F.sum(x).cast(SUM_TYPE)

@@ -382,44 +382,3 @@ SELECT s.shipment_id, s.order_id, a.status, coalesce(s.start_time, a.transit) AS
 FROM agg a JOIN shipments s ON s.shipment_id = a.shipment_id
 LEFT JOIN os ON os.order_id = s.order_id LEFT JOIN freight_orders o ON o.order_id = s.order_id
 """
-
-
-def first_delivery_by_arrival(ev: DataFrame) -> DataFrame:
-    """Orders whose latest status change is into Delivered after some arrival of their events.
-
-    ``ev`` are known events once per id (``known_events``) with received_at. Events of one
-    order are taken in arrival order (received_at, event_id); after each arrival the changes
-    are worked out on the events arrived so far, each shipment in (event_time, event_id)
-    order. Returns order_id and ``delivered_at``: the time of the first change into Delivered
-    at the first arrival where the latest change is into Delivered. The result does not depend
-    on how arrivals are cut into micro-batches. An order's events are gathered into one array,
-    which stays small because an order has few shipment events.
-    """
-    cascaded = ", ".join(f"'{s}'" for s in codes.CASCADED_STATUSES)
-    evs = (ev.groupBy("order_id")
-           .agg(F.sort_array(F.collect_list(F.struct(
-               "received_at", "event_id", "shipment_id", "event_time", F.col("ev_status").alias("st"),
-               F.col("stored_status").alias("stored")))).alias("_e")))
-    prev = """aggregate(filter(slice(_e, 1, k), x -> x.shipment_id = e.shipment_id
-                                       AND struct(x.event_time, x.event_id) < struct(e.event_time, e.event_id)),
-                 CAST(NULL AS struct<t:timestamp_ntz, i:bigint, st:string>),
-                 (acc, x) -> CASE WHEN acc IS NULL OR struct(x.event_time, x.event_id) > struct(acc.t, acc.i)
-                                  THEN named_struct('t', x.event_time, 'i', x.event_id, 'st', x.st) ELSE acc END).st"""
-    states = f"""transform(sequence(1, size(_e)), k -> aggregate(
-        filter(slice(_e, 1, k), e -> e.st IN ({cascaded})
-                                     AND e.st IS DISTINCT FROM coalesce({prev}, e.stored)),
-        named_struct('t', CAST(NULL AS timestamp_ntz), 'i', CAST(NULL AS bigint), 'st', CAST(NULL AS string),
-                     'first', CAST(NULL AS timestamp_ntz)),
-        (acc, c) -> named_struct(
-            't', CASE WHEN acc.t IS NULL OR struct(c.event_time, c.event_id) > struct(acc.t, acc.i)
-                      THEN c.event_time ELSE acc.t END,
-            'i', CASE WHEN acc.t IS NULL OR struct(c.event_time, c.event_id) > struct(acc.t, acc.i)
-                      THEN c.event_id ELSE acc.i END,
-            'st', CASE WHEN acc.t IS NULL OR struct(c.event_time, c.event_id) > struct(acc.t, acc.i)
-                       THEN c.st ELSE acc.st END,
-            'first', CASE WHEN c.st = 'Delivered' AND (acc.first IS NULL OR c.event_time < acc.first)
-                          THEN c.event_time ELSE acc.first END)))"""
-    hit = F.expr(f"try_element_at(filter({states}, s -> s.st = 'Delivered'), 1)")
-    return (evs.select("order_id", hit.alias("_h"))
-            .filter(F.col("_h").isNotNull())
-            .select("order_id", F.col("_h.first").alias("delivered_at")))

@@ -136,40 +136,46 @@ def order_status_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
 
 # ----------------------------------------------------------------------------- invoices
 
+BILLED_ORDER = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("total_cost", T.DecimalType(19, 4)),
+                            T.StructField("is_billed", T.BooleanType())])
+
+
 def invoice_log(cfg: StreamConfig) -> KeyedLog:
     return KeyedLog(cfg.log("invoices"), STREAM_INVOICE, ["order_id"])
 
 
+def billed_log(cfg: StreamConfig) -> KeyedLog:
+    """Orders that the stream invoiced, with the price they have since."""
+    return KeyedLog(cfg.log("billed_orders"), BILLED_ORDER, ["order_id"])
+
+
 def stream_invoice_on_delivery(spark: SparkSession, tables: Tables, cfg: StreamConfig,
                                payment_terms: int = 30) -> StreamingQuery:
-    """Invoice each order exactly once, the first time its latest status change is into
-    Delivered as its events arrive. The per-order event state lives in the state store
-    (``stateful.order_deliveries``); each micro-batch prices and invoices the orders it
-    reports that have no invoice yet."""
+    """Invoice each order once, as of its first change into Delivered, and mark it billed.
+
+    The per-order event state lives in the state store (``stateful.order_deliveries``). An event
+    that arrives late may move the time of delivery: the order's one invoice is then rewritten."""
     from haulwise.streaming.stateful import order_deliveries
 
-    out = invoice_log(cfg)
+    out, billed = invoice_log(cfg), billed_log(cfg)
     orders, invoices = tables["freight_orders"], tables["invoices"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done_before = out.read_all(spark).filter(F.col("_batch") < batch_id).select("order_id")
         sel = (orders.join(invoices.select("order_id"), "order_id", "left_anti")
-               .join(done_before, "order_id", "left_anti")
                .join(batch.withColumnRenamed("delivered_at", "_delivered_at"), "order_id"))
         rows = billing.invoice_rows(sel, tables["accounts"], tables["rate_rules"],
                                     at=F.col("_delivered_at"), payment_terms=payment_terms)
         out.upsert(rows.select(*[f.name for f in STREAM_INVOICE.fields]), batch_id)
+        billed.upsert(out.read_all(spark).where(F.col("_batch") == batch_id).select(
+            "order_id", F.col("sub_total").alias("total_cost"), F.lit(True).alias("is_billed")), batch_id)
 
     return _start(order_deliveries(spark, tables, cfg), cfg, handle, "invoice_on_delivery", mode="update",
-                  logs=(out,))
+                  logs=(out, billed))
 
 
 def invoice_on_delivery_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
-    """Invoices created by the stream; the first batch that invoiced an order wins."""
-    all_rows = invoice_log(cfg).read_all(spark).filter(~F.col("_deleted"))
-    cols = [f.name for f in STREAM_INVOICE.fields if f.name != "order_id"]
-    return (all_rows.groupBy("order_id").agg(F.min_by(F.struct(*cols), "_batch").alias("_v"))
-            .select("order_id", *[F.col(f"_v.{c}").alias(c) for c in cols]))
+    """Invoices created by the stream, one per order."""
+    return invoice_log(cfg).read(spark)
 
 
 # ----------------------------------------------------------------------------- balances
@@ -225,10 +231,17 @@ def position_log(cfg: StreamConfig) -> KeyedLog:
 
 
 def stream_driver_locations(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> StreamingQuery:
-    """Latest usable ping per known driver; repeated or late pings never move it back."""
+    """Latest usable ping per known driver; repeated or late pings never move it back.
+
+    Pings of unknown drivers go to a table of their own (``unknown_driver_pings``), each once."""
     out = position_log(cfg)
     known = tables["drivers"].select("driver_id")
     pings = read_feed(spark, cfg, GPS_PINGS)
+    aside = (pings.join(known, "driver_id", "left_anti").dropDuplicates(["ping_id"]).writeStream.queryName("unknown_driver_pings")
+             .option("checkpointLocation", cfg.log("checkpoint-unknown")).option("path", cfg.log("unknown_driver_pings")).format("parquet"))
+    aside = (aside.trigger(availableNow=True) if cfg.available_now else aside.trigger(processingTime="30 seconds")).start()
+    if cfg.available_now:
+        aside.awaitTermination()
     usable = (pings.join(known, "driver_id")
               .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                       & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))))
@@ -243,6 +256,11 @@ def stream_driver_locations(spark: SparkSession, tables: Tables, cfg: StreamConf
     return _start(latest, cfg, handle, "driver_locations", mode="update", logs=(out,))
 
 
+def unknown_driver_pings(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
+    """Pings set aside because no driver has their id."""
+    return spark.read.schema(GPS_PINGS).parquet(cfg.log("unknown_driver_pings"))
+
+
 def driver_locations_result(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
     """Per driver with a kept ping: the newer of the stored position and the latest ping."""
     d = tables["drivers"]

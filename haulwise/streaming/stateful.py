@@ -173,35 +173,25 @@ DELIVERY_OUTPUT = "order_id long, delivered_at timestamp_ntz"
 
 
 def _update_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    saved = json.loads(state.get[0]) if state.exists else {"done": False, "events": []}
-    if saved["done"]:
-        return
-    seen = {e[0] for e in saved["events"]}
-    new = pd.concat(list(batches)).sort_values(["received_at", "event_id"])
-    for r in new.itertuples(index=False):
-        if int(r.event_id) in seen:
-            continue
-        seen.add(int(r.event_id))
-        saved["events"].append([int(r.event_id), int(r.shipment_id), _us(r.event_time), r.ev_status,
-                                r.stored_status])
-        changes = status_changes(saved["events"])
-        latest = max(changes, key=lambda e: (e[2], e[0]), default=None)
-        if latest is not None and latest[3] == "Delivered":
-            saved = {"done": True, "events": []}
-            state.update((json.dumps(saved),))
-            first = min(e[2] for e in changes if e[3] == "Delivered")
-            yield pd.DataFrame({"order_id": [int(key[0])], "delivered_at": [_ts(first)]})
-            return
-    state.update((json.dumps(saved),))
+    saved = json.loads(state.get[0]) if state.exists else {"told": None, "events": []}
+    events = {e[0]: e for e in saved["events"]}
+    for pdf in batches:
+        for r in pdf.itertuples(index=False):
+            events.setdefault(int(r.event_id), [int(r.event_id), int(r.shipment_id), _us(r.event_time), r.ev_status, r.stored_status])
+    first = min((e[2] for e in status_changes(list(events.values())) if e[3] == "Delivered"), default=None)
+    state.update((json.dumps({"told": first, "events": list(events.values())}),))
+    if first != saved["told"]:
+        yield pd.DataFrame({"order_id": [int(key[0])], "delivered_at": [_ts(first)]})
 
 
 def order_deliveries(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
-    """Streaming frame with one row per order, emitted once: the first arrival after which
-    its latest status change is into Delivered, and the first Delivered change time then.
-    Events of one order are taken in arrival order (received_at, event_id)."""
+    """Streaming frame with the time of each order's first status change into Delivered.
+
+    A late event can only add changes or move one, so an order that was once delivered stays so;
+    when its time moves, the order is reported again."""
     ships = tables["shipments"].select("shipment_id", "order_id", F.col("status").alias("stored_status"))
     events = (read_feed(spark, cfg, SHIPMENT_EVENTS).join(ships, "shipment_id")
-              .select("order_id", "shipment_id", "event_id", "event_time", "received_at",
+              .select("order_id", "shipment_id", "event_id", "event_time",
                       event_status(F.col("kind"), F.col("new_status")).alias("ev_status"), "stored_status"))
     return events.groupBy("order_id").applyInPandasWithState(
         _update_delivery, DELIVERY_OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
