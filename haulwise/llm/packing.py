@@ -11,6 +11,7 @@ Spark numbers the pieces of each length and looks up their rule.
 from __future__ import annotations
 
 import bisect
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulwise.llm.store import saved, table
-from haulwise.llm.tokens import tokenizer_path, with_ids
+from haulwise.llm.tokens import encoded, tokenizer_path
 
 CAPACITY = 4096
 
@@ -85,18 +86,19 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, in
     return rules
 
 
-def cut(tokens: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """(doc_id, piece, start, length, ids): documents cut every ``capacity`` ids."""
+def cut(docs: DataFrame, path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32): texts as token ids, cut every ``capacity`` ids.
+
+    The ids themselves stay where they are made."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(doc, i, at // 4, len(part) // 4, part)
+        for batch in encoded(batches, path, end_id):
+            rows = [(doc, i, at // 4, len(part) // 4, zlib.crc32(part))
                     for doc, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist())
                     for i, at in enumerate(range(0, len(ids), 4 * capacity)) for part in [ids[at:at + 4 * capacity]]]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["doc_id", "piece", "start", "length", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return tokens.select("doc_id", "ids").mapInArrow(split, "doc_id long, piece long, start long, length long, ids binary").withColumn(
-        "piece", F.col("piece").cast("int"))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        split, "doc_id long, piece long, start long, length long, ids_crc32 long").withColumn("piece", F.col("piece").cast("int"))
 
 
 def ranked(pieces: DataFrame) -> DataFrame:
@@ -142,9 +144,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str | None = None, end_id: int
 
     A NULL or empty text is a piece of its end id alone; no rows give no rows.
     """
-    ids = with_ids(docs, tokenizer or tokenizer_path("word_bpe_49k.json"), end_id)
-    pieces = cut(ids, capacity).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(saved(pieces, "pieces"), capacity)
+    return pack(saved(cut(docs, tokenizer or tokenizer_path("word_bpe_49k.json"), end_id, capacity), "pieces"), capacity)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:

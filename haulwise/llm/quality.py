@@ -24,6 +24,8 @@ from haulwise.llm.words import _IS_SPACE, mix, slices, words
 ORDER = 4
 BITS = 6
 WINDOW = 8
+# Bytes of text looked at together: the arrays for it take some hundred times as much.
+SLICE = 1 << 18
 LOW_SPREADS = 6.0
 HIGH_SPREADS = 4.0
 
@@ -62,7 +64,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
             langs = np.array([x or "" for x in batch["lang"].to_pylist()], object)
-            for first, texts in slices(batch["text"].to_pylist()):
+            for first, texts in slices((text.as_py() for text in batch["text"]), SLICE):
                 own = langs[first:first + len(texts)]
                 for lang in set(own):
                     codes, begin = grams([t.decode() for t, x in zip(texts, own) if x == lang])
@@ -76,6 +78,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
         for lang, runs in held.items():
             keys, n = summed(*map(np.concatenate, zip(*runs)))
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys), pa.array(n)], ["lang", "gram", "n"])
+        pa.default_memory_pool().release_unused()
 
     return (docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
             .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
@@ -165,7 +168,7 @@ def scored(docs: DataFrame, models: dict[str, tuple[np.ndarray, np.ndarray]]) ->
         ready: dict[str, Model] = {}
         for batch in batches:
             langs = [x or "" for x in batch["lang"].to_pylist()]
-            for first, texts in slices(batch["text"].to_pylist()):
+            for first, texts in slices((text.as_py() for text in batch["text"]), SLICE):
                 bits = np.full(len(texts), np.nan)
                 own = np.array(langs[first:first + len(texts)], object)
                 for lang in set(own) & shared.value.keys():
@@ -181,6 +184,7 @@ def scored(docs: DataFrame, models: dict[str, tuple[np.ndarray, np.ndarray]]) ->
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, len(texts)), pa.array(own, pa.string()), pa.array(bits, from_pandas=True),
                      *(pa.array(stats[c], pa.int64()) for c in STATS)], ["doc_id", "lang", "bits", *STATS])
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(
         score, "doc_id long, lang string, bits double, " + ", ".join(f"{c} long" for c in STATS))

@@ -98,20 +98,24 @@ class Encoder:
             yield b"".join([self.known[piece] for piece in own])
 
 
+def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids) of batches (doc_id, text), some texts at a time. The pieces that a task has
+    met are dropped at its end, so that a worker holds no more than its library afterwards."""
+    end, encoder = end_id.to_bytes(4, "little"), Encoder.of(path)
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_TEXTS):
+            part = batch.slice(at, SLICE_TEXTS)
+            ids = [found + end for found in encoder.encode(part["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+    encoder.known = {}
+    pa.default_memory_pool().release_unused()
+
+
 def with_ids(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     """(doc_id, ids): the token ids of every text and ``end_id`` after them.
 
     ``ids`` holds little-endian unsigned 32-bit integers. A NULL text counts as empty. Other
     columns of ``docs`` are dropped.
     """
-    end = end_id.to_bytes(4, "little")
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), SLICE_TEXTS):
-                part = batch.slice(at, SLICE_TEXTS)
-                ids = [found + end for found in Encoder.of(path).encode(part["text"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, ids binary")
+        lambda batches: encoded(batches, path, end_id), "doc_id long, ids binary")
