@@ -136,6 +136,8 @@ def reprice_orders(orders: DataFrame, accounts: DataFrame, rate_rules: DataFrame
         return Outcome(row, {})
     upd = priced.select("order_id", F.col("price").alias("_new"))
     new_orders = (orders.join(upd, "order_id", "left")
+                  .withColumn("last_modified_date", F.when(F.col("_new").isNotNull(), ts(parse_ts(as_of))).otherwise(F.col("last_modified_date")))
+                  .withColumn("last_modified_by", F.when(F.col("_new").isNotNull(), "REPRICE").otherwise(F.col("last_modified_by")))
                   .withColumn("total_cost", F.coalesce(F.col("_new"), F.col("total_cost")))
                   .select(*orders.columns))
     text = lambda c: F.concat(F.lit("TotalCost="), F.coalesce(c.cast("string"), F.lit("NULL")))

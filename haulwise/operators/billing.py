@@ -107,8 +107,10 @@ def invoice_table_rows(new: DataFrame, created_by: str) -> DataFrame:
 def bill_orders(selected: DataFrame, orders: DataFrame, invoices: DataFrame,
                 accounts: DataFrame, rate_rules: DataFrame, at: Column,
                 payment_terms: int = 30, created_by: str = "system",
-                double_discount: bool = True) -> Outcome:
-    """Invoice the selected orders and derive the changed orders, invoices and accounts."""
+                double_discount: bool = True, stamp: bool = True) -> Outcome:
+    """Invoice the selected orders and derive the changed orders, invoices and accounts.
+
+    ``stamp`` marks the orders as modified by ``created_by`` at the time of their invoice."""
     rows = invoice_rows(selected, accounts, rate_rules, at, payment_terms, double_discount)
     start = max_id(invoices, "invoice_id", INVOICE_ID_FLOOR)
     new = assign_ids(rows, "order_id", "invoice_id", start).cache()
@@ -116,11 +118,14 @@ def bill_orders(selected: DataFrame, orders: DataFrame, invoices: DataFrame,
                         "sub_total", "discount_amount", "tax_amount", "total_amount", "status")
     new_invoices = invoices.unionByName(invoice_table_rows(new, created_by))
     billed = new.select("order_id", F.col("sub_total").alias("_cost"),
-                        F.col("was_unpriced").alias("_repriced"))
+                        F.col("was_unpriced").alias("_repriced"), F.col("invoice_date").alias("_at"))
+    stamped = F.lit(stamp) & F.col("_at").isNotNull()
     new_orders = (orders.join(billed, "order_id", "left")
                   .withColumn("is_billed", F.col("is_billed") | F.col("_cost").isNotNull())
                   .withColumn("total_cost", F.when(F.col("_repriced"), F.col("_cost"))
                               .otherwise(F.col("total_cost")))
+                  .withColumn("last_modified_date", F.when(stamped, F.col("_at")).otherwise(F.col("last_modified_date")))
+                  .withColumn("last_modified_by", F.when(stamped, F.lit(created_by)).otherwise(F.col("last_modified_by")))
                   .select(*orders.columns))
     new_accounts = refresh_balances(accounts, new_invoices, touched=new)
     return Outcome(result, {"invoices": new_invoices, "freight_orders": new_orders,
@@ -241,8 +246,11 @@ def apply_discounts(requests: DataFrame, orders: DataFrame, invoices: DataFrame,
     result = res.select("order_id", "request_id", "discount_pct", "total_cost", "invoice_id",
                         "sub_total", "discount_amount", "total_amount")
 
-    upd = result.select("order_id", F.col("discount_pct").alias("_pct"), F.col("total_cost").alias("_cost"))
+    upd = result.select("order_id", F.col("discount_pct").alias("_pct"), F.col("total_cost").alias("_cost")).join(
+        winners.select("order_id", F.col("requested_at").alias("_at"), F.coalesce("requested_by", F.lit("system")).alias("_by")), "order_id")
     new_orders = (orders.join(upd, "order_id", "left")
+                  .withColumn("last_modified_date", F.coalesce("_at", "last_modified_date"))
+                  .withColumn("last_modified_by", F.coalesce("_by", "last_modified_by"))
                   .withColumn("discount_pct", F.coalesce(F.col("_pct"), F.col("discount_pct")))
                   .withColumn("total_cost", F.coalesce(F.col("_cost"), F.col("total_cost")))
                   .select(*orders.columns))
@@ -261,7 +269,8 @@ def apply_discounts(requests: DataFrame, orders: DataFrame, invoices: DataFrame,
                            F.coalesce(F.col("requested_by"), F.lit("system")).alias("changed_by"),
                            F.col("requested_at").alias("changed_at")))
     rejects = r.filter(F.col("reason").isNotNull()).select("request_id", "order_id", "reason")
-    return Outcome(result, {"freight_orders": new_orders, "invoices": new_invoices},
+    new_accounts = refresh_balances(accounts, new_invoices, touched=invoices.join(inv_upd.select("invoice_id"), "invoice_id", "left_semi"))
+    return Outcome(result, {"freight_orders": new_orders, "invoices": new_invoices, "accounts": new_accounts},
                    rejects=rejects, audit=audit)
 
 

@@ -163,41 +163,43 @@ def check_constraints(tables: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, out).distinct()
 
 
-# Settings the jobs read, with their types and defaults.
+# Settings with their types and defaults.
 SETTINGS = {
     "DefaultPaymentTerms": ("int", "30"),
     "ArchiveDaysOld": ("int", "365"),
-    "FuelSurchargeRate": ("decimal(5,4)", "0.15"),
+    "MaxDriverHoursDay": ("int", "10"),
+    "BatchLockTimeout": ("int", None),
+    "FuelSurcharge": ("decimal(19,4)", "0.15"),
+    "TaxRate": ("decimal(19,4)", "0"),
+    "MaxCreditCheckAmount": ("decimal(19,4)", None),
     "EODReportEmail": ("string", None),
+    "SmtpServer": ("string", None),
+    "PODBasePath": ("string", None),
 }
 
 
-def settings_lookup(settings: DataFrame | None) -> DataFrame:
-    """Typed settings: one row per known key with its value as text, the typed value (NULL
-    when unparsable), the default, the effective value and where it came from.
+def settings_lookup(settings: DataFrame) -> DataFrame:
+    """One row per known setting: its stored text, the value as its type reads it (NULL when it
+    cannot), the default, the value in effect and where that came from.
 
-    ``settings`` has columns setting_key and setting_value (any may be missing).
+    Keys compare trimmed and case-insensitively; of repeated ones the highest setting_id counts.
     """
-    spark = SparkSession.getActiveSession()
-    known = spark.createDataFrame([(k, t, d) for k, (t, d) in SETTINGS.items()],
-                                  "setting_key string, value_type string, default_value string")
-    if settings is None:
-        settings = spark.createDataFrame([], "setting_key string, setting_value string")
-    stored = settings.select(F.trim(F.col("setting_key")).alias("setting_key"), "setting_value")
-    # Stack the known keys and the stored values and fold them per key (no join needed).
-    j = (known.unionByName(stored, allowMissingColumns=True)
-         .groupBy("setting_key")
-         .agg(F.max("value_type").alias("value_type"), F.max("default_value").alias("default_value"),
-              F.max("setting_value").alias("setting_value"))
-         .filter(F.col("value_type").isNotNull()))
-    typed = (F.when(F.col("value_type") == "int", F.expr("try_cast(trim(setting_value) AS INT)").cast("string"))
-             .when(F.col("value_type").startswith("decimal"),
-                   F.expr("try_cast(trim(setting_value) AS DECIMAL(5,4))").cast("string"))
-             .otherwise(F.col("setting_value")))
-    return j.select("setting_key", "value_type", "setting_value", typed.alias("parsed_value"),
-                    "default_value",
-                    F.coalesce(typed, F.col("default_value")).alias("effective_value"),
-                    F.when(typed.isNotNull(), F.lit("setting")).otherwise(F.lit("default")).alias("source"))
+    known = settings.sparkSession.createDataFrame([(k.lower(), k, t, d) for k, (t, d) in SETTINGS.items()],
+                                                  "key string, setting_key string, value_type string, default_value string")
+    stored = settings.groupBy(F.lower(F.trim("setting_key")).alias("key")).agg(F.max(F.struct("setting_id", F.trim("setting_value").alias("value"))).alias("last"))
+    value = F.col("last.value")
+    typed = (F.when(F.col("value_type") == "int", value.try_cast("int").cast("string"))
+             .when(F.col("value_type") == "string", F.when(value != "", value)).otherwise(value.try_cast("decimal(19,4)").cast("string")))
+    return known.join(stored, "key", "left").select(
+        "setting_key", "value_type", value.alias("setting_value"), typed.alias("parsed_value"), "default_value",
+        F.coalesce(typed, "default_value").alias("effective_value"), F.when(typed.isNotNull(), "setting").otherwise("default").alias("source"))
+
+
+def whole_setting(settings: DataFrame, key: str, least: int = 0) -> int:
+    """A setting that is a whole number from ``least`` up, or else its default."""
+    row = settings_lookup(settings).where(F.col("setting_key") == key).first()
+    own = int(row["parsed_value"]) if row["parsed_value"] is not None else least - 1
+    return own if own >= least else int(row["default_value"])
 
 
 def _constraints_sql() -> str:

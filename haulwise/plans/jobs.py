@@ -160,6 +160,11 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.load_tables(spark, data_dir, target)
 
 
+def settings_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known setting with the value in effect."""
+    return integrity.settings_lookup(load(spark, data_dir)["settings"])
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, reference, not-null and length violations in the state tables."""
     return integrity.check_constraints(load(spark, data_dir))

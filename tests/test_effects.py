@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from haulwise.operators import billing
+from haulwise.operators import billing, integrity
 from haulwise.plans import order_requests
 from haulwise.sources.tables import load
 from tests.conftest import data_root
@@ -111,3 +111,30 @@ def test_log_rows_are_added_once(spark, tiny_dir, tmp_path):
     first = order_requests.order_desk_log(spark, tiny_dir, log)
     again = order_requests.order_desk_log(spark, tiny_dir, log)
     assert spark.read.parquet(log).count() == first.count() == again.count() > 0
+
+
+def test_settings_in_effect(spark):
+    rows = [(1, "ArchiveDaysOld", "90"), (3, " archivedaysold", " 120 "), (2, "ArchiveDaysOld", "400"), (4, "TaxRate", "none"), (5, "Other", "1"), (6, "DefaultPaymentTerms", "-5")]
+    settings = spark.createDataFrame(rows, "setting_id long, setting_key string, setting_value string")
+    got = {r.setting_key: (r.effective_value, r.source) for r in integrity.settings_lookup(settings).collect()}
+    assert len(got) == len(integrity.SETTINGS)
+    assert got["ArchiveDaysOld"] == ("120", "setting") and got["TaxRate"] == ("0", "default")
+    assert integrity.whole_setting(settings, "ArchiveDaysOld") == 120 and integrity.whole_setting(settings, "DefaultPaymentTerms") == 30
+
+
+def test_refreshed_invoices_keep_what_is_stored(spark, tiny_dir):
+    t = load(spark, tiny_dir)
+    before = {r.invoice_id: r for r in t["invoices"].collect()}
+    after = {r.invoice_id: r for r in order_requests.refresh_invoices(spark, tiny_dir).collect()}
+    for key, r in before.items():
+        assert all(after[key][c] == r[c] for c in ("account_id", "order_id", "invoice_date", "due_date", "tax_amount"))
+    new = [r for key, r in after.items() if key not in before]
+    assert sorted(r.invoice_id for r in new) == list(range(max(before) + 1, max(before) + 1 + len(new))) and new
+    assert len({r.order_id for r in new}) == len(new) and not {r.order_id for r in new} & {r.order_id for r in before.values()}
+    terms = integrity.whole_setting(t["settings"], "DefaultPaymentTerms")
+    assert all((r.due_date - r.invoice_date).days == terms and r.total_amount == r.sub_total - r.discount_amount for r in new)
+    open_ = defaultdict(int)
+    for r in after.values():
+        open_[r.account_id] += 0 if clean(r.status).lower() in ("paid", "void") else r.total_amount - r.paid_amount
+    known = {r.account_id for r in t["accounts"].collect()}
+    assert all(r.account_balance == (open_[r.account_id] if r.account_id in known else None) for r in after.values())
