@@ -194,24 +194,43 @@ def cascade_shipment_status(events: DataFrame, shipments: DataFrame,
     return Outcome(result, tables, rejects=quarantined, audit=audit)
 
 
-def shipment_updates(ev: DataFrame) -> DataFrame:
-    """Per shipment, the fields the events set (NULL where no event sets them)."""
+def progress() -> list[Column]:
+    """What a shipment's events say of its progress. Repeated events change none of it, nor does
+    the order of arrival, so streams use these aggregates too."""
     order = F.struct("event_time", "event_id")
     st = F.col("ev_status")
 
-    def last_time(status: str) -> Column:
-        return F.max(F.when(st == status, F.col("event_time")))
+    def last_time(*statuses: str) -> Column:
+        return F.max(F.when(st.isin(*statuses), F.col("event_time")))
+
+    return [F.max_by("ev_status", order).alias("_status"),
+            last_time("PickedUp").alias("_pickup"),
+            F.min(F.when(st == "InTransit", F.col("event_time"))).alias("_transit"),
+            last_time("Delivered").alias("_delivered"),
+            last_time("Delivered", "Failed").alias("_end"),
+            F.max_by(F.col("miles_logged"), F.when(F.col("miles_logged").isNotNull(), order)).alias("_miles")]
+
+
+def progressed() -> dict[str, Column]:
+    """The fields of a stored shipment, joined with its ``progress`` if it has any."""
+    return {
+        "status": F.coalesce("_status", "status"),
+        "actual_pickup_time": F.coalesce("_pickup", "actual_pickup_time"),
+        "start_time": F.coalesce("start_time", "_transit"),
+        "actual_delivery_time": F.coalesce("_delivered", "actual_delivery_time"),
+        "end_time": F.coalesce("_end", "end_time"),
+        "miles_logged": F.coalesce("_miles", "miles_logged"),
+    }
+
 
+def shipment_updates(ev: DataFrame) -> DataFrame:
+    """Per shipment, the fields the events set (NULL where no event sets them)."""
+    order = F.struct("event_time", "event_id")
+    st = F.col("ev_status")
     return (ev.groupBy("shipment_id")
-            .agg(F.max_by("ev_status", order).alias("_status"),
-                 last_time("PickedUp").alias("_pickup"),
-                 F.min(F.when(st == "InTransit", F.col("event_time"))).alias("_transit"),
-                 last_time("Delivered").alias("_delivered"),
-                 F.max(F.when(st.isin("Delivered", "Failed"), F.col("event_time"))).alias("_end"),
+            .agg(*progress(),
                  F.max_by(F.col("notes"), F.when(st == "Failed", order)).alias("_reason"),
                  F.max(F.when(st == "Failed", F.lit(True))).alias("_has_fail"),
-                 F.max_by(F.col("miles_logged"),
-                          F.when(F.col("miles_logged").isNotNull(), order)).alias("_miles"),
                  F.max_by(F.col("pod_path"),
                           F.when((codes.canonical(F.col("kind"), codes.EVENT_KINDS) == "Complete") & F.col("pod_path").isNotNull(), order)).alias("_pod"),
                  F.sort_array(F.collect_list(F.when(~F.col("is_fail") & F.col("notes").isNotNull(),
@@ -230,13 +249,8 @@ def apply_shipment_events(events: DataFrame, shipments: DataFrame, orders: DataF
     upd = shipment_updates(ev)
     s = shipments.join(upd, "shipment_id")
     new_cols = {
-        "status": F.col("_status"),
-        "actual_pickup_time": F.coalesce(F.col("_pickup"), F.col("actual_pickup_time")),
-        "start_time": F.coalesce(F.col("start_time"), F.col("_transit")),
-        "actual_delivery_time": F.coalesce(F.col("_delivered"), F.col("actual_delivery_time")),
-        "end_time": F.coalesce(F.col("_end"), F.col("end_time")),
+        **progressed(),
         "failure_reason": F.when(F.col("_has_fail"), F.col("_reason")).otherwise(F.col("failure_reason")),
-        "miles_logged": F.coalesce(F.col("_miles"), F.col("miles_logged")),
         "proof_of_delivery_path": F.coalesce(F.col("_pod"), F.col("proof_of_delivery_path")),
         # Notes follow those the shipment has; concat_ws leaves out what is NULL.
         "driver_notes": F.when(F.size("_notes") > 0, F.concat_ws(" | ", "driver_notes", F.transform("_notes", lambda x: x["notes"])))

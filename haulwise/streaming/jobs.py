@@ -1,21 +1,10 @@
 """Streaming jobs over the shipment-event, payment and GPS feeds.
 
-Each job reads its feed as a file stream (a landing folder of Parquet files) and keeps one or
-more derived tables current:
-
-1. per-key event state lives in Structured Streaming's state store (``stateful``): each
-   order, shipment or invoice keeps its events once per id, and late events are placed by
-   event time, so a micro-batch touches only the keys it carries;
-2. the stateful step yields the updated rows of those keys; ``foreachBatch`` refreshes what
-   depends on them (daily report rows, driver rows, board rows, account balances) with the
-   same operators as the batch jobs;
-3. results are upserted into keyed logs (``KeyedLog``) written per batch id, so a batch re-run
-   after a restart rewrites the same files.
-
-The driver-location job is a plain streaming aggregate (one state row per driver). The
-log-only variant of the order-status stream (``stream_order_status`` here, events logged per
-batch and touched orders recomputed from the log) needs no Python workers; the registered
-query uses the state-store variant in ``stateful``.
+Each job reads its feed as a file stream (a landing folder of Parquet files) and aggregates it
+per order, shipment, invoice or driver with Spark's own streaming aggregates. These depend neither
+on the order of arrival nor on repeats, so late and redelivered events need no care of their own.
+Every micro-batch yields the new values of the keys it touches; ``foreachBatch`` derives the rows
+that depend on them with the operators of the batch jobs and merges them into a ``LiveTable``.
 
 The final tables are read with ``*_result`` functions; untouched keys keep their values from
 the stored tables.
@@ -23,17 +12,19 @@ the stored tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from haulwise.functions import codes
 from haulwise.operators import billing, reports, shipments as shp
-from haulwise.sources.schemas import GPS_PINGS, SHIPMENT_EVENTS
+from haulwise.sources.schemas import GPS_PINGS, PAYMENTS, SHIPMENT_EVENTS
 from haulwise.sources.tables import Tables
-from haulwise.streaming.state import EventLog, KeyedLog
+from haulwise.streaming.live import LiveTable
 
 BOARD_AS_OF = "2025-01-08 06:00:00"
 
@@ -43,16 +34,11 @@ class StreamConfig:
     """Where a streaming job reads from and keeps its state."""
 
     source_dir: str          # landing folder of the feed (Parquet files)
-    work_dir: str            # shared folder for the checkpoint and the job's logs
+    work_dir: str            # shared folder for the checkpoint and the job's tables
     max_files_per_trigger: int = 1
     available_now: bool = True
-    compact_every: int = 50  # compact each log after this many micro-batches
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.work_dir.rstrip('/')}/checkpoint"
-
-    def log(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.work_dir.rstrip('/')}/{name}"
 
 
@@ -62,186 +48,158 @@ def read_feed(spark: SparkSession, cfg: StreamConfig, schema: T.StructType) -> D
             .parquet(cfg.source_dir))
 
 
-def _start(df: DataFrame, cfg: StreamConfig, handler, name: str, mode: str = "append",
-           logs: tuple = ()) -> StreamingQuery:
-    """Start the query; after every ``compact_every`` batches the given logs are compacted."""
-    spark = df.sparkSession
+def _run(writer: DataStreamWriter, cfg: StreamConfig) -> StreamingQuery:
+    query = (writer.trigger(availableNow=True) if cfg.available_now else writer.trigger(processingTime="30 seconds")).start()
+    if cfg.available_now:
+        query.awaitTermination()
+    return query
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        handler(batch, batch_id)
-        if cfg.compact_every and (batch_id + 1) % cfg.compact_every == 0:
-            for log in logs:
-                log.compact(spark, batch_id)
 
-    writer = (df.writeStream.queryName(name).outputMode(mode)
-              .option("checkpointLocation", cfg.checkpoint).foreachBatch(run))
-    writer = writer.trigger(availableNow=True) if cfg.available_now else writer.trigger(processingTime="30 seconds")
-    q = writer.start()
-    if cfg.available_now:
-        q.awaitTermination()
-    return q
+def _start(changed: DataFrame, cfg: StreamConfig, name: str, handle: Callable[[DataFrame], None]) -> StreamingQuery:
+    """Give ``handle`` the rows of ``changed`` that each micro-batch updates.
 
+    They are stored first: every further look at the batch would aggregate it again."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(cfg.path("batch"))
+        handle(batch.sparkSession.read.schema(batch.schema).parquet(cfg.path("batch")))
 
-# ----------------------------------------------------------------------------- logs
+    return _run(changed.writeStream.queryName(name).outputMode("update")
+                .option("checkpointLocation", cfg.path("checkpoint")).foreachBatch(each), cfg)
 
-def _event_log(cfg: StreamConfig) -> EventLog:
-    return EventLog(cfg.log("events"), SHIPMENT_EVENTS, "event_id")
 
+# ----------------------------------------------------------------------------- order status
 
-ORDER_STATUS = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
-                             T.StructField("last_event_id", T.LongType()),
-                             T.StructField("last_event_time", T.TimestampNTZType())])
-STREAM_INVOICE = T.StructType([
-    T.StructField("order_id", T.LongType()), T.StructField("account_id", T.LongType()),
-    T.StructField("invoice_date", T.TimestampNTZType()), T.StructField("due_date", T.TimestampNTZType()),
-    T.StructField("sub_total", T.DecimalType(19, 4)), T.StructField("discount_amount", T.DecimalType(19, 4)),
-    T.StructField("total_amount", T.DecimalType(19, 4)), T.StructField("status", T.StringType())])
-BALANCE = T.StructType([T.StructField("account_id", T.LongType()), T.StructField("balance", T.DecimalType(19, 4))])
-POSITION = T.StructType([T.StructField("driver_id", T.LongType()), T.StructField("latitude", T.DecimalType(9, 6)),
-                         T.StructField("longitude", T.DecimalType(9, 6)),
-                         T.StructField("ping_time", T.TimestampNTZType()), T.StructField("ping_id", T.LongType())])
+def order_changes(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
+    """(order_id, changes): all changes (event_time, event_id, status) of an order's shipments into
+    a status that the order takes over.
 
+    The state of an order is the set of its events, of which a shipment has a handful."""
+    ships = tables["shipments"].select("shipment_id", "order_id", F.col("status").alias("stored"))
+    event = F.struct("shipment_id", "event_time", "event_id", shp.event_status(F.col("kind"), F.col("new_status")).alias("status"), "stored")
+    seen = (read_feed(spark, cfg, SHIPMENT_EVENTS).join(ships, "shipment_id").groupBy("order_id")
+            .agg(F.collect_set(event).alias("seen")).select("order_id", F.array_sort("seen").alias("seen")))
 
-def _touched_order_events(spark: SparkSession, log: EventLog, batch: DataFrame,
-                          shipments: DataFrame) -> DataFrame:
-    """All logged events of the orders that this batch's events touch."""
-    orders_of = shipments.select("shipment_id", "order_id")
-    touched_orders = batch.select("shipment_id").distinct().join(orders_of, "shipment_id").select("order_id").distinct()
-    ships = orders_of.join(touched_orders, "order_id", "left_semi").select("shipment_id")
-    return log.read(spark, ships)
+    def changes(e: Column, i: Column) -> Column:
+        last = F.get("seen", i - 1)
+        before = F.when(last["shipment_id"] == e["shipment_id"], last["status"]).otherwise(e["stored"])
+        return ~e["status"].eqNullSafe(before) & e["status"].isin(*codes.CASCADED_STATUSES)
 
+    return seen.select("order_id", F.transform(F.filter("seen", changes), lambda e: F.struct(e["event_time"], e["event_id"], e["status"])).alias("changes"))
 
-# ----------------------------------------------------------------------------- order status
 
-def order_status_log(cfg: StreamConfig) -> KeyedLog:
-    return KeyedLog(cfg.log("order_status"), ORDER_STATUS, ["order_id"])
+def order_status_table(cfg: StreamConfig) -> LiveTable:
+    return LiveTable(cfg.path("order_status"), "order_id long, status string, last_event_id long, last_event_time timestamp_ntz",
+                     "order_id", "order_id div 100000")
 
 
 def stream_order_status(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> StreamingQuery:
     """Keep order statuses current from shipment events (the stream twin of the cascade)."""
-    log, out = _event_log(cfg), order_status_log(cfg)
-    shipments = tables["shipments"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-        ev, _ = shp.known_events(_touched_order_events(spark, log, batch, shipments), shipments)
-        out.upsert(shp.order_status_changes(ev), batch_id)
-
-    return _start(read_feed(spark, cfg, SHIPMENT_EVENTS), cfg, handle, "order_status", logs=(log, out))
+    last = order_changes(spark, tables, cfg).select("order_id", F.array_max("changes").alias("c")).where("c is not null")
+    return _start(last.selectExpr("order_id", "c.status", "c.event_id as last_event_id", "c.event_time as last_event_time"),
+                  cfg, "order_status", order_status_table(cfg).merge)
 
 
 def order_status_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
-    return order_status_log(cfg).read(spark)
+    return order_status_table(cfg).read(spark)
 
 
 # ----------------------------------------------------------------------------- invoices
 
-BILLED_ORDER = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("total_cost", T.DecimalType(19, 4)),
-                            T.StructField("is_billed", T.BooleanType())])
+def invoice_table(cfg: StreamConfig) -> LiveTable:
+    return LiveTable(cfg.path("invoices"), "order_id long, account_id long, invoice_date timestamp_ntz, due_date timestamp_ntz, "
+                     "sub_total decimal(19,4), discount_amount decimal(19,4), total_amount decimal(19,4), status string",
+                     "order_id", "order_id div 100000")
 
 
-def invoice_log(cfg: StreamConfig) -> KeyedLog:
-    return KeyedLog(cfg.log("invoices"), STREAM_INVOICE, ["order_id"])
-
-
-def billed_log(cfg: StreamConfig) -> KeyedLog:
+def billed_table(cfg: StreamConfig) -> LiveTable:
     """Orders that the stream invoiced, with the price they have since."""
-    return KeyedLog(cfg.log("billed_orders"), BILLED_ORDER, ["order_id"])
+    return LiveTable(cfg.path("billed_orders"), "order_id long, total_cost decimal(19,4), is_billed boolean", "order_id", "order_id div 100000")
 
 
 def stream_invoice_on_delivery(spark: SparkSession, tables: Tables, cfg: StreamConfig,
                                payment_terms: int = 30) -> StreamingQuery:
     """Invoice each order once, as of its first change into Delivered, and mark it billed.
 
-    The per-order event state lives in the state store (``stateful.order_deliveries``). An event
-    that arrives late may move the time of delivery: the order's one invoice is then rewritten."""
-    from haulwise.streaming.stateful import order_deliveries
+    An event that arrives late may move the time of delivery: the order's one invoice is then rewritten."""
+    delivered = F.array_min(F.filter("changes", lambda c: c["status"] == "Delivered"))["event_time"]
+    deliveries = order_changes(spark, tables, cfg).select("order_id", delivered.alias("_delivered_at")).where("_delivered_at is not null")
 
-    out, billed = invoice_log(cfg), billed_log(cfg)
-    orders, invoices = tables["freight_orders"], tables["invoices"]
+    def handle(batch: DataFrame) -> None:
+        due = tables["freight_orders"].join(tables["invoices"], "order_id", "left_anti").join(batch, "order_id")
+        invoices = billing.invoice_rows(due, tables["accounts"], tables["rate_rules"], at=F.col("_delivered_at"), payment_terms=payment_terms).persist()
+        invoice_table(cfg).merge(invoices)
+        billed_table(cfg).merge(invoices.select("order_id", F.col("sub_total").alias("total_cost"), F.lit(True).alias("is_billed")))
+        invoices.unpersist()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sel = (orders.join(invoices.select("order_id"), "order_id", "left_anti")
-               .join(batch.withColumnRenamed("delivered_at", "_delivered_at"), "order_id"))
-        rows = billing.invoice_rows(sel, tables["accounts"], tables["rate_rules"],
-                                    at=F.col("_delivered_at"), payment_terms=payment_terms)
-        out.upsert(rows.select(*[f.name for f in STREAM_INVOICE.fields]), batch_id)
-        billed.upsert(out.read_all(spark).where(F.col("_batch") == batch_id).select(
-            "order_id", F.col("sub_total").alias("total_cost"), F.lit(True).alias("is_billed")), batch_id)
-
-    return _start(order_deliveries(spark, tables, cfg), cfg, handle, "invoice_on_delivery", mode="update",
-                  logs=(out, billed))
+    return _start(deliveries, cfg, "invoice_on_delivery", handle)
 
 
 def invoice_on_delivery_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     """Invoices created by the stream, one per order."""
-    return invoice_log(cfg).read(spark)
+    return invoice_table(cfg).read(spark)
 
 
 # ----------------------------------------------------------------------------- balances
 
-def balance_log(cfg: StreamConfig) -> KeyedLog:
-    return KeyedLog(cfg.log("balances"), BALANCE, ["account_id"])
+def paid_table(cfg: StreamConfig) -> LiveTable:
+    return LiveTable(cfg.path("paid_invoices"), "invoice_id long, _paid decimal(19,4), _status string", "invoice_id", "invoice_id div 100000")
 
 
-SHARE = T.StructType([T.StructField("invoice_id", T.LongType()), T.StructField("account_id", T.LongType()),
-                     T.StructField("delta", T.DecimalType(19, 4))])
+def balance_table(cfg: StreamConfig) -> LiveTable:
+    return LiveTable(cfg.path("balances"), "account_id long, balance decimal(19,4)", "account_id", "account_id div 100000")
 
 
-def share_log(cfg: StreamConfig) -> KeyedLog:
-    return KeyedLog(cfg.log("invoice_shares"), SHARE, ["invoice_id"])
+def _after_receipts(receipts: str) -> Column:
+    """Paid amount and status of an invoice after its receipts, in (payment_date, payment_id) order:
+    Paid once nothing is left to pay, PartialPaid while something is paid, otherwise as before."""
+    def pay(inv: Column, receipt: Column) -> Column:
+        paid = (inv["paid"] + receipt["amount"]).cast("decimal(19,4)")
+        return F.struct(paid.alias("paid"), F.when(paid >= F.col("total_amount"), "Paid").when(paid > 0, "PartialPaid").otherwise(inv["status"]).alias("status"))
 
+    return F.aggregate(F.array_sort(receipts), F.struct(F.col("paid_amount").cast("decimal(19,4)").alias("paid"), "status"), pay)
 
-def stream_customer_balances(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> StreamingQuery:
-    """Recompute touched accounts' balances as payments stream in.
 
-    Each invoice's receipts live in the state store (``stateful.invoice_share_updates``),
-    which yields the change of the invoice's open share; per micro-batch the changes are
-    upserted by invoice, and each touched account's balance is its stored open balance plus
-    the changes of all its invoices, summed with a partial aggregate, so one very large
-    account is not gathered into one task or one state entry.
-    """
-    from haulwise.streaming.stateful import invoice_share_updates
+def stream_customer_balances(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> StreamingQuery:
+    """Recompute the balances of accounts whose invoices receive payments.
 
-    out, shares = balance_log(cfg), share_log(cfg)
-    base = billing.account_balances(tables["invoices"])
+    The state of an invoice is the set of its receipts. Receipts of Void and unknown invoices
+    are left out."""
+    payable = tables["invoices"].where(F.lower(F.trim("status")) != "void")
+    receipts = (read_feed(spark, cfg, PAYMENTS).join(payable.select("invoice_id"), "invoice_id").groupBy("invoice_id")
+                .agg(F.collect_set(F.struct("payment_date", "payment_id", "amount")).alias("_receipts")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        shares.upsert(batch.select("invoice_id", "account_id", "delta"), batch_id)
-        touched = batch.select("account_id").distinct()
-        deltas = (shares.read(spark).join(touched, "account_id", "left_semi")
-                  .groupBy("account_id").agg(F.sum("delta").alias("_d")))
-        rows = (deltas.join(base, "account_id", "left")
-                .select("account_id", (F.coalesce(F.col("_open"), F.lit(0)) + F.col("_d"))
-                        .cast("decimal(19,4)").alias("balance")))
-        out.upsert(rows, batch_id)
+    def handle(batch: DataFrame) -> None:
+        paid = payable.join(batch, "invoice_id").withColumn("_new", _after_receipts("_receipts")).persist()
+        paid_table(cfg).merge(paid.selectExpr("invoice_id", "_new.paid as _paid", "_new.status as _status"))
+        touched = paid.select("account_id").distinct()
+        now = (tables["invoices"].join(touched, "account_id", "left_semi").join(paid_table(cfg).read(spark), "invoice_id", "left")
+               .withColumns({"paid_amount": F.coalesce("_paid", "paid_amount"), "status": F.coalesce("_status", "status")}))
+        balance_table(cfg).merge(touched.join(billing.account_balances(now), "account_id", "left")
+                                 .select("account_id", F.coalesce("_open", F.lit(0)).alias("balance")))
+        paid.unpersist()
 
-    return _start(invoice_share_updates(spark, tables, cfg), cfg, handle, "customer_balances", mode="update",
-                  logs=(out, shares))
+    return _start(receipts, cfg, "customer_balances", handle)
 
 
 def customer_balances_result(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
-    return balance_log(cfg).read(spark)
+    return balance_table(cfg).read(spark)
 
 
 # ----------------------------------------------------------------------------- positions
 
-def position_log(cfg: StreamConfig) -> KeyedLog:
-    return KeyedLog(cfg.log("positions"), POSITION, ["driver_id"])
+def position_table(cfg: StreamConfig) -> LiveTable:
+    return LiveTable(cfg.path("positions"), "driver_id long, latitude decimal(9,6), longitude decimal(9,6), ping_time timestamp_ntz, ping_id long",
+                     "driver_id", "driver_id div 100000")
 
 
 def stream_driver_locations(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> StreamingQuery:
     """Latest usable ping per known driver; repeated or late pings never move it back.
 
     Pings of unknown drivers go to a table of their own (``unknown_driver_pings``), each once."""
-    out = position_log(cfg)
     known = tables["drivers"].select("driver_id")
     pings = read_feed(spark, cfg, GPS_PINGS)
-    aside = (pings.join(known, "driver_id", "left_anti").dropDuplicates(["ping_id"]).writeStream.queryName("unknown_driver_pings")
-             .option("checkpointLocation", cfg.log("checkpoint-unknown")).option("path", cfg.log("unknown_driver_pings")).format("parquet"))
-    aside = (aside.trigger(availableNow=True) if cfg.available_now else aside.trigger(processingTime="30 seconds")).start()
-    if cfg.available_now:
-        aside.awaitTermination()
+    _run(pings.join(known, "driver_id", "left_anti").dropDuplicates(["ping_id"]).writeStream.queryName("unknown_driver_pings")
+         .option("checkpointLocation", cfg.path("checkpoint-unknown")).option("path", cfg.path("unknown_driver_pings")).format("parquet"), cfg)
     usable = (pings.join(known, "driver_id")
               .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                       & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))))
@@ -249,22 +207,18 @@ def stream_driver_locations(spark: SparkSession, tables: Tables, cfg: StreamConf
               .agg(F.max_by(F.struct("latitude", "longitude", "ping_time", "ping_id"),
                             F.struct("ping_time", "ping_id")).alias("_p"))
               .select("driver_id", "_p.*"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out.upsert(batch, batch_id)
-
-    return _start(latest, cfg, handle, "driver_locations", mode="update", logs=(out,))
+    return _start(latest, cfg, "driver_locations", position_table(cfg).merge)
 
 
 def unknown_driver_pings(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     """Pings set aside because no driver has their id."""
-    return spark.read.schema(GPS_PINGS).parquet(cfg.log("unknown_driver_pings"))
+    return spark.read.schema(GPS_PINGS).parquet(cfg.path("unknown_driver_pings"))
 
 
 def driver_locations_result(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
     """Per driver with a kept ping: the newer of the stored position and the latest ping."""
     d = tables["drivers"]
-    p = position_log(cfg).read(spark)
+    p = position_table(cfg).read(spark)
     newer = F.col("last_location_update").isNull() | (F.col("ping_time") > F.col("last_location_update"))
     return (p.join(d.select("driver_id", "last_known_lat", "last_known_lng", "last_location_update"), "driver_id")
             .select("driver_id",
@@ -273,154 +227,101 @@ def driver_locations_result(spark: SparkSession, tables: Tables, cfg: StreamConf
                     F.when(newer, F.col("ping_time")).otherwise(F.col("last_location_update")).alias("location_time")))
 
 
-# ----------------------------------------------------------------------------- shipment state
-
-SHIPMENT_STATE_COLS = ("status", "start_time", "actual_pickup_time", "actual_delivery_time", "end_time",
-                       "miles_logged")
-
-
-def shipment_log(cfg: StreamConfig) -> KeyedLog:
-    fields = [T.StructField("shipment_id", T.LongType())] + [
-        T.StructField(c, T.StringType() if c == "status" else
-                      T.IntegerType() if c == "miles_logged" else T.TimestampNTZType())
-        for c in SHIPMENT_STATE_COLS]
-    return KeyedLog(cfg.log("shipments"), T.StructType(fields), ["shipment_id"])
-
-
-def current_shipments(spark: SparkSession, shipments: DataFrame, log: KeyedLog) -> DataFrame:
-    """The given stored shipments with the fields the stream has updated so far (only their
-    keys are read from the log)."""
-    upd = (log.read(spark, shipments.select("shipment_id"))
-           .select("shipment_id", *[F.col(c).alias(f"_u_{c}") for c in SHIPMENT_STATE_COLS]))
-    j = shipments.join(upd, "shipment_id", "left")
-    has = F.col("_u_status").isNotNull()
-    return j.withColumns({c: F.when(has, F.col(f"_u_{c}")).otherwise(F.col(c)) for c in SHIPMENT_STATE_COLS}) \
-        .select(*shipments.columns)
-
+# ----------------------------------------------------------------------------- shipments
 
-def _shipment_stream(spark: SparkSession, tables: Tables, cfg: StreamConfig, name: str, after,
-                     out: KeyedLog) -> StreamingQuery:
-    """Keep shipments updated by their events, then let ``after`` refresh a derived table.
+def progress_table(cfg: StreamConfig) -> LiveTable:
+    """What the events say of each shipment (see ``shipments.progress``)."""
+    return LiveTable(cfg.path("shipments"), "shipment_id long, _status string, _pickup timestamp_ntz, _transit timestamp_ntz, "
+                     "_delivered timestamp_ntz, _end timestamp_ntz, _miles int", "shipment_id", "shipment_id div 100000")
 
-    Each shipment's events live in the streaming state store (``stateful``); a micro-batch
-    yields the updated fields of the shipments it touched, which are upserted into the
-    shipment log. ``after(current, touched, batch_id)`` gets ``current(subset)``, which
-    returns a subset of the stored shipments with their streamed updates, and the stored rows
-    of the touched shipments; it narrows to the rows it needs before asking for current values.
-    """
-    from haulwise.streaming.stateful import shipment_state_updates
 
-    ship_log = shipment_log(cfg)
-    shipments = tables["shipments"]
+def _shipment_stream(spark: SparkSession, tables: Tables, cfg: StreamConfig, name: str,
+                     refresh: Callable[[Callable[[DataFrame], DataFrame], DataFrame], None]) -> StreamingQuery:
+    """Keep shipments updated by their events, then let ``refresh`` bring a derived table up to date.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ship_log.upsert(batch.select("shipment_id", *SHIPMENT_STATE_COLS), batch_id)
-        touched_rows = shipments.join(batch.select("shipment_id"), "shipment_id", "left_semi")
-        after(lambda subset: current_shipments(spark, subset, ship_log), touched_rows, batch_id)
+    ``refresh(current, touched)`` gets the stored rows of the shipments that the batch touched, and
+    a function that brings any stored shipments up to date."""
+    events = (read_feed(spark, cfg, SHIPMENT_EVENTS).join(tables["shipments"].select("shipment_id"), "shipment_id")
+              .withColumn("ev_status", shp.event_status(F.col("kind"), F.col("new_status"))))
 
-    return _start(shipment_state_updates(spark, tables, cfg), cfg, handle, name, mode="update",
-                  logs=(ship_log, out))
+    def current(stored: DataFrame) -> DataFrame:
+        return stored.join(progress_table(cfg).read(spark), "shipment_id", "left").withColumns(shp.progressed()).select(stored.columns)
 
+    def handle(batch: DataFrame) -> None:
+        progress_table(cfg).merge(batch)
+        refresh(current, tables["shipments"].join(batch, "shipment_id", "left_semi"))
 
-REPORT = T.StructType([
-    T.StructField("report_date", T.DateType()), T.StructField("total", T.LongType()),
-    T.StructField("delivered", T.LongType()), T.StructField("failed", T.LongType()),
-    T.StructField("cancelled", T.LongType()), T.StructField("active", T.LongType()),
-    T.StructField("on_time", T.LongType()), T.StructField("late", T.LongType()),
-    T.StructField("revenue", T.DecimalType(29, 4)), T.StructField("avg_delivery_minutes", T.LongType())])
+    return _start(events.groupBy("shipment_id").agg(*shp.progress()), cfg, name, handle)
 
 
-def daily_report_log(cfg: StreamConfig) -> KeyedLog:
-    return KeyedLog(cfg.log("daily_report"), REPORT, ["report_date"])
+def daily_report_table(cfg: StreamConfig) -> LiveTable:
+    return LiveTable(cfg.path("daily_report"), "report_date date, total long, delivered long, failed long, cancelled long, active long, "
+                     "on_time long, late long, revenue decimal(29,4), avg_delivery_minutes long", "report_date", "year(report_date)")
 
 
 def stream_daily_shipment_report(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> StreamingQuery:
     """Refresh the daily shipment report for the days of the shipments each batch touches."""
-    out = daily_report_log(cfg)
     orders = tables["freight_orders"].select("order_id", "required_date", "total_cost")
 
-    def after(current, touched: DataFrame, batch_id: int) -> None:
+    def refresh(current, touched: DataFrame) -> None:
         days = touched.select(F.to_date("assigned_date").alias("_day")).distinct()
-        stored = tables["shipments"].withColumn("_day", F.to_date("assigned_date"))
-        subset = stored.join(F.broadcast(days), "_day", "left_semi").drop("_day")
-        out.upsert(reports.daily_counts(current(subset).join(orders, "order_id")), batch_id)
+        stored = tables["shipments"].withColumn("_day", F.to_date("assigned_date")).join(days, "_day", "left_semi").drop("_day")
+        daily_report_table(cfg).merge(reports.daily_counts(current(stored).join(orders, "order_id")))
 
-    return _shipment_stream(spark, tables, cfg, "daily_shipment_report", after, out)
+    return _shipment_stream(spark, tables, cfg, "daily_shipment_report", refresh)
 
 
 def daily_report_result(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
     base = reports.daily_shipment_report(tables["shipments"], tables["freight_orders"])
-    upd = daily_report_log(cfg).read(spark)
-    return base.join(upd.select("report_date"), "report_date", "left_anti").unionByName(upd)
+    new = daily_report_table(cfg).read(spark)
+    return base.join(new, "report_date", "left_anti").unionByName(new)
 
 
-PERFORMANCE = T.StructType([
-    T.StructField("driver_id", T.LongType()), T.StructField("driver_name", T.StringType()),
-    T.StructField("home_base", T.StringType()), T.StructField("current_status", T.StringType()),
-    T.StructField("assigned", T.LongType()), T.StructField("delivered", T.LongType()),
-    T.StructField("failed", T.LongType()), T.StructField("delivery_pct", T.DoubleType()),
-    T.StructField("avg_delivery_minutes", T.LongType()), T.StructField("miles", T.LongType()),
-    T.StructField("on_time_pct", T.DoubleType())])
-
-
-def performance_log(cfg: StreamConfig) -> KeyedLog:
-    return KeyedLog(cfg.log("driver_performance"), PERFORMANCE, ["driver_id"])
+def performance_table(cfg: StreamConfig) -> LiveTable:
+    return LiveTable(cfg.path("driver_performance"), "driver_id long, driver_name string, home_base string, current_status string, assigned long, "
+                     "delivered long, failed long, delivery_pct double, avg_delivery_minutes long, miles long, on_time_pct double",
+                     "driver_id", "driver_id div 100000")
 
 
 def stream_driver_performance(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> StreamingQuery:
     """Refresh the drivers whose shipments each batch touches."""
-    out = performance_log(cfg)
-
-    def after(current, touched: DataFrame, batch_id: int) -> None:
-        ids = touched.select("driver_id").distinct()
-        d = tables["drivers"].join(ids, "driver_id", "left_semi")
-        subset = tables["shipments"].join(ids, "driver_id", "left_semi")
-        perf = reports.driver_performance(d, current(subset), tables["freight_orders"])
-        out.upsert(perf, batch_id)
+    def refresh(current, touched: DataFrame) -> None:
+        drivers = tables["drivers"].join(touched, "driver_id", "left_semi")
+        stored = tables["shipments"].join(touched.select("driver_id"), "driver_id", "left_semi")
+        performance_table(cfg).merge(reports.driver_performance(drivers, current(stored), tables["freight_orders"]))
 
-    return _shipment_stream(spark, tables, cfg, "driver_performance", after, out)
+    return _shipment_stream(spark, tables, cfg, "driver_performance", refresh)
 
 
 def driver_performance_result(spark: SparkSession, tables: Tables, cfg: StreamConfig) -> DataFrame:
     base = reports.driver_performance(tables["drivers"], tables["shipments"], tables["freight_orders"])
-    upd = performance_log(cfg).read(spark)
-    return (base.join(upd.select("driver_id"), "driver_id", "left_anti").unionByName(upd)
+    new = performance_table(cfg).read(spark)
+    return (base.join(new, "driver_id", "left_anti").unionByName(new)
             .orderBy(F.col("delivery_pct").desc_nulls_last(), F.col("driver_id")))
 
 
-BOARD = T.StructType([
-    T.StructField("shipment_id", T.LongType()), T.StructField("order_id", T.LongType()),
-    T.StructField("company_name", T.StringType()), T.StructField("driver_name", T.StringType()),
-    T.StructField("license_plate", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("priority", T.StringType()), T.StructField("required_date", T.TimestampNTZType()),
-    T.StructField("minutes_since_assigned", T.LongType()), T.StructField("is_overdue", T.BooleanType())])
-
-
-def board_log(cfg: StreamConfig) -> KeyedLog:
-    return KeyedLog(cfg.log("board"), BOARD, ["shipment_id"])
+def board_table(cfg: StreamConfig) -> LiveTable:
+    """Board rows of all shipments with events; ``on_board`` is false for those that left it."""
+    return LiveTable(cfg.path("board"), "shipment_id long, order_id long, company_name string, driver_name string, license_plate string, "
+                     "status string, priority string, required_date timestamp_ntz, minutes_since_assigned long, is_overdue boolean, on_board boolean",
+                     "shipment_id", "shipment_id div 100000")
 
 
 def stream_active_shipments(spark: SparkSession, tables: Tables, cfg: StreamConfig,
                             as_of: str = BOARD_AS_OF) -> StreamingQuery:
-    """Upsert and remove dispatch-board rows for the shipments each batch touches."""
-    out = board_log(cfg)
-
-    def after(current, touched: DataFrame, batch_id: int) -> None:
-        now = current(touched)
-        board = shp.active_shipments(now, tables["freight_orders"], tables["accounts"], tables["drivers"],
-                                     tables["vehicles"], as_of=as_of)
-        gone = touched.select("shipment_id").join(board.select("shipment_id"), "shipment_id", "left_anti")
-        out.upsert(board, batch_id, deleted=gone)
+    """Add, change and take off dispatch-board rows for the shipments each batch touches."""
+    def refresh(current, touched: DataFrame) -> None:
+        board = shp.active_shipments(current(touched), tables["freight_orders"], tables["accounts"], tables["drivers"],
+                                     tables["vehicles"], as_of=as_of).withColumn("on_board", F.lit(True))
+        board_table(cfg).merge(touched.select("shipment_id").join(board, "shipment_id", "left").fillna(False, ["on_board"]))
 
-    return _shipment_stream(spark, tables, cfg, "active_shipments", after, out)
+    return _shipment_stream(spark, tables, cfg, "active_shipments", refresh)
 
 
 def active_shipments_result(spark: SparkSession, tables: Tables, cfg: StreamConfig,
                             as_of: str = BOARD_AS_OF) -> DataFrame:
-    log = board_log(cfg)
+    new = board_table(cfg).read(spark)
     base = shp.active_shipments(tables["shipments"], tables["freight_orders"], tables["accounts"],
                                 tables["drivers"], tables["vehicles"], as_of=as_of)
-    touched = log.read_all(spark).select("shipment_id").distinct()
-    rows = base.join(touched, "shipment_id", "left_anti").unionByName(log.read(spark))
-    return rows.orderBy(F.col("is_overdue").desc(), F.col("priority"),
-                        F.col("required_date").asc_nulls_first(), F.col("shipment_id"))
+    return (base.join(new, "shipment_id", "left_anti").unionByName(new.where("on_board").drop("on_board"))
+            .orderBy(F.col("is_overdue").desc(), F.col("priority"), F.col("required_date").asc_nulls_first(), F.col("shipment_id")))
