@@ -51,6 +51,14 @@ def minute_boundaries(start: Column, end: Column) -> Column:
     return (hour_boundaries(start, end) * 60 + F.minute(end) - F.minute(start)).cast("bigint")
 
 
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """Microseconds from start to end, as a bigint."""
+    def of_day(at: Column) -> Column:
+        return (F.hour(at) * 3600 + F.minute(at) * 60).cast("bigint") * 1_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("bigint")
+
+    return F.datediff(end, start).cast("bigint") * 86_400_000_000 + of_day(end) - of_day(start)
+
+
 def add_days(col: Column, days: int | Column) -> Column:
     days = days if isinstance(days, Column) else F.lit(days)
     return F.timestamp_add("DAY", days, col)

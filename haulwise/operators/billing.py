@@ -467,6 +467,28 @@ def revenue_report_approx(invoices: DataFrame, date_from: str = "2024-07-01 00:0
                     F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("accounts")))
 
 
+def billing_reconciliation(orders: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Orders whose invoices differ from what they should have been billed, with the first finding that applies.
+
+    Delivered orders should be billed their cost once, others nothing. Void invoices do not count.
+    """
+    billed = (invoices.where(~codes.is_void(F.col("status"))).groupBy("order_id")
+              .agg(F.count("*").alias("_n"), F.sum("total_amount").alias("_billed"), F.min_by("account_id", "invoice_id").alias("_payer")))
+    delivered = F.lower(F.trim("status")) == "delivered"
+    rows = (orders.select("order_id", "account_id", "is_billed", F.lit(True).alias("_known"), delivered.alias("_delivered"),
+                          F.when(delivered, F.col("total_cost")).alias("_due"))
+            .join(billed, "order_id", "full")
+            .select("order_id", F.when(F.col("_known"), F.col("account_id")).otherwise(F.col("_payer")).alias("account_id"), "is_billed", "_known", "_delivered",
+                    F.coalesce("_n", F.lit(0)).cast("bigint").alias("invoice_count"),
+                    *[F.coalesce(c, F.lit(0)).cast(SUM_TYPE).alias(name) for c, name in (("_due", "expected_amount"), ("_billed", "billed_amount"))]))
+    n, due, paid = F.col("invoice_count"), F.col("expected_amount"), F.col("billed_amount")
+    finding = (F.when(F.col("_known").isNull(), "unknown_order").when(~F.col("_delivered") & (n > 0), "billed_early")
+               .when(F.col("_delivered") & (n == 0), "never_billed").when(n > 1, "billed_repeatedly")
+               .when(paid < due, "underbilled").when(paid > due, "overbilled").when(F.col("is_billed") != (n > 0), "wrong_flag"))
+    return (rows.withColumn("finding", finding).where("finding is not null")
+            .select("order_id", "account_id", "finding", "invoice_count", "expected_amount", "billed_amount", (paid - due).cast(SUM_TYPE).alias("difference")))
+
+
 def duplicate_invoices(invoices: DataFrame) -> DataFrame:
     """Orders with two or more non-void invoices and the amount billed beyond the first."""
     inv = invoices.filter(~codes.is_void(F.col("status")))
@@ -654,3 +676,22 @@ SELECT src.order_id, src.request_id, src.discount_pct, pr.price AS total_cost, i
             THEN CAST(pr.price - round(pr.price * src.discount_pct * 0.01, 2) AS DECIMAL(19,4)) END AS total_amount
 FROM src JOIN pr ON pr.order_id = src.order_id LEFT JOIN inv ON inv.order_id = src.order_id
 """
+
+BILLING_RECONCILIATION_SQL = """
+WITH b AS (
+  SELECT order_id, count(*) AS n, sum(total_amount) AS billed, arg_min(account_id, invoice_id) AS payer
+  FROM invoices WHERE lower(trim(status)) <> 'void' GROUP BY order_id),
+j AS (
+  SELECT coalesce(o.order_id, b.order_id) AS order_id, o.order_id IS NOT NULL AS known,
+         CASE WHEN o.order_id IS NULL THEN b.payer ELSE o.account_id END AS account_id, lower(trim(o.status)) = 'delivered' AS delivered,
+         o.is_billed, coalesce(b.n, 0) AS n, CAST(coalesce(b.billed, 0) AS DECIMAL(29,4)) AS billed,
+         CAST(CASE WHEN lower(trim(o.status)) = 'delivered' THEN coalesce(o.total_cost, 0) ELSE 0 END AS DECIMAL(29,4)) AS due
+  FROM freight_orders o FULL JOIN b ON b.order_id = o.order_id),
+f AS (
+  SELECT *, CASE WHEN NOT known THEN 'unknown_order' WHEN NOT delivered AND n > 0 THEN 'billed_early'
+                 WHEN delivered AND n = 0 THEN 'never_billed' WHEN n > 1 THEN 'billed_repeatedly' WHEN billed < due THEN 'underbilled'
+                 WHEN billed > due THEN 'overbilled' WHEN is_billed <> (n > 0) THEN 'wrong_flag' END AS finding FROM j)
+SELECT order_id, account_id, finding, n AS invoice_count, due AS expected_amount, billed AS billed_amount,
+       CAST(billed - due AS DECIMAL(29,4)) AS difference
+FROM f WHERE finding IS NOT NULL
+"""

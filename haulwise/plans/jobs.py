@@ -95,6 +95,18 @@ def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.duplicate_invoices(t["invoices"])
 
 
+def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were billed too little, too much, too early, repeatedly or never."""
+    t = load(spark, data_dir)
+    return billing.billing_reconciliation(t["freight_orders"], t["invoices"])
+
+
+def lane_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight lanes compared year by year."""
+    t = load(spark, data_dir)
+    return reports.lane_report(t["freight_orders"], t["shipments"])
+
+
 def repeated_payment_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment references used by more than one receipt."""
     t = load(spark, data_dir)
