@@ -28,6 +28,7 @@ WINDOW = 8
 SLICE = 1 << 18
 LOW_SPREADS = 6.0
 HIGH_SPREADS = 4.0
+LEAST_SPREAD = 1.0
 
 # Symbols: 0 white space, 1-26 a-z, 27-52 A-Z, 53 digits, 54 . and , 55 other sentence marks,
 # 56 any other ASCII character, 57-63 all others by code point.
@@ -36,8 +37,9 @@ _SYMBOL[128:] = 57 + np.arange(128, 0x110000) % 7
 _SYMBOL[[9, 10, 11, 12, 13, 32]] = 0
 _SYMBOL[97:123], _SYMBOL[65:91], _SYMBOL[48:58] = np.arange(1, 27), np.arange(27, 53), 53
 _SYMBOL[[ord(c) for c in ".,"]], _SYMBOL[[ord(c) for c in "!?;:'\"-()"]] = 54, 55
+MARKS = b"#*$%&|<>"
 _IS_MARK = np.zeros(256, bool)
-_IS_MARK[list(b"#*$%&|<>")] = True
+_IS_MARK[list(MARKS)] = True
 
 
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,8 +60,15 @@ def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n, first) if len(first) else n
 
 
+def is_prose(text: bytes) -> bool:
+    """Whether a text has at most one symbol to ten words."""
+    return 10 * (len(text) - len(text.translate(None, MARKS))) <= len(text.split())
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
-    """(lang, gram, n) over all texts; NULL languages count as ''."""
+    """(lang, gram, n) over all prose; NULL languages count as ''.
+
+    Tables and debris are left out, as a model that learns from them comes to expect them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
@@ -67,7 +76,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
             for first, texts in slices((text.as_py() for text in batch["text"]), SLICE):
                 own = langs[first:first + len(texts)]
                 for lang in set(own):
-                    codes, begin = grams([t.decode() for t, x in zip(texts, own) if x == lang])
+                    codes, begin = grams([t.decode() for t, x in zip(texts, own) if x == lang and is_prose(t)])
                     inside = np.ones(len(codes) + ORDER, bool)
                     inside[(begin[1:, None] - 1 - np.arange(2 * ORDER - 1)).clip(0)] = False
                     keys, n = np.unique(codes[inside[:len(codes)]], return_counts=True)
@@ -193,26 +202,26 @@ def scored(docs: DataFrame, models: dict[str, tuple[np.ndarray, np.ndarray]]) ->
 def judged(docs: DataFrame, low_spreads: float = LOW_SPREADS, high_spreads: float = HIGH_SPREADS) -> DataFrame:
     """(doc_id, *STATS, bits, base_failed, kept) for documents (doc_id, text, lang).
 
-    Base rules: under 20 words, or over 30 % of the words in repeated eight-word windows. Texts
-    with more than one symbol to ten words are tables or debris, which an n-gram model learns to
-    expect where there are many of them; they are rejected too. The band of a language lies around the median surprise of its texts. Chance moves the mean of a
-    short text more than that of a long one, so the limits are ``low_spreads`` below and
-    ``high_spreads`` above it, times the usual spread for the text's length. Texts without a
-    score pass the band. NULL texts have no words.
+    Base rules: under 20 words, or over 30 % of the words in repeated eight-word windows. All else
+    is left to the model, which learns from prose: tables and debris surprise it. The band of a
+    language lies around the median surprise of its prose. Chance moves the mean of a short text
+    more than that of a long one, so the limits are ``low_spreads`` below and ``high_spreads``
+    above it, times the usual spread for the text's length, which is taken as ``LEAST_SPREAD`` or
+    more, so that texts much alike do not shut out each other. Texts without a score pass the band.
+    NULL texts have no words.
     """
     counts = count_grams(docs).toPandas()
     models = {lang: (own["gram"].to_numpy(), own["n"].to_numpy()) for lang, own in counts.groupby("lang")}
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = saved(scored(docs, models).withColumn("base_failed", failed), "text-scores")
-    written = ~F.col("base_failed") & (10 * F.col("n_symbols") <= F.col("n_words"))
-    passed = rows.where(written)
+    passed = rows.where(~F.col("base_failed") & (10 * F.col("n_symbols") <= F.col("n_words")))
     middle = F.broadcast(passed.groupBy("lang").agg(F.percentile_approx("bits", 0.5, 1000).alias("_middle")))
     drift = (F.col("bits") - F.col("_middle")) * F.sqrt("word_chars")
     spread = passed.join(middle, "lang").groupBy("lang", "_middle").agg(F.percentile_approx(drift, [0.25, 0.75], 1000).alias("_q")).select(
-        "lang", "_middle", ((F.col("_q")[1] - F.col("_q")[0]) / 1.35).alias("_spread"))
+        "lang", "_middle", F.greatest((F.col("_q")[1] - F.col("_q")[0]) / 1.35, F.lit(LEAST_SPREAD)).alias("_spread"))
     inside = drift.between(-low_spreads * F.col("_spread"), high_spreads * F.col("_spread"))
     return rows.join(F.broadcast(spread), "lang", "left").select(
-        "doc_id", *STATS, "bits", "base_failed", (written & F.coalesce(inside, F.lit(True))).alias("kept"))
+        "doc_id", *STATS, "bits", "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

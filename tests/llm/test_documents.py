@@ -10,6 +10,7 @@ from collections import Counter
 import corpus_pipeline
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from haulwise.llm import archives, decontamination, line_chunks, near_duplicates, quality, repeated_spans, rollups, toxicity
 from haulwise.llm.suffixes import common_prefixes, suffix_array
@@ -235,3 +236,14 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).dtypes == docs.dtypes
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(30))
+
+
+def test_debris_is_rejected_by_its_perplexity(spark):
+    """Prose of a made-up vocabulary beside strings of symbols and numbers."""
+    rng = random.Random(11)
+    vocabulary = ["".join(rng.choice("aeiou") if i % 2 else rng.choice("bdfglmnprst") for i in range(rng.randint(3, 9))) for _ in range(400)]
+    good = [" ".join(rng.choices(vocabulary, k=80)) for _ in range(120)]
+    debris = [" ".join(rng.choice(["|", "#", "$%", "&&", "<x>", "0.1"]) + str(rng.randrange(99)) for _ in range(80)) for _ in range(20)]
+    rows = quality.judged(frame(spark, good + debris).withColumn("lang", F.lit("en"))).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in rows)
+    assert [r.kept for r in rows] == [True] * 120 + [False] * 20
