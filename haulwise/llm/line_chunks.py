@@ -14,9 +14,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulwise.llm.store import saved, table
 
+SLICE_TEXTS = 256
+
 
 def pairs(lines: list[str]) -> Iterator[tuple[int, int, int]]:
     """(hash, first, last) of each two lines with nothing but empty lines between them."""
@@ -45,12 +48,13 @@ def shared_pairs(docs: DataFrame) -> DataFrame:
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
+            for at in range(0, len(batch), SLICE_TEXTS):
+                part = batch.slice(at, SLICE_TEXTS)
                 rows = [(doc, key, "\n".join(lines[first:last + 1])) for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist())
                         for lines in [(text or "").split("\n")] for key, first, last in pairs(lines)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["doc_id", "hash", "lines"])
+        pa.default_memory_pool().release_unused()
 
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, "doc_id long, hash long, lines string")
     return (found.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("owner"), F.min("lines").alias("low"), F.max("lines").alias("high"))
@@ -66,10 +70,13 @@ def without_shared_lines(docs: DataFrame) -> DataFrame:
     """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [{key for key, _, _ in pairs((text or "").split("\n"))} for text in batch["text"].to_pylist()]
-            rows = [(doc, key) for doc, own in zip(batch["doc_id"].to_pylist(), found) for key in own]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["_doc", "hash"])
+            for at in range(0, len(batch), SLICE_TEXTS):
+                part = batch.slice(at, SLICE_TEXTS)
+                found = [{key for key, _, _ in pairs((text or "").split("\n"))} for text in part["text"].to_pylist()]
+                rows = [(doc, key) for doc, own in zip(part["doc_id"].to_pylist(), found) for key in own]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["_doc", "hash"])
+        pa.default_memory_pool().release_unused()
 
     shared = saved(shared_pairs(docs), "shared-lines")
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(keys, "_doc long, hash long")
@@ -77,26 +84,28 @@ def without_shared_lines(docs: DataFrame) -> DataFrame:
     marks = saved(found.join(shared, "hash").groupBy("_doc").agg(
         F.collect_set(F.when(mine, F.col("hash"))).alias("_own"), F.collect_set(F.when(~mine, F.col("hash"))).alias("_other")), "repeated-lines")
 
-    @F.pandas_udf("text string, n_lines long, n_removed long")
-    def rest(text, own, other):
-        import pandas as pd
-
-        rows = []
-        for t, keep_first, drop in zip(text, own, other):
-            if t is None:
-                rows.append((None, 0, 0))
-                continue
-            if keep_first is None:
-                rows.append((t, t.count("\n") + 1, 0))
-                continue
-            lines = t.split("\n")
-            left = without_repeats(lines, set(keep_first.tolist()), set(drop.tolist()))
-            rows.append(("\n".join(left), len(lines), len(lines) - len(left)))
-        return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed"])
-
-    joined = docs.join(marks, docs["doc_id"].cast("long") == marks["_doc"], "left").withColumn("_rest", rest(F.col("text").cast("string"), "_own", "_other"))
-    kept = [F.col("_rest.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return joined.select(*kept, "_rest.n_lines", "_rest.n_removed")
+    kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+
+    def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE_TEXTS):
+                part = batch.slice(at, SLICE_TEXTS)
+                rows = []
+                for text, keep_first, drop in zip(*(part[c].to_pylist() for c in ("text", "_own", "_other"))):
+                    lines = [] if text is None else text.split("\n")
+                    left = lines if keep_first is None else without_repeats(lines, set(keep_first), set(drop))
+                    rows.append((None if text is None else "\n".join(left), len(lines), len(lines) - len(left)))
+                texts, n_lines, n_removed = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(texts, part[c].type) if c == "text" else part[c] for c in kept), pa.array(n_lines, pa.int64()), pa.array(n_removed, pa.int64())],
+                    [*kept, "n_lines", "n_removed"])
+        pa.default_memory_pool().release_unused()
+
+    # A map over batches, unlike a function in a column, runs once even where the result is filtered.
+    joined = docs.join(marks, docs["doc_id"].cast("long") == marks["_doc"], "left").withColumn("text", F.col("text").cast("string")).select(
+        *kept, "_own", "_other")
+    schema = StructType([joined.schema[c] for c in kept]).add("n_lines", "long").add("n_removed", "long")
+    return joined.mapInArrow(rest, schema)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

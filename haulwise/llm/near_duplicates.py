@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from haulwise.llm.components import components
 from haulwise.llm.store import saved, table
-from haulwise.llm.words import mix, slices, words
+from haulwise.llm.words import SMALL_SLICE, mix, slices, words
 
 ROWS, BANDS = 6, 45
 HASHES = ROWS * BANDS
@@ -68,7 +68,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
-            for first, texts in slices(batch["text"].to_pylist()):
+            for first, texts in slices((text.as_py() for text in batch["text"]), SMALL_SLICE):
                 sets = list(shingle_sets(texts, size))
                 values = np.stack([minhashes(own) for own in sets])
                 keys = np.tile(band, (len(texts), 1))
@@ -79,6 +79,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                      pa.array([xxhash.xxh3_128_digest(own.tobytes()) for own in sets]),
                      pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())), pa.array([v.astype(np.uint8).tobytes() for v in values])],
                     ["doc_id", "n_shingles", "set_key", "bands", "signature"])
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         sign, "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary")
@@ -162,10 +163,11 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
                 own: dict[str, np.ndarray] = {}
                 for column in ("x", "y"):
                     new = [t for t in dict.fromkeys(part[column].to_pylist()) if t not in own]
-                    for first, some in slices(new):
+                    for first, some in slices(new, SMALL_SLICE):
                         own.update(zip(new[first:first + len(some)], shingle_sets(some, size)))
                 good = [reaches(own[x], own[y], percent) for x, y in zip(part["x"].to_pylist(), part["y"].to_pylist())]
                 yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+        pa.default_memory_pool().release_unused()
 
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b"))
@@ -211,6 +213,7 @@ def between_components(rows: DataFrame, near: DataFrame, size: int, similarity:
                     sets.append(dict(zip(wanted.tolist(), shingle_sets(texts, size) if texts else ())))
                 good = [reaches(sets[0][x], sets[1][y], percent) for x, y in zip(i.tolist(), j.tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids2[j])], ["a", "b"]).filter(pa.array(good, pa.bool_()))
+        pa.default_memory_pool().release_unused()
 
     return pairs.withColumn("band", F.col("bucket.band")).select("band", "chunk", "other", "docs", "others").mapInArrow(check, "a long, b long")
 

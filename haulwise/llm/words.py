@@ -14,6 +14,7 @@ import numpy as np
 
 SPACES = b"\t\n\x0b\x0c\r "
 SLICE_BYTES = 1 << 21
+SMALL_SLICE = 1 << 18
 
 _rng = np.random.default_rng(20011)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -28,7 +29,7 @@ _powers: dict[bool, np.ndarray] = {}
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), or those of its inverse, modulo 2 ** 64."""
     if len(_powers.get(inverse, ())) < n:
-        steps = np.full(max(n, SLICE_BYTES + 2), pow(_BASE, -1 if inverse else 1, 2**64), np.uint64)
+        steps = np.full(-(-n // SMALL_SLICE) * SMALL_SLICE, pow(_BASE, -1 if inverse else 1, 2**64), np.uint64)
         steps[0] = 1
         _powers[inverse] = np.cumprod(steps, dtype=np.uint64)
     return _powers[inverse][:n]

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import corpus_pipeline
@@ -122,6 +123,13 @@ def test_shared_line_chunks_stay_once(spark):
     assert [r.text for r in got[9:]] == texts[9:]
 
 
+def test_lines_are_cut_once_where_the_result_is_filtered(spark):
+    left = line_chunks.without_shared_lines(frame(spark, ["a\nb\nc", "a\nb", None])).where("n_removed = 0 or trim(text) != ''")
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("EvalPython|InArrow|InPandas", plan.split("Initial Plan")[0])) == 1
+    assert {r.doc_id for r in left.collect()} == {0, 2}
+
+
 @pytest.mark.parametrize("size", [2, 3, 4, 5])
 def test_short_shared_passages_go_whole(spark, size):
     rng = random.Random(size)
