@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulwise.llm.store import folder, saved, table
-from haulwise.llm.tokens import tokenizer_path, with_ids
+from haulwise.llm.tokens import SLICE_TEXTS, tokenizer_path, with_ids
 
 MAX_BITS = 20
 STEP = 128
+PART_IDS = 1 << 22
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -63,25 +64,36 @@ class Code:
         begin = np.cumsum(span) - span
         self.words = np.zeros(len(lengths), np.uint64)
         self.words[order] = begin >> (self.width - lengths[order])
+        # An entry holds an id and, in the last five bits, the length of its code.
         self.table = np.zeros(1 << self.width, np.uint32)
-        self.table[:span.sum()] = np.repeat(order, span)
-
-    def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
-        """(payload, bit offsets of every STEP-th id)."""
-        if not len(ids):
-            return b"", b""
+        self.table[:span.sum()] = np.repeat(order << 5 | lengths[order], span)
+
+    def encode(self, blocks: list[np.ndarray]) -> list[tuple[bytes, bytes]]:
+        """(payload, bit offsets of every STEP-th id) of each block of ids."""
+        ids = np.concatenate(blocks)
+        n = np.array([len(block) for block in blocks], np.int64)
+        last = np.cumsum(n)
+        first = last - n
         bits = self.bits[ids]
-        ends = np.cumsum(bits)
-        starts = ends - bits
+        total = np.zeros(len(ids) + 1, np.uint64)
+        np.cumsum(bits, out=total[1:])
+        # Every block begins with a 64-bit cell of its own.
+        sizes = total[last] - total[first]
+        cells = (sizes + np.uint64(63)) >> np.uint64(6)
+        base = np.cumsum(cells) - cells
+        starts = total[:-1] + np.repeat((base << np.uint64(6)) - total[first], n)
         cell, room = (starts >> np.uint64(6)).astype(np.int64), np.uint64(64) - (starts & np.uint64(63))
         over = np.where(bits > room, bits - room, 0).astype(np.uint64)
         head = (self.words[ids] >> over) << (room - (bits - over))
-        out = np.zeros(int(ends[-1] >> np.uint64(6)) + 2, np.uint64)
+        out = np.zeros(int(cells.sum()), np.uint64)
         new = np.flatnonzero(np.diff(cell, prepend=-1))
-        out[cell[new]] = np.bitwise_or.reduceat(head, new)
+        if len(new):
+            out[cell[new]] = np.bitwise_or.reduceat(head, new)
         split = np.flatnonzero(over)
         out[cell[split] + 1] |= self.words[ids[split]] << (np.uint64(64) - over[split])
-        return (out.astype(">u8").tobytes()[:(int(ends[-1]) + 7) // 8], starts[::STEP].astype("<u4").tobytes())
+        data = out.astype(">u8").tobytes()
+        return [(data[8 * at:8 * at + (size + 7) // 8], (total[i:j:STEP] - total[i]).astype("<u4").tobytes())
+                for at, size, i, j in zip(base.tolist(), sizes.tolist(), first.tolist(), last.tolist())]
 
     def decode(self, payloads: list[bytes], checkpoints: list[bytes], counts: list[int]) -> list[np.ndarray]:
         """The ids of many blocks, decoded from all their checkpoints side by side."""
@@ -95,18 +107,18 @@ class Code:
         left = np.minimum(STEP, np.repeat(n, marks) - number * STEP)
         goal = np.repeat(np.cumsum(n) - n, marks) + number * STEP
         out = np.zeros(n.sum(), np.uint32)
+        window = data[:-3].astype(np.uint32)  # the 32 bits from each byte on
+        for i in range(1, 4):
+            window = window << np.uint32(8) | data[i:len(data) - 3 + i]
         for step in range(STEP):
             live = left > step
             if not live.all():
                 at, goal, left = at[live], goal[live], left[live]
             if not len(at):
                 break
-            byte = at >> 3
-            window = (data[byte].astype(np.uint32) << 24 | data[byte + 1].astype(np.uint32) << 16
-                      | data[byte + 2].astype(np.uint32) << 8 | data[byte + 3])
-            found = self.table[(window << (at & 7).astype(np.uint32)) >> np.uint32(32 - self.width)]
-            out[goal + step] = found
-            at = at + self.bits[found].astype(np.int64)
+            found = self.table[(window[at >> 3] << (at & 7).astype(np.uint32)) >> np.uint32(32 - self.width)]
+            out[goal + step] = found >> np.uint32(5)
+            at = at + (found & np.uint32(31))
         return np.split(out, np.cumsum(n)[:-1]) if len(n) else []
 
 
@@ -115,8 +127,9 @@ def count_ids(tokens: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                own = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(total))
+            for at in range(0, len(batch), SLICE_TEXTS):
+                ids = b"".join(batch["ids"].slice(at, SLICE_TEXTS).to_pylist())
+                own = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
                 own[:len(total)] += total
                 total = own
         found = np.flatnonzero(total)
@@ -128,7 +141,9 @@ def count_ids(tokens: DataFrame) -> DataFrame:
 def write_ids(tokens: DataFrame, path: str) -> None:
     """Write (doc_id, ids: little-endian unsigned 32-bit) below ``path``, in doc_id order.
 
-    The code table has a row per vocabulary id, which bounds what the driver handles.
+    The code table has a row per vocabulary id, which bounds what the driver handles. Documents
+    are dealt to files by quantiles of doc_id, about PART_IDS ids to each, so that every block is
+    made once.
     """
     spark = tokens.sparkSession
     found = count_ids(tokens).toPandas()
@@ -138,17 +153,25 @@ def write_ids(tokens: DataFrame, path: str) -> None:
     used = np.flatnonzero(lengths)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in used], "token_id long, bits int").coalesce(1).write.parquet(f"{path}/code")
 
+    parts = int(counts.sum()) // PART_IDS + 1
+    quantiles = tokens.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
+    bounds = np.array(quantiles, np.int64)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(lengths)
         for batch in batches:
-            ids = [np.frombuffer(x.as_py(), "<u4") for x in batch["ids"]]
-            done = [code.encode(x) for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()), pa.array([d[0] for d in done], pa.binary()),
-                 pa.array([d[1] for d in done], pa.binary())], ["doc_id", "n_tokens", "payload", "checkpoints"])
-
-    blocks = tokens.select("doc_id", "ids").mapInArrow(encode, "doc_id long, n_tokens long, payload binary, checkpoints binary")
-    (blocks.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
+            for at in range(0, len(batch), SLICE_TEXTS):
+                part = batch.slice(at, SLICE_TEXTS)
+                ids = [np.frombuffer(x, "<u4") for x in part["ids"].to_pylist()]
+                payloads, checkpoints = zip(*code.encode(ids))
+                docs = part["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array([len(x) for x in ids], pa.int64()), pa.array(payloads, pa.binary()), pa.array(checkpoints, pa.binary()),
+                     pa.array(np.searchsorted(bounds, docs, "right").astype(np.int32))],
+                    ["doc_id", "n_tokens", "payload", "checkpoints", "part"])
+
+    blocks = tokens.select("doc_id", "ids").mapInArrow(encode, "doc_id long, n_tokens long, payload binary, checkpoints binary, part int")
+    (blocks.repartitionById(parts, "part").sortWithinPartitions("doc_id")
      .write.option("compression", "none").parquet(f"{path}/blocks"))
 
 

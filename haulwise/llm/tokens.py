@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +27,10 @@ _MARKS = ".,!?#$%&*;:"
 # else the next free one from U+0100 on.
 _PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_CHARS = {byte: chr(0x100 + i) for i, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
-KEPT_PIECES = 300_000
+# Pieces, of some 200 bytes each, that a task and a waiting worker hold at most. Those met first
+# stay: common words come early, and half of all different words come once.
+KEPT_PIECES = 600_000
+COMMON_PIECES = 150_000
 SLICE_TEXTS = 64
 
 
@@ -50,7 +54,8 @@ class Encoder:
     """Encodes texts by one vocabulary file; ids come as little-endian unsigned 32-bit bytes.
 
     Words of Latin letters with a mark behind them, most of any text, go straight to the
-    library's merge model; every other piece takes the library's whole path.
+    library's merge model; every other piece takes the library's whole path. A word is merged
+    once, whatever marks it meets.
     """
 
     _open: dict[str, "Encoder"] = {}
@@ -74,17 +79,23 @@ class Encoder:
         return cls._open[path]
 
     def piece(self, piece: str) -> bytes:
+        """The ids of a piece, kept for the next time."""
+        if piece not in self.known:
+            self.known[piece] = self.new_piece(piece)
+        return self.known[piece]
+
+    def new_piece(self, piece: str) -> bytes:
         word = piece.rstrip(_MARKS)
         letters = word.lstrip(" ")
-        if not letters.isalpha() or max(letters) > "\xff":
+        if not letters.isalpha() or not letters.isascii() and max(letters) > "\xff":
             ids = self.library.encode(piece, add_special_tokens=False).ids
+        elif len(word) < len(piece):
+            return self.piece(word) + self.piece(piece[len(word):])
         else:
             kept = letters.lower() if self.folds else word
             if not kept.isascii():
                 kept = kept.encode().decode("latin-1").translate(_BYTE_CHARS)
             ids = [token.id for token in self.merge(kept.replace(" ", _BYTE_CHARS[0x20]))]
-            if len(word) < len(piece):
-                ids += [token.id for token in self.merge(piece[len(word):])]
         return array("I", ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -92,22 +103,26 @@ class Encoder:
         for text in texts:
             own = pieces(text or "")
             if len(self.known) > KEPT_PIECES:
-                self.known.clear()
+                self.forget()
             for piece in set(own).difference(self.known):
-                self.known[piece] = self.piece(piece)
+                self.piece(piece)
             yield b"".join([self.known[piece] for piece in own])
 
+    def forget(self) -> None:
+        """Drop all pieces but those met first."""
+        self.known = dict(islice(self.known.items(), COMMON_PIECES))
+
 
 def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, ids) of batches (doc_id, text), some texts at a time. The pieces that a task has
-    met are dropped at its end, so that a worker holds no more than its library afterwards."""
+    """(doc_id, ids) of batches (doc_id, text), some texts at a time. Most pieces that a task has
+    met are dropped at its end, so that a waiting worker holds little."""
     end, encoder = end_id.to_bytes(4, "little"), Encoder.of(path)
     for batch in batches:
         for at in range(0, len(batch), SLICE_TEXTS):
             part = batch.slice(at, SLICE_TEXTS)
             ids = [found + end for found in encoder.encode(part["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
-    encoder.known = {}
+    encoder.forget()
     pa.default_memory_pool().release_unused()
 
 

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from haulwise.llm import packing, token_files
 from haulwise.llm.tokens import Encoder, tokenizer_path, with_ids
@@ -51,6 +52,36 @@ def test_token_files_round_trip(spark, tmp_path):
         start += len(ids)
 
 
+def test_documents_are_encoded_once_into_ordered_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "PART_IDS", 50)
+    made = spark.sparkContext.accumulator(0)
+    encode = token_files.Code.encode
+
+    class Counting(token_files.Code):
+        def encode(self, blocks):
+            made.add(len(blocks) if isinstance(blocks, list) else 1)
+            return encode(self, blocks)
+
+    monkeypatch.setattr(token_files, "Code", Counting)
+    ids = {i: np.arange(i % 40, dtype="<u4") for i in range(300)}
+    rows = [(i * 7 % 300, ids[i * 7 % 300].tobytes()) for i in range(300)]
+    token_files.write_ids(spark.createDataFrame([*rows, (None, b"\x05\0\0\0")], "doc_id long, ids binary"), str(tmp_path / "ids"))
+    assert made.value == 301
+    read = token_files.with_starts(token_files.read_ids(spark, str(tmp_path / "ids"))).orderBy(F.asc_nulls_first("doc_id")).collect()
+    assert [bytes(r.ids) for r in read[1:]] == [ids[i].tobytes() for i in range(300)]
+    assert [r.start for r in read] == [0, *(1 + sum(j % 40 for j in range(i)) for i in range(300))]
+
+
+def test_words_are_merged_once_whatever_marks_follow():
+    encoder = Encoder(tokenizer_path("byte_bpe_50k.json"))
+    merged, merge = [], encoder.merge
+    encoder.merge = lambda word: merged.append(word) or merge(word)
+    text = "one word, two word. three word! word?! word"
+    ids, = encoder.encode([text])
+    assert ids == np.array(encoder.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert sum("word" in x for x in merged) == 1
+
+
 def test_token_files_of_no_documents(spark, tmp_path):
     token_files.write_ids(with_ids(docs(spark, ODD).limit(0), tokenizer_path("byte_bpe_50k.json"), 0), str(tmp_path / "ids"))
     assert token_files.read_ids(spark, str(tmp_path / "ids")).count() == 0
